@@ -621,3 +621,15 @@ def write_clustered_star(
             .saveAsTable(f"{database}.{table}")
         )
     return spark.table(f"{database}.museum_fact")
+
+
+def load_staging(
+    spark: SparkSession, staged: dict[str, DataFrame], warehouse_root: str, run_label: str = "bulk-load"
+) -> StarRun:
+    """Reset the ten tables and load the four staging tables from DataFrames
+    (for example from ``exports.load_staging_tables``), guarded by name."""
+    wh = StarWarehouse(spark, warehouse_root)
+    key = hashlib.sha256(f"{run_label}-{uuid.uuid4().hex}".encode()).hexdigest()[:16]
+    wh.reset(key)
+    locations = wh.write_stage(key, "staging", staged)
+    return StarRun(wh, locations, ["staging"])

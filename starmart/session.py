@@ -8,6 +8,7 @@ invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,18 +17,22 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
-    Raises when neither the SparkContext nor the ``spark.checkpoint.dir``
-    setting names one: a machine-local fallback would break on a cluster.
+    When neither the SparkContext nor the ``spark.checkpoint.dir`` setting
+    names one, a local-mode session (one machine, so any folder is shared)
+    gets a new temporary folder; any other session raises, because a
+    machine-local folder would break on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
         if not configured:
-            raise RuntimeError(
-                "No checkpoint directory: set spark.checkpoint.dir (or call "
-                "SparkContext.setCheckpointDir) to a folder shared by the cluster."
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "No checkpoint directory: set spark.checkpoint.dir (or call "
+                    "SparkContext.setCheckpointDir) to a folder shared by the cluster."
+                )
+            configured = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return configured or current
