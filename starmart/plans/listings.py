@@ -19,7 +19,11 @@ from starmart.plans import staging
 from starmart.sources.raw import read_listing_lines
 
 LISTING_KEY = ["museum_name", "address"]
-LINE_ORDER = [F.col("loaded_at"), F.col("src_file"), F.col("mid_order")]
+
+
+def line_order():
+    """Merge order of listing lines: loaded_at, then src_file, then mid."""
+    return [F.col("loaded_at"), F.col("src_file"), F.col("mid_order")]
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 def current_listings(lines: DataFrame, with_description: bool = False) -> DataFrame:
     """One row per (museum_name, address): the newest line's values."""
     values = ["rating", "review_count", "fee", "loaded_at"] + (["description"] if with_description else [])
-    return latest_by_key(keyed_lines(lines), LISTING_KEY, LINE_ORDER, values)
+    return latest_by_key(keyed_lines(lines), LISTING_KEY, line_order(), values)
 
 
 def latest_listing_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def listing_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
     bounded by its number of scrape lines.
     """
     lines = keyed_lines(read_listing_lines(spark, source_dir)).where(is_valid_number("rating"))
-    by_key = Window.partitionBy(*LISTING_KEY).orderBy(*LINE_ORDER)
+    by_key = Window.partitionBy(*LISTING_KEY).orderBy(*line_order())
     starts = lines.withColumn("__prev", F.lag("rating").over(by_key)).where(
         F.col("__prev").isNull() | (F.col("__prev") != F.col("rating"))
     )
@@ -79,7 +83,7 @@ def listing_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_growth_between_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review-count growth from a listing's first to its latest counted line."""
     lines = keyed_lines(read_listing_lines(spark, source_dir)).where(F.col("review_count").isNotNull())
-    order = F.struct(*LINE_ORDER)
+    order = F.struct(*line_order())
     per_key = lines.groupBy(*LISTING_KEY).agg(
         F.min_by(F.struct("loaded_at", "review_count"), order).alias("first"),
         F.max_by(F.struct("loaded_at", "review_count"), order).alias("last"),
@@ -234,3 +238,101 @@ def sample_museums_by_category(
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return rows.where(draw < F.lit(fraction))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what the jobs above return, over the raw
+# table registered as view ``museum_listings``; tests compare the two.
+
+CURRENT_LISTINGS_SQL = r"""
+SELECT museum_name, address, rating, review_count, fee, loaded_at FROM (
+  SELECT MuseumName AS museum_name, Address AS address, Rating AS rating,
+         CASE WHEN regexp_full_match(replace(ReviewCount, ',', ''), '[0-9]+')
+              THEN TRY_CAST(replace(ReviewCount, ',', '') AS BIGINT) END AS review_count,
+         regexp_replace(Fee, '^\s+|\s+$', '', 'g') AS fee, loaded_at,
+         row_number() OVER (PARTITION BY MuseumName, Address
+                            ORDER BY loaded_at DESC, src_file DESC, TRY_CAST(mid AS BIGINT) DESC) AS rn
+  FROM museum_listings WHERE MuseumName IS NOT NULL AND Address IS NOT NULL)
+WHERE rn = 1
+"""
+
+_CURRENT_WITH_CITY = f"""
+WITH cur AS (
+  SELECT *, CASE WHEN len(string_split(address, ', ')) >= 2 THEN string_split(address, ', ')[-2] END AS city
+  FROM ({CURRENT_LISTINGS_SQL}))
+"""
+
+CITY_MUSEUM_SUMMARY_SQL = _CURRENT_WITH_CITY + """
+SELECT city, count(*) AS museums,
+       count(CASE WHEN rating IS NOT NULL AND NOT isnan(rating) THEN 1 END) AS rated,
+       avg(CASE WHEN NOT isnan(rating) THEN rating END) AS mean_rating,
+       max(CASE WHEN NOT isnan(rating) THEN rating END) AS max_rating,
+       CAST(sum(review_count) AS BIGINT) AS total_reviews,
+       count(CASE WHEN fee = 'Yes' THEN 1 END) AS fee_yes, count(CASE WHEN fee = 'No' THEN 1 END) AS fee_no
+FROM cur WHERE city IS NOT NULL GROUP BY city
+"""
+
+REVIEW_COUNT_BY_CITY_SQL = _CURRENT_WITH_CITY + """
+SELECT city, total_reviews, museums, most_reviewed,
+       CAST(rank() OVER (ORDER BY total_reviews DESC) AS INTEGER) AS city_rank
+FROM (SELECT city, CAST(sum(review_count) AS BIGINT) AS total_reviews, count(*) AS museums, max(review_count) AS most_reviewed
+      FROM cur WHERE review_count IS NOT NULL AND city IS NOT NULL GROUP BY city)
+"""
+
+DUPLICATE_MUSEUM_NAMES_SQL = _CURRENT_WITH_CITY + """
+SELECT museum_name, count(DISTINCT address) AS address_count, count(DISTINCT city) AS city_count
+FROM cur GROUP BY museum_name HAVING count(DISTINCT address) > 1
+"""
+
+_KEYED_LINES = r"""
+WITH lines AS (
+  SELECT MuseumName AS museum_name, Address AS address, Rating AS rating, loaded_at, src_file,
+         TRY_CAST(mid AS BIGINT) AS mid_order,
+         CASE WHEN regexp_full_match(replace(ReviewCount, ',', ''), '[0-9]+')
+              THEN TRY_CAST(replace(ReviewCount, ',', '') AS BIGINT) END AS review_count
+  FROM museum_listings WHERE MuseumName IS NOT NULL AND Address IS NOT NULL)
+"""
+
+REVIEW_GROWTH_SQL = _KEYED_LINES + """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY museum_name, address ORDER BY loaded_at, src_file, mid_order) AS up,
+            row_number() OVER (PARTITION BY museum_name, address ORDER BY loaded_at DESC, src_file DESC, mid_order DESC) AS down,
+            count(DISTINCT loaded_at) OVER (PARTITION BY museum_name, address) AS instants
+  FROM lines WHERE review_count IS NOT NULL)
+SELECT f.museum_name, f.address, f.loaded_at AS first_at, f.review_count AS first_count,
+       l.loaded_at AS last_at, l.review_count AS last_count, l.review_count - f.review_count AS growth,
+       (l.review_count - f.review_count) / ((epoch_us(l.loaded_at) - epoch_us(f.loaded_at)) / 86400000000.0) AS growth_per_day
+FROM ordered f JOIN ordered l ON f.museum_name = l.museum_name AND f.address = l.address AND f.up = 1 AND l.down = 1
+WHERE f.instants >= 2
+"""
+
+RATING_HISTORY_SQL = _KEYED_LINES + """
+, valid AS (SELECT * FROM lines WHERE rating IS NOT NULL AND NOT isnan(rating)),
+starts AS (
+  SELECT *, lag(rating) OVER (PARTITION BY museum_name, address ORDER BY loaded_at, src_file, mid_order) AS prev FROM valid),
+versions AS (
+  SELECT museum_name, address, rating, loaded_at AS valid_from,
+         row_number() OVER (PARTITION BY museum_name, address, loaded_at ORDER BY src_file DESC, mid_order DESC) AS rn
+  FROM starts WHERE prev IS NULL OR prev <> rating)
+SELECT museum_name, address, rating, valid_from,
+       lead(valid_from) OVER (PARTITION BY museum_name, address ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY museum_name, address ORDER BY valid_from) IS NULL AS is_current
+FROM versions WHERE rn = 1
+"""
+
+STAGED_MUSEUMS_SQL = """
+SELECT DISTINCT museumname, rating, city, address FROM (
+  SELECT MuseumName AS museumname, Rating AS rating, Address AS address,
+         CASE WHEN len(string_split(Address, ', ')) >= 2 THEN string_split(Address, ', ')[-2] END AS city
+  FROM museum_listings)
+WHERE museumname IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND city IS NOT NULL AND address IS NOT NULL
+"""
+
+CITY_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY city) AS INTEGER) AS city_id, city AS city_name, 'United States' AS country
+FROM (SELECT DISTINCT city FROM ({STAGED_MUSEUMS_SQL}))
+"""
+
+APPROX_DISTINCT_NAMES_EXACT_SQL = f"""
+SELECT city, count(*) AS rows, count(DISTINCT museumname) AS distinct_names FROM ({STAGED_MUSEUMS_SQL}) GROUP BY city
+"""

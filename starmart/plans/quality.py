@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions import city_from_address, strip_ws
 from starmart.functions.text import is_valid_number
@@ -67,7 +68,7 @@ def validate_keyed_docs(spark: SparkSession, source_dir: str, quarantine_dir: st
     return out.select("dataset", "src_file", "valid", "key_count", "repeated_keys")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_match_form(names: pd.Series) -> pd.Series:
     """Stripped, NFC-normalised, lower-cased name used for near matches.
 
@@ -96,3 +97,22 @@ def unmatched_keyed_names(spark: SparkSession, source_dir: str) -> DataFrame:
     unmatched = names.join(listed_names, names["name"] == listed_names["listed"], "left_anti")
     with_form = unmatched.withColumn("__form", name_match_form("name"))
     return with_form.join(near, "__form", "left").select("dataset", "name", "near_match")
+
+
+# Plain SQL (DuckDB dialect) stating what validate_listings returns, over the
+# raw table registered as view ``museum_listings``.
+LISTING_CHECKS_SQL = r"""
+WITH lines AS (
+  SELECT *, CASE WHEN len(string_split(Address, ', ')) >= 2 THEN string_split(Address, ', ')[-2] END AS city
+  FROM museum_listings),
+flags AS (
+  SELECT src_file, mid, 'no_name' AS reason FROM lines WHERE MuseumName IS NULL
+  UNION ALL SELECT src_file, mid, 'name_space' FROM lines WHERE regexp_matches(MuseumName, '^\s|\s$')
+  UNION ALL SELECT src_file, mid, 'no_rating' FROM lines WHERE Rating IS NULL OR isnan(Rating)
+  UNION ALL SELECT src_file, mid, 'rating_range' FROM lines WHERE NOT isnan(Rating) AND (Rating < 1 OR Rating > 5)
+  UNION ALL SELECT src_file, mid, 'no_city' FROM lines WHERE city IS NULL
+  UNION ALL SELECT src_file, mid, 'bad_city' FROM lines WHERE city = '' OR regexp_matches(city, '^\s|\s$')
+  UNION ALL SELECT src_file, mid, 'review_count' FROM lines
+     WHERE ReviewCount IS NOT NULL AND NOT regexp_full_match(ReviewCount, '[0-9]{1,3}(,[0-9]{3})*|[0-9]+'))
+SELECT DISTINCT src_file, mid, reason FROM flags
+"""

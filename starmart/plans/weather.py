@@ -231,3 +231,116 @@ def validate_weather(spark: SparkSession, source_dir: str, quarantine_dir: str |
         flagged.write.mode("errorifexists").parquet(quarantine_dir)
         flagged = spark.read.parquet(quarantine_dir)
     return flagged.groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what the jobs above return, over the raw
+# table registered as view ``weather_readings``; tests compare the two.
+
+CURRENT_READINGS_SQL = """
+SELECT City AS city, Country AS country, Latitude AS latitude, Longitude AS longitude, dt,
+       AverageTemperature AS temperature, AverageTemperatureUncertainty AS uncertainty, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY City, Country, Latitude, Longitude, dt
+      ORDER BY loaded_at DESC, src_file DESC, AverageTemperature DESC NULLS LAST,
+               AverageTemperatureUncertainty DESC NULLS LAST) AS rn
+  FROM weather_readings WHERE dt IS NOT NULL)
+WHERE rn = 1
+"""
+
+_VALID_READINGS = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+valid AS (SELECT * FROM cur WHERE temperature IS NOT NULL AND NOT isnan(temperature))
+"""
+
+CITY_MONTHLY_TEMPERATURE_SQL = _VALID_READINGS + """
+SELECT city, country, dt, count(*) AS station_count, avg(temperature) AS mean_temperature,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM valid GROUP BY city, country, dt
+"""
+
+STATION_CLIMATOLOGY_SQL = _VALID_READINGS + """
+SELECT city, country, latitude, longitude, CAST(month(dt) AS INTEGER) AS month,
+       count(*) AS reading_count, avg(temperature) AS mean_temperature
+FROM valid GROUP BY city, country, latitude, longitude, month(dt)
+"""
+
+TEMPERATURE_ANOMALY_SQL = _VALID_READINGS + """
+SELECT city, country, latitude, longitude, dt, temperature,
+       temperature - avg(temperature) OVER (PARTITION BY city, country, latitude, longitude, month(dt)) AS anomaly
+FROM valid
+"""
+
+STATION_WARMING_TREND_SQL = _VALID_READINGS + """
+, years AS (
+  SELECT city, country, latitude, longitude, year(dt) AS year,
+         count(DISTINCT month(dt)) AS months, avg(temperature) AS annual_mean
+  FROM valid GROUP BY city, country, latitude, longitude, year(dt))
+SELECT city, country, latitude, longitude, CAST(count(*) AS INTEGER) AS years_used,
+       CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       10 * regr_slope(annual_mean, CAST(year AS DOUBLE)) AS slope_per_decade
+FROM years WHERE months = 12
+GROUP BY city, country, latitude, longitude HAVING count(*) >= 30
+"""
+
+WARMEST_MONTH_PER_STATION_SQL = _VALID_READINGS + """
+SELECT city, country, latitude, longitude, CAST(year(dt) AS INTEGER) AS year, dt, temperature
+FROM (SELECT *, max(temperature) OVER (PARTITION BY city, country, latitude, longitude, year(dt)) AS m FROM valid)
+WHERE temperature = m
+"""
+
+ROLLING_12_MONTH_MEAN_SQL = _VALID_READINGS + """
+SELECT city, country, latitude, longitude, dt,
+       CAST(count(*) OVER w AS INTEGER) AS readings_used, avg(temperature) OVER w AS rolling_mean
+FROM (SELECT *, year(dt) * 12 + month(dt) AS m FROM valid)
+WINDOW w AS (PARTITION BY city, country, latitude, longitude ORDER BY m RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL})
+SELECT a.city, a.country, a.latitude, a.longitude, a.dt, a.temperature,
+       CASE WHEN NOT isnan(b.temperature) THEN b.temperature END AS previous,
+       a.temperature - CASE WHEN NOT isnan(b.temperature) THEN b.temperature END AS change
+FROM cur a LEFT JOIN cur b
+  ON a.city = b.city AND a.country = b.country AND a.latitude = b.latitude AND a.longitude = b.longitude
+ AND year(b.dt) = year(a.dt) - 1 AND month(b.dt) = month(a.dt) AND day(b.dt) = day(a.dt)
+WHERE a.temperature IS NOT NULL AND NOT isnan(a.temperature)
+"""
+
+STATION_GAP_REPORT_SQL = _VALID_READINGS + """
+, months AS (SELECT DISTINCT city, country, latitude, longitude, date_trunc('month', dt) AS month,
+                    year(dt) * 12 + month(dt) AS m FROM valid),
+gaps AS (SELECT *, coalesce(m - lag(m) OVER (PARTITION BY city, country, latitude, longitude ORDER BY m) - 1, 0) AS gap FROM months)
+SELECT city, country, latitude, longitude, CAST(min(month) AS DATE) AS first_month, CAST(max(month) AS DATE) AS last_month,
+       CAST(count(*) AS INTEGER) AS months_present, CAST(max(m) - min(m) + 1 - count(*) AS INTEGER) AS months_missing,
+       CAST(max(gap) AS INTEGER) AS longest_gap
+FROM gaps GROUP BY city, country, latitude, longitude
+"""
+
+SAME_NAMED_STATIONS_SQL = """
+SELECT City AS city, Country AS country, count(DISTINCT (Latitude, Longitude)) AS station_count, count(*) AS row_count
+FROM weather_readings GROUP BY City, Country HAVING count(DISTINCT (Latitude, Longitude)) > 1
+"""
+
+STAGED_WEATHER_SQL = """
+SELECT DISTINCT dt, AverageTemperature AS averagetemperature, City AS city, Country AS country
+FROM weather_readings WHERE Country = 'United States' AND dt >= DATE '2012-10-01'
+"""
+
+WEATHER_CHECKS_SQL = r"""
+WITH lines AS (SELECT * FROM weather_readings),
+flags AS (
+  SELECT src_file, 'no_date' AS reason FROM lines WHERE dt IS NULL
+  UNION ALL SELECT src_file, 'mid_month' FROM lines WHERE day(dt) <> 1
+  UNION ALL SELECT src_file, 'no_temperature' FROM lines WHERE AverageTemperature IS NULL
+  UNION ALL SELECT src_file, 'nan_temperature' FROM lines WHERE isnan(AverageTemperature)
+  UNION ALL SELECT src_file, 'city_space' FROM lines WHERE regexp_matches(City, '^\s|\s$')
+  UNION ALL SELECT src_file, 'bad_coordinate' FROM lines
+     WHERE NOT (regexp_full_match(Latitude, '[0-9]+\.[0-9]{2}[NS]') AND regexp_full_match(Longitude, '[0-9]+\.[0-9]{2}[EW]'))
+  UNION ALL SELECT src_file, 'repeated_line' FROM (
+     SELECT src_file, count(*) - 1 AS extra FROM lines
+     GROUP BY dt, AverageTemperature, AverageTemperatureUncertainty, City, Country, Latitude, Longitude, src_file, loaded_at
+     HAVING count(*) > 1), range(1, 1000) r(i) WHERE r.i <= extra)
+SELECT src_file, reason, count(*) AS row_count FROM flags GROUP BY src_file, reason
+"""
