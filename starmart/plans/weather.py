@@ -344,3 +344,5 @@ flags AS (
      HAVING count(*) > 1), range(1, 1000) r(i) WHERE r.i <= extra)
 SELECT src_file, reason, count(*) AS row_count FROM flags GROUP BY src_file, reason
 """
+
+STAGED_WEATHER_BY_CITY_SQL = f"SELECT dt, averagetemperature, country, city FROM ({STAGED_WEATHER_SQL})"
