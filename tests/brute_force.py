@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
@@ -161,3 +161,121 @@ def star(source_dir, country, run_date):
         "museum": museum,
         "museum_fact": fact,
     }
+
+
+# ---------------------------------------------------------------- text and reports
+
+TERM_RE = re.compile(r"[^\W_]+")
+
+
+def terms(text):
+    return [t.lower() for t in TERM_RE.findall(text)]
+
+
+def norm_tag(t):
+    return None if t is None else t.strip().lower()
+
+
+def tag_baskets(source_dir):
+    baskets = defaultdict(set)
+    for name, _, tag in exploded(source_dir, "tag"):
+        n = norm_tag(tag)
+        if n:
+            baskets[name].add(n)
+    return baskets
+
+
+def tag_frequency(source_dir):
+    occ, names = Counter(), defaultdict(set)
+    for name, _, tag in exploded(source_dir, "tag"):
+        n = norm_tag(tag)
+        if n:
+            occ[n] += 1
+            names[n].add(name)
+    return [(t, occ[t], len(names[t])) for t in occ]
+
+
+def tag_pairs(source_dir, min_museums=2):
+    pairs = Counter()
+    for items in tag_baskets(source_dir).values():
+        s = sorted(items)
+        for i in range(len(s)):
+            for j in range(i + 1, len(s)):
+                pairs[(s[i], s[j])] += 1
+    return [(a, b, n) for (a, b), n in pairs.items() if n >= min_museums]
+
+
+def review_term_counts(source_dir):
+    occ, reviews, names = Counter(), Counter(), defaultdict(set)
+    for name, pos, review in exploded(source_dir, "review"):
+        if review is None:
+            continue
+        ts = terms(review)
+        for t in ts:
+            occ[t] += 1
+            names[t].add(name)
+        for t in set(ts):
+            reviews[t] += 1
+    return [(t, occ[t], reviews[t], len(names[t])) for t in occ]
+
+
+def review_length_stats(source_dir):
+    per = defaultdict(list)
+    for name, pos, review in exploded(source_dir, "review"):
+        if review is not None:
+            per[name].append(len(review.split()))
+    return [(n, len(w), sum(w), max(w), sum(w) / len(w)) for n, w in per.items()]
+
+
+def current_listings(source_dir):
+    best = {}
+    for r in table(source_dir, "museum_listings"):
+        if r["MuseumName"] is None or r["Address"] is None:
+            continue
+        key = (r["MuseumName"], r["Address"])
+        mid = int(r["mid"]) if r["mid"] is not None and re.fullmatch(r"[+-]?[0-9]+", r["mid"].strip()) else None
+        rank = (r["loaded_at"], r["src_file"], (mid is not None, mid if mid is not None else 0))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return {k: v[1] for k, v in best.items()}
+
+
+def valid(x):
+    return x is not None and not math.isnan(x)
+
+
+def listed_rating(source_dir):
+    per = defaultdict(list)
+    for (name, _), r in current_listings(source_dir).items():
+        if valid(r["Rating"]):
+            per[name].append(r["Rating"])
+    return {n: sum(v) / len(v) for n, v in per.items()}
+
+
+def category_rating_leaders(source_dir, k=3):
+    cats = {n: c for n, c in staged_categories(source_dir) if c is not None}
+    groups = defaultdict(list)
+    for (name, addr), r in current_listings(source_dir).items():
+        if name in cats and valid(r["Rating"]):
+            groups[cats[name]].append((name, addr, r["Rating"]))
+    out = []
+    for cat, rows in groups.items():
+        for name, addr, rating in rows:
+            rank = 1 + sum(1 for _, _, x in rows if x > rating)
+            if rank <= k:
+                out.append((cat, name, addr, rating, rank))
+    return out
+
+
+def traveler_type_by_category(source_dir):
+    cats = {n: c for n, c in staged_categories(source_dir) if c is not None}
+    totals = defaultdict(int)
+    seen = set()
+    for name, t, num in staged_travelers(source_dir):
+        if name in cats:
+            seen.add((cats[name], t))
+            totals[(cats[name], t)] += num or 0
+    cat_sum = defaultdict(int)
+    for (c, t), v in totals.items():
+        cat_sum[c] += v
+    return [(c, t, totals[(c, t)], (totals[(c, t)] / cat_sum[c]) if cat_sum[c] else None) for c, t in seen]
