@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root, default_partitions
+from starmart.session import checkpoint_root
 
 _PID, _PLACE, _BEFORE = "__pid", "__place", "__before"
 
@@ -25,9 +25,11 @@ _PID, _PLACE, _BEFORE = "__pid", "__place", "__before"
 def _ordered_layout(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or default_partitions(spark)
+    # Without an explicit count AQE may merge adjacent small range partitions,
+    # which keeps their order.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     laid_out = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn(_PID, F.spark_partition_id())
         # monotonically_increasing_id is (partition << 33) + place in partition

@@ -159,29 +159,34 @@ def museum_max_traveler_count(spark: SparkSession, source_dir: str) -> DataFrame
 def staging_reconciliation(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, since: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
-    """Raw versus staged row counts per source, with the number of bad files."""
+    """Raw versus staged row counts per source, with the number of bad files.
+
+    Each count is one small aggregate tagged with its source and measure; a
+    final aggregation lines them up as columns."""
+
+    def measure(source: str, name: str, value: DataFrame) -> DataFrame:
+        return value.select(F.lit(source).alias("source"), F.lit(name).alias("measure"), F.col("v").cast("bigint").alias("v"))
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("v"))
+
+    parts = [
+        measure("museum", "raw_rows", rows(read_listing_lines(spark, source_dir))),
+        measure("museum", "staged_rows", rows(stage_museums(spark, source_dir))),
+        measure("weather", "raw_rows", rows(read_weather_lines(spark, source_dir))),
+        measure("weather", "staged_rows", rows(stage_weather(spark, source_dir, country, since))),
+        measure("category", "staged_rows", rows(stage_categories(spark, source_dir))),
+        measure("traveler", "staged_rows", rows(stage_travelers(spark, source_dir))),
+    ]
+    for source in ("category", "traveler"):
+        summary = keyed_docs.doc_summary(read_keyed_docs(spark, source_dir, source))
+        parts.append(measure(source, "raw_rows", summary.agg(F.coalesce(F.sum("key_count"), F.lit(0)).alias("v"))))
+        parts.append(measure(source, "bad_files", summary.agg(F.count(F.when(~F.col("valid"), 1)).alias("v"))))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
 
-    def csv_row(source: str, raw: DataFrame, staged: DataFrame) -> DataFrame:
-        raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-        staged_n = staged.agg(F.count(F.lit(1)).alias("staged_rows"))
-        return raw_n.join(staged_n, how="cross").select(
-            F.lit(source).alias("source"), "raw_rows", F.lit(0).cast("bigint").alias("bad_files"), "staged_rows"
-        )
+    def pick(name: str):
+        return F.coalesce(F.sum(F.when(F.col("measure") == name, F.col("v"))), F.lit(0)).cast("bigint").alias(name)
 
-    def doc_row(source: str, staged: DataFrame) -> DataFrame:
-        summary = keyed_docs.doc_summary(read_keyed_docs(spark, source_dir, source))
-        raw_n = summary.agg(
-            F.coalesce(F.sum("key_count"), F.lit(0)).cast("bigint").alias("raw_rows"),
-            F.count(F.when(~F.col("valid"), 1)).alias("bad_files"),
-        )
-        staged_n = staged.agg(F.count(F.lit(1)).alias("staged_rows"))
-        return raw_n.join(staged_n, how="cross").select(
-            F.lit(source).alias("source"), "raw_rows", "bad_files", "staged_rows"
-        )
-
-    return (
-        csv_row("museum", read_listing_lines(spark, source_dir), stage_museums(spark, source_dir))
-        .unionByName(csv_row("weather", read_weather_lines(spark, source_dir), stage_weather(spark, source_dir, country, since)))
-        .unionByName(doc_row("category", stage_categories(spark, source_dir)))
-        .unionByName(doc_row("traveler", stage_travelers(spark, source_dir)))
-    )
+    return tagged.groupBy("source").agg(pick("raw_rows"), pick("bad_files"), pick("staged_rows"))

@@ -157,3 +157,32 @@ def test_validate_keyed_docs_against_python(spark):
             else:
                 names = Counter(n for n, _ in parsed)
                 assert got[d["src_file"]] == (True, len(parsed), sum(1 for c in names.values() if c > 1))
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_staging_reconciliation(spark, source_dir):
+    got = {r.source: (r.raw_rows, r.bad_files, r.staged_rows) for r in staging.staging_reconciliation(spark, source_dir).collect()}
+    assert got["museum"] == (len(bf.table(source_dir, "museum_listings")), 0, len(bf.staged_museums(source_dir)))
+    for source in ("category", "traveler"):
+        docs = bf.table(source_dir, f"{source}_docs")
+        parsed = [bf.parse_body(d["body"]) for d in docs]
+        raw = sum(len(p) for p in parsed if p is not None)
+        bad = sum(1 for p in parsed if p is None)
+        staged = len(bf.latest_entries(source_dir, source)) * (5 if source == "traveler" else 1)
+        assert got[source] == (raw, bad, staged)
+
+
+def test_unmatched_names(spark):
+    import unicodedata
+
+    source_dir = source_dirs()[0]
+    listed = {r["MuseumName"] for r in bf.table(source_dir, "museum_listings") if r["MuseumName"] is not None}
+    forms = {}
+    for n in sorted(listed):
+        forms.setdefault(unicodedata.normalize("NFC", n.strip()).lower(), n)
+    expected = []
+    for dataset in ("category", "traveler", "rating", "tag", "quote", "review"):
+        for name in bf.latest_entries(source_dir, dataset):
+            if name not in listed:
+                expected.append((dataset, name, forms.get(unicodedata.normalize("NFC", name.strip()).lower())))
+    assert_same(spark_rows(quality.unmatched_keyed_names(spark, source_dir)), counter(expected), "unmatched")
