@@ -406,6 +406,11 @@ class StarWarehouse:
             self._publish(name, loc)
         return locations
 
+    def append(self, table: str, df: DataFrame) -> None:
+        """``INSERT INTO`` a catalog table, matching columns by name and
+        failing on a null in a required column."""
+        guard_required(df, table).write.insertInto(f"`{self.database}`.`{table}`")
+
     def read_location(self, table: str, location: str) -> DataFrame:
         schema = table_schema(table)
         return self.spark.read.schema(schema).parquet(location)
@@ -610,19 +615,20 @@ def write_clustered_star(
         "museum_fact": ("city_id", "museum_id"),
     }
     for table, (bucket_col, sort_col) in layout.items():
-        name = f"`{database}`.`{table}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        (
-            run.table(table)
-            .write.format("parquet")
-            .option("path", f"{root}/{table}")
-            .bucketBy(n, bucket_col)
-            .sortBy(sort_col)
-            .saveAsTable(f"{database}.{table}")
-        )
+        write_clustered(run.table(table), f"{database}.{table}", bucket_col, sort_col, n, f"{root}/{table}")
     return spark.table(f"{database}.museum_fact")
 
 
+def write_clustered(df: DataFrame, table: str, bucket_by: str, sort_by: str, buckets: int, path: str) -> None:
+    """Store ``df`` as a catalog table at ``path``, hashed into ``buckets``
+    by ``bucket_by`` and sorted by ``sort_by`` inside each bucket.  Joins and
+    aggregations on the bucket column then read co-located buckets with no
+    exchange, and the sort gives Parquet min/max skipping on ``sort_by``."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    df.write.format("parquet").option("path", path).bucketBy(buckets, bucket_by).sortBy(sort_by).saveAsTable(table)
+
+
 def load_staging(
     spark: SparkSession, staged: dict[str, DataFrame], warehouse_root: str, run_label: str = "bulk-load"
 ) -> StarRun:

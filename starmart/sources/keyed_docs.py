@@ -98,3 +98,16 @@ def doc_summary(docs: DataFrame) -> DataFrame:
         key_count.cast("int").alias("key_count"),
         repeated.cast("int").alias("repeated_keys"),
     )
+
+
+def read_keyed_json_files(spark, path: str) -> DataFrame:
+    """Keyed JSON files under ``path`` as document rows (src_file, loaded_at,
+    body): one row per file, read whole, with the file's path and
+    modification time as provenance.  Each file is one task, so large sets
+    should come as many files."""
+    text = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("value").alias("body"),
+    )
+    return text
