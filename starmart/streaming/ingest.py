@@ -33,6 +33,7 @@ READING_SCHEMA = T.StructType(
         T.StructField("uncertainty", T.DoubleType()),
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("src_file", T.StringType()),
+        T.StructField("dt_year", T.IntegerType()),
     ]
 )
 
@@ -77,6 +78,7 @@ def _reading_rows(lines: DataFrame) -> DataFrame:
         F.col("AverageTemperatureUncertainty").alias("uncertainty"),
         "loaded_at",
         "src_file",
+        F.year("dt").alias("dt_year"),
     )
 
 
@@ -87,6 +89,7 @@ def readings_log(spark: SparkSession, target_dir: str) -> LatestLog:
         READING_SCHEMA,
         STATION_MONTH,
         ["loaded_at", "src_file", "temperature", "uncertainty"],
+        partition_by="dt_year",
     )
 
 
@@ -164,15 +167,19 @@ def country_monthly_mean_stream(
     revisions_path = f"{target_dir}/revisions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _reading_rows(batch)
+        rows = _reading_rows(batch).persist()
         log.append(rows)
         touched = rows.select("country", "dt").distinct()
-        current = log.current().join(touched, ["country", "dt"], "left_semi")
+        # The years a batch touches are bounded by the calendar; reading only
+        # their partitions keeps each batch's cost proportional to its months.
+        years = [r.dt_year for r in rows.select("dt_year").distinct().collect()]
+        current = log.current(F.col("dt_year").isin(years)).join(touched, ["country", "dt"], "left_semi")
         valid = F.when(is_valid_number("temperature"), F.col("temperature"))
         revised = current.groupBy("country", "dt").agg(
             F.count(valid).alias("station_count"), F.avg(valid).alias("mean_temperature")
         )
         revised.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(revisions_path)
+        rows.unpersist()
 
     run_available(_stream(spark, landing_dir, schema, max_files), checkpoint_dir, handle)
     revisions = spark.read.parquet(revisions_path)

@@ -43,9 +43,11 @@ class LatestLog:
 
     def append(self, rows: DataFrame) -> None:
         """Append each key's greatest row of ``rows``."""
-        writer = self._winners(rows.select(*self.schema.fieldNames())).write.mode("append")
+        winners = self._winners(rows.select(*self.schema.fieldNames()))
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+            writer = winners.repartition(self.partition_by).write.mode("append").partitionBy(self.partition_by)
+        else:
+            writer = winners.write.mode("append")
         writer.parquet(self.path)
 
     def log(self) -> DataFrame:
@@ -53,9 +55,13 @@ class LatestLog:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def current(self) -> DataFrame:
-        """The greatest row per key over everything appended so far."""
-        return self._winners(self.log()).select(*self.schema.fieldNames())
+    def current(self, where=None) -> DataFrame:
+        """The greatest row per key over everything appended so far.
+
+        ``where`` filters the log before the merge; on the partition column
+        it prunes the files read.  Keys must not straddle the filter."""
+        log = self.log() if where is None else self.log().where(where)
+        return self._winners(log).select(*self.schema.fieldNames())
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:
