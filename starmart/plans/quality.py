@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from starmart.functions import city_from_address, strip_ws
 from starmart.functions.text import is_valid_number
 from starmart.schemas import KEYED_DATASETS
+from starmart.session import scratch_dir
 from starmart.sources import keyed_docs
 from starmart.sources.raw import read_keyed_docs, read_listing_lines
 
@@ -42,26 +43,30 @@ def flag_listing_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Distinct (src_file, mid, reason) of listing lines failing a check;
-    with ``quarantine_dir`` the flagged lines, all columns, are written there."""
-    flagged = flag_listing_lines(read_listing_lines(spark, source_dir))
-    if quarantine_dir:
-        flagged.write.mode("errorifexists").parquet(quarantine_dir)
-        flagged = spark.read.parquet(quarantine_dir)
-    return flagged.select("src_file", "mid", "reason").distinct()
+    """Distinct (src_file, mid, reason) of listing lines failing a check.
+
+    The flagged lines, with all source columns and their reason, are first
+    written to ``quarantine_dir`` (a new folder under the checkpoint root by
+    default); the report is read from there."""
+    target = quarantine_dir or scratch_dir(spark, "quarantine-listings")
+    flag_listing_lines(read_listing_lines(spark, source_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("src_file", "mid", "reason").distinct()
 
 
 def validate_keyed_docs(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Validity and name counts of every keyed document of the six sets; with
-    ``quarantine_dir`` invalid bodies are copied there with provenance."""
+    """Validity and name counts of every keyed document of the six sets.
+
+    Invalid bodies are copied with their src_file and loaded_at to
+    ``quarantine_dir/<set>`` (a new folder under the checkpoint root by
+    default)."""
+    quarantine_dir = quarantine_dir or scratch_dir(spark, "quarantine-docs")
     parts = []
     for dataset in KEYED_DATASETS:
         docs = read_keyed_docs(spark, source_dir, dataset)
         summary = keyed_docs.doc_summary(docs).withColumn("dataset", F.lit(dataset))
         parts.append(summary)
-        if quarantine_dir:
-            bad = keyed_docs.parse_docs(docs).where(~F.col("valid")).select("src_file", "loaded_at", "body")
-            bad.write.mode("errorifexists").parquet(f"{quarantine_dir}/{dataset}")
+        bad = keyed_docs.parse_docs(docs).where(~F.col("valid")).select("src_file", "loaded_at", "body")
+        bad.write.mode("errorifexists").parquet(f"{quarantine_dir}/{dataset}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

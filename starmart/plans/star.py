@@ -283,6 +283,34 @@ def top_traveler_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def museum_fact_history(
+    spark: SparkSession,
+    source_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    since: dt.date | str = DEFAULT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fact rows for every month of staged weather from ``since`` on, stored
+    as Parquet partitioned by date (in ``output_dir``, or a new folder under
+    the checkpoint root) and read back."""
+    target = output_dir or scratch_dir(spark, "fact-history")
+    write_fact_history(build_fact_history(spark, source_dir, country, since), target)
+    return spark.read.schema(_HISTORY_SCHEMA).parquet(target).select(*_HISTORY_SCHEMA.fieldNames())
+
+
+_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("museum_id", T.IntegerType()),
+        T.StructField("category_id", T.IntegerType()),
+        T.StructField("city_id", T.IntegerType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("weather", T.DoubleType()),
+        T.StructField("traveler_type_id", T.IntegerType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
+def build_fact_history(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, since: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
     """Fact rows for every month of staged weather from ``since`` on.

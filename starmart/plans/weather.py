@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import is_valid_number, strip_ws
 from starmart.operators.latest import latest_by_key
+from starmart.session import scratch_dir
 from starmart.sources.raw import read_weather_lines
 
 STATION = ["city", "country", "latitude", "longitude"]
@@ -224,13 +225,14 @@ def flag_weather_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_weather(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Failing weather lines counted per source file and reason; with
-    ``quarantine_dir`` the failing lines are also written there."""
-    flagged = flag_weather_lines(read_weather_lines(spark, source_dir))
-    if quarantine_dir:
-        flagged.write.mode("errorifexists").parquet(quarantine_dir)
-        flagged = spark.read.parquet(quarantine_dir)
-    return flagged.groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+    """Failing weather lines counted per source file and reason.
+
+    The failing lines, all columns plus reason, are first written to
+    ``quarantine_dir`` (a new folder under the checkpoint root by default);
+    the counts are read from there."""
+    target = quarantine_dir or scratch_dir(spark, "quarantine-weather")
+    flag_weather_lines(read_weather_lines(spark, source_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # ---------------------------------------------------------------- reference SQL
