@@ -279,3 +279,80 @@ def traveler_type_by_category(source_dir):
     for (c, t), v in totals.items():
         cat_sum[c] += v
     return [(c, t, totals[(c, t)], (totals[(c, t)] / cat_sum[c]) if cat_sum[c] else None) for c, t in seen]
+
+
+def staged_ratings(source_dir):
+    rows = []
+    for n, items in latest_entries(source_dir, "rating").items():
+        items = items or []
+        rows.append((n, *[parse_count(items[i]) if i < len(items) else None for i in range(5)]))
+    return rows
+
+
+def traveler_wide(source_dir):
+    rows = []
+    for n, items in latest_entries(source_dir, "traveler").items():
+        items = items or []
+        rows.append((n, *[parse_count(items[i]) if i < len(items) else None for i in range(5)]))
+    return rows
+
+
+def rating_histogram_mean(source_dir):
+    listed = listed_rating(source_dir)
+    out = []
+    for n, *counts in staged_ratings(source_dir):
+        if any(c is None for c in counts) or sum(counts) <= 0:
+            continue
+        total = sum(counts)
+        stars = sum(c * s for c, s in zip(counts, (5, 4, 3, 2, 1))) / total
+        lr = listed.get(n)
+        out.append((n, total, stars, lr, None if lr is None else stars - lr))
+    return out
+
+
+def keyword_rating_effect(source_dir, min_museums=20):
+    listed = listed_rating(source_dir)
+    name_terms = defaultdict(set)
+    reviewed = set()
+    for name, pos, review in exploded(source_dir, "review"):
+        if review is not None:
+            reviewed.add(name)
+            name_terms[name].update(terms(review))
+    population = {n: listed[n] for n in reviewed if n in listed}
+    users = defaultdict(list)
+    for n in population:
+        for t in name_terms[n]:
+            users[t].append(n)
+    out = []
+    for t, names in users.items():
+        if len(names) < min_museums:
+            continue
+        with_ = [population[n] for n in names]
+        without = [population[n] for n in population if n not in set(names)]
+        mw = sum(with_) / len(with_)
+        mo = sum(without) / len(without) if without else None
+        out.append((t, len(names), mw, mo, None if mo is None else mw - mo))
+    return out
+
+
+def description_top_terms(source_dir, k=5):
+    docs = {}
+    best = {}
+    for r in table(source_dir, "museum_listings"):
+        if r["MuseumName"] is None or r["Address"] is None:
+            continue
+        key = (r["MuseumName"], r["Address"])
+        mid = int(r["mid"]) if r["mid"] is not None and re.fullmatch(r"[+-]?[0-9]+", r["mid"].strip()) else None
+        rank = (r["loaded_at"], r["src_file"], (mid is not None, mid if mid is not None else 0))
+        if key not in best or rank > best[key]:
+            best[key] = rank
+            docs[key] = r["Description"]
+    docs = {k: v for k, v in docs.items() if v is not None}
+    tfs = {k: Counter(terms(v)) for k, v in docs.items()}
+    df = Counter(t for c in tfs.values() for t in c)
+    out = []
+    for key, c in tfs.items():
+        scored = sorted(((-(n * math.log(len(docs) / df[t])), t) for t, n in c.items()))
+        for rank, (neg, t) in enumerate(scored[:k], start=1):
+            out.append((*key, rank, t, -neg))
+    return out

@@ -186,3 +186,57 @@ def test_unmatched_names(spark):
             if name not in listed:
                 expected.append((dataset, name, forms.get(unicodedata.normalize("NFC", name.strip()).lower())))
     assert_same(spark_rows(quality.unmatched_keyed_names(spark, source_dir)), counter(expected), "unmatched")
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_rating_and_traveler_forms(spark, source_dir):
+    assert_same(spark_rows(staging.stage_ratings(spark, source_dir)), counter(bf.staged_ratings(source_dir)), "ratings")
+    wide = bf.traveler_wide(source_dir)
+    assert_same(spark_rows(staging.traveler_mix_wide(spark, source_dir)), counter(wide), "wide")
+    maxes = [(n, max(v for v in vals if v is not None)) for n, *vals in wide if any(v is not None for v in vals)]
+    assert_same(spark_rows(staging.museum_max_traveler_count(spark, source_dir)), counter(maxes), "max")
+    assert_same(spark_rows(staging.stage_quotes(spark, source_dir)), counter(bf.exploded(source_dir, "quote")), "quotes")
+    observed = {t for _, t, _ in bf.staged_travelers(source_dir)}
+    got = [(r.type_id, r.type) for r in star.dim_traveler_observed(spark, source_dir).orderBy("type_id").collect()]
+    assert got == list(enumerate(sorted(observed), start=1))
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_rating_histogram_and_keyword_effect(spark, source_dir):
+    assert_same(
+        spark_rows(listings.rating_histogram_mean(spark, source_dir)), counter(bf.rating_histogram_mean(source_dir)), "histogram"
+    )
+    assert_same(
+        spark_rows(text.keyword_rating_effect(spark, source_dir, 5)), counter(bf.keyword_rating_effect(source_dir, 5)), "keyword"
+    )
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_description_top_terms(spark, source_dir):
+    assert_same(
+        spark_rows(text.description_top_terms(spark, source_dir)), counter(bf.description_top_terms(source_dir)), "tfidf"
+    )
+
+
+def test_fact_rollups_against_python(spark):
+    source_dir = source_dirs()[0]
+    expected = bf.star(source_dir, "United States", dt.date(2012, 10, 1))
+    names = {cid: name for cid, name, _ in expected["city"]}
+    per_city = {}
+    for _, mid, _, cid, rating, w, _, _ in expected["museum_fact"]:
+        e = per_city.setdefault(cid, [0, set(), [], []])
+        e[0] += 1
+        e[1].add(mid)
+        if rating is not None:
+            e[2].append(rating)
+        if w is not None and not math.isnan(w):
+            e[3].append(w)
+    rows = [
+        (cid, names[cid], e[0], len(e[1]), sum(e[2]) / len(e[2]) if e[2] else None, sum(e[3]) / len(e[3]) if e[3] else None)
+        for cid, e in per_city.items()
+    ]
+    assert_same(spark_rows(star.fact_city_rollup(spark, source_dir)), counter(rows), "fact rollup")
+    tops = Counter((names[cid], t) for _, _, _, _, cid, _, t in expected["museum"] if t is not None)
+    assert_same(
+        spark_rows(star.top_traveler_by_city(spark, source_dir)), counter([(c, t, n) for (c, t), n in tops.items()]), "top by city"
+    )
