@@ -60,7 +60,14 @@ def listing_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
     loaded_at only the last counts.  Windows run per listing, whose size is
     bounded by its number of scrape lines.
     """
-    lines = keyed_lines(read_listing_lines(spark, source_dir)).where(is_valid_number("rating"))
+    # Lines equal in (src_file, mid) are copies: collapse them before the
+    # per-listing window, so a listing repeated many times stays a few rows.
+    lines = (
+        keyed_lines(read_listing_lines(spark, source_dir))
+        .where(is_valid_number("rating"))
+        .select(*LISTING_KEY, "rating", "loaded_at", "src_file", "mid_order")
+        .distinct()
+    )
     by_key = Window.partitionBy(*LISTING_KEY).orderBy(*line_order())
     starts = lines.withColumn("__prev", F.lag("rating").over(by_key)).where(
         F.col("__prev").isNull() | (F.col("__prev") != F.col("rating"))
