@@ -33,7 +33,7 @@ READING_SCHEMA = T.StructType(
         T.StructField("uncertainty", T.DoubleType()),
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("src_file", T.StringType()),
-        T.StructField("dt_year", T.IntegerType()),
+        T.StructField("dt_decade", T.IntegerType()),
     ]
 )
 
@@ -78,7 +78,7 @@ def _reading_rows(lines: DataFrame) -> DataFrame:
         F.col("AverageTemperatureUncertainty").alias("uncertainty"),
         "loaded_at",
         "src_file",
-        F.year("dt").alias("dt_year"),
+        (F.floor(F.year("dt") / 10) * 10).cast("int").alias("dt_decade"),
     )
 
 
@@ -89,7 +89,7 @@ def readings_log(spark: SparkSession, target_dir: str) -> LatestLog:
         READING_SCHEMA,
         STATION_MONTH,
         ["loaded_at", "src_file", "temperature", "uncertainty"],
-        partition_by="dt_year",
+        partition_by="dt_decade",
     )
 
 
@@ -170,10 +170,10 @@ def country_monthly_mean_stream(
         rows = _reading_rows(batch).persist()
         log.append(rows)
         touched = rows.select("country", "dt").distinct()
-        # The years a batch touches are bounded by the calendar; reading only
-        # their partitions keeps each batch's cost proportional to its months.
-        years = [r.dt_year for r in rows.select("dt_year").distinct().collect()]
-        current = log.current(F.col("dt_year").isin(years)).join(touched, ["country", "dt"], "left_semi")
+        # The decades a batch touches are bounded by the calendar; reading only
+        # their partitions keeps each batch's cost close to the months it holds.
+        decades = [r.dt_decade for r in rows.select("dt_decade").distinct().collect()]
+        current = log.current(F.col("dt_decade").isin(decades)).join(touched, ["country", "dt"], "left_semi")
         valid = F.when(is_valid_number("temperature"), F.col("temperature"))
         revised = current.groupBy("country", "dt").agg(
             F.count(valid).alias("station_count"), F.avg(valid).alias("mean_temperature")
