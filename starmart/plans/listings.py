@@ -247,7 +247,7 @@ def sample_museums_by_category(
     return rows.where(draw < F.lit(fraction))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # Plain SQL (DuckDB dialect) stating what the jobs above return, over the raw
 # table registered as view ``museum_listings``; tests compare the two.
 

@@ -26,6 +26,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,8 +184,16 @@ class StarModel:
     def weather(self) -> DataFrame:
         return self._get("weather", lambda: build_weather_dim(self.staged.weather, self.city, self.run_date))
 
+    def _prefetch(self, *names: str) -> None:
+        """Build independent dimensions side by side (each is a checkpoint job)."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for future in [pool.submit(getattr, self, n) for n in names]:
+                future.result()
+
     @property
     def museum(self) -> DataFrame:
+        if "museum" not in self._cache:
+            self._prefetch("city", "category")
         return self._get(
             "museum",
             lambda: build_museum_dim(
@@ -422,12 +431,19 @@ class StarWarehouse:
         return {r["stage"]: json.loads(r["locations"]) for r in rows}
 
     def write_stage(self, run_key: str, stage: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write a stage's tables to new folders, then record the stage.
+
+        The tables of one stage do not depend on each other, so their write
+        jobs are submitted together and Spark schedules them side by side."""
         attempt = uuid.uuid4().hex[:8]
-        locations = {}
-        for name, df in tables.items():
-            loc = f"{self.root}/tables/{run_key}/{stage}-{attempt}/{name}"
-            guard_required(df, name).write.mode("errorifexists").parquet(loc)
-            locations[name] = loc
+        locations = {name: f"{self.root}/tables/{run_key}/{stage}-{attempt}/{name}" for name in tables}
+
+        def write(name: str) -> None:
+            guard_required(tables[name], name).write.mode("errorifexists").parquet(locations[name])
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for future in [pool.submit(write, name) for name in tables]:
+                future.result()
         record = [(run_key, stage, json.dumps(locations), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         for name, loc in locations.items():

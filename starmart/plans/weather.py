@@ -235,7 +235,7 @@ def validate_weather(spark: SparkSession, source_dir: str, quarantine_dir: str |
     return spark.read.parquet(target).groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # Plain SQL (DuckDB dialect) stating what the jobs above return, over the raw
 # table registered as view ``weather_readings``; tests compare the two.
 

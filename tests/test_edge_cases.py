@@ -27,6 +27,7 @@ def test_parse_count(spark):
 
 
 def test_keyed_entry_rules(spark):
+    # Made-up bodies, some deliberately broken: truncated, concatenated, numeric items.
     docs = spark.createDataFrame(
         [
             ("b.json", None, '{"A": ["x"], "A": ["y"], "B": []}'),
