@@ -107,7 +107,7 @@ def ingest_weather(
     log = readings_log(spark, target_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(_reading_rows(batch))
+        log.append(_reading_rows(batch), batch_id)
 
     run_available(_stream(spark, landing_dir, schema, max_files), checkpoint_dir, handle)
     return current_readings_table(spark, target_dir)
@@ -123,7 +123,7 @@ def ingest_listings(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(keyed_lines(batch).select(*LISTING_ROW_SCHEMA.fieldNames()))
+        log.append(keyed_lines(batch).select(*LISTING_ROW_SCHEMA.fieldNames()), batch_id)
 
     run_available(_stream(spark, landing_dir, schema, max_files), checkpoint_dir, handle)
     return log.current().select("museum_name", "address", "rating", "review_count", "fee", "loaded_at")
@@ -147,7 +147,7 @@ def merge_traveler_docs(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = keyed_docs.parse_docs(batch)
         parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body").write.mode("append").parquet(quarantine_dir)
-        log.append(keyed_docs.entries(batch).select(*ENTRY_SCHEMA.fieldNames()))
+        log.append(keyed_docs.entries(batch).select(*ENTRY_SCHEMA.fieldNames()), batch_id)
 
     run_available(_stream(spark, landing_dir, KEYED_DOC_SCHEMA, max_files), checkpoint_dir, handle)
     return clean_travelers(log.current())
@@ -168,7 +168,7 @@ def country_monthly_mean_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _reading_rows(batch).persist()
-        log.append(rows)
+        log.append(rows, batch_id)
         touched = rows.select("country", "dt").distinct()
         # The decades a batch touches are bounded by the calendar; reading only
         # their partitions keeps each batch's cost close to the months it holds.

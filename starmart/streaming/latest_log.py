@@ -1,24 +1,38 @@
 """An upsert target kept as an append-only log of per-key candidates.
 
 Each micro-batch appends, for every key it touches, its greatest row in the
-merge order.  The current table is the greatest row per key over the whole
-log.  Merging is a max, so it is order-insensitive and idempotent: a batch
-replayed after a failure, a late file with an earlier rank, or any choice of
-batch boundaries all give the same current table.  Only committed Parquet
-files are visible, so a batch that failed half way adds nothing.
+merge order, as a new numbered segment.  The current table is the greatest
+row per key over the live segments.  Merging is a max, so it is
+order-insensitive and idempotent: a batch replayed after a failure, a late
+file with an earlier rank, or any choice of batch boundaries all give the
+same current table.  Only committed Parquet files are visible, so a batch
+that failed half way adds nothing.
+
+Compaction writes the current table as a new segment that sorts after every
+segment it covers; readers then skip the older segments by partition pruning,
+so reading cost follows the table's size, not its history.  Older segments
+are left in place for a retention job to remove.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.latest import latest_by_key
 from starmart.session import path_exists
 
+SEGMENT = "segment"
+
+
+def _segment_name(batch_id: int, compacted: bool = False) -> str:
+    # Zero-padded so names sort as numbers; a compaction of batches up to N
+    # sorts after batch N and before batch N + 1.
+    return f"{batch_id:015d}{'c' if compacted else 'b'}"
+
 
 class LatestLog:
     def __init__(
@@ -29,6 +43,7 @@ class LatestLog:
         keys: Sequence[str],
         order: Sequence[str],
         partition_by: str | None = None,
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -37,31 +52,64 @@ class LatestLog:
         self.order = list(order)
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
         self.partition_by = partition_by
+        self.compact_every = compact_every
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, [F.col(c) for c in self.order], self.values)
 
-    def append(self, rows: DataFrame) -> None:
-        """Append each key's greatest row of ``rows``."""
-        winners = self._winners(rows.select(*self.schema.fieldNames()))
+    def _write(self, rows: DataFrame, segment: str) -> None:
+        data = rows.withColumn(SEGMENT, F.lit(segment))
+        parts = [SEGMENT] + ([self.partition_by] if self.partition_by else [])
         if self.partition_by:
-            writer = winners.repartition(self.partition_by).write.mode("append").partitionBy(self.partition_by)
-        else:
-            writer = winners.write.mode("append")
-        writer.parquet(self.path)
+            data = data.repartition(self.partition_by)
+        data.write.mode("append").partitionBy(*parts).parquet(self.path)
 
-    def log(self) -> DataFrame:
+    def segments(self) -> list[str]:
+        """Committed segment names, in order."""
         if not path_exists(self.spark, self.path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        names = [s.getPath().getName() for s in root.getFileSystem(conf).listStatus(root) if s.isDirectory()]
+        return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{SEGMENT}="))
+
+    def _live_from(self) -> str | None:
+        compacted = [s for s in self.segments() if s.endswith("c")]
+        return compacted[-1] if compacted else None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Append each key's greatest row of ``rows`` as segment ``batch_id``,
+        and compact when enough segments have piled up."""
+        self._write(self._winners(rows.select(*self.schema.fieldNames())), _segment_name(batch_id))
+        live_from = self._live_from()
+        live = [s for s in self.segments() if live_from is None or s >= live_from]
+        if len(live) > self.compact_every:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current table as one segment covering batches <= batch_id."""
+        self._write(self.current(), _segment_name(batch_id, compacted=True))
+
+    def log(self, where: Column | None = None) -> DataFrame:
+        """Rows of the live segments (those from the last compaction on)."""
+        if not self.segments():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        full = T.StructType(self.schema.fields + [T.StructField(SEGMENT, T.StringType())])
+        rows = self.spark.read.schema(full).parquet(self.path)
+        live_from = self._live_from()
+        if live_from is not None:
+            rows = rows.where(F.col(SEGMENT) >= F.lit(live_from))
+        if where is not None:
+            rows = rows.where(where)
+        return rows.select(*self.schema.fieldNames())
 
-    def current(self, where=None) -> DataFrame:
-        """The greatest row per key over everything appended so far.
+    def current(self, where: Column | None = None) -> DataFrame:
+        """The greatest row per key over the live segments.
 
         ``where`` filters the log before the merge; on the partition column
         it prunes the files read.  Keys must not straddle the filter."""
-        log = self.log() if where is None else self.log().where(where)
-        return self._winners(log).select(*self.schema.fieldNames())
+        return self._winners(self.log(where)).select(*self.schema.fieldNames())
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:

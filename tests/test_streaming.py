@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.plans import listings, staging, weather
 from starmart.sources.raw import read_keyed_docs, read_listing_lines, read_weather_lines
 from starmart.streaming import ingest
+from starmart.streaming.latest_log import LatestLog
 from tests.conftest import source_dirs
 from tests.frames import assert_same, spark_rows
 
@@ -78,3 +79,19 @@ def test_restart_without_new_files_changes_nothing(spark, tmp_path):
     first = spark_rows(ingest.ingest_weather(spark, landing, target, ckpt))
     again = spark_rows(ingest.ingest_weather(spark, landing, target, ckpt))
     assert first == again
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    source_dir = source_dirs()[0]
+    rows = ingest._reading_rows(read_weather_lines(spark, source_dir))
+    log = LatestLog(
+        spark, str(tmp_path / "log"), ingest.READING_SCHEMA, ingest.STATION_MONTH,
+        ["loaded_at", "src_file", "temperature", "uncertainty"], partition_by="dt_decade", compact_every=2,
+    )
+    slices = rows.randomSplit([1.0] * 5, seed=3)
+    for i, part in enumerate(slices):
+        log.append(part, i)
+    assert any(s.endswith("c") for s in log.segments())
+    batch = weather.weather_latest_upsert(spark, source_dir)
+    got = log.current().select(*batch.columns)
+    assert_same(spark_rows(got), spark_rows(batch), "compacted log")
