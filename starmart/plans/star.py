@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -467,11 +468,14 @@ def run_key_for(source_dir: str, country: str, run_date: dt.date) -> str:
 
 @dataclass
 class StarRun:
-    """Result of a star build: the tables as stored and the quality reports."""
+    """Result of a star build: the tables as stored and the quality reports
+    taken during the run (row counts after staging and after modelling, and
+    the number of fact rows with a null)."""
 
     warehouse: StarWarehouse
     locations: dict[str, str]
     stages_run: list[str]
+    reports: dict[str, object] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read_location(name, self.locations[name])
@@ -504,12 +508,15 @@ def run_star(
     run_date: dt.date | str = DEFAULT_DATE,
     stop_after: str | None = None,
     database: str = "starmart",
+    report: bool = True,
 ) -> StarRun:
     """Full refresh of the ten tables, resumable stage by stage.
 
     Stages already recorded in the warehouse's log for the same
     (source, country, date) are not redone; any other parameters start over
-    from staging.  ``stop_after`` ends the run after the named stage.
+    from staging.  ``stop_after`` ends the run after the named stage.  With
+    ``report`` the row counts after staging and after modelling and the
+    number of fact rows with a null are logged and kept in ``reports``.
     """
     d = as_date(run_date)
     wh = StarWarehouse(spark, warehouse_root, database)
@@ -523,6 +530,7 @@ def run_star(
     for table, loc in locations.items():
         wh._publish(table, loc)
     ran: list[str] = []
+    reports: dict[str, object] = {}
 
     def stored(name: str) -> DataFrame:
         return wh.read_location(name, locations[name])
@@ -561,9 +569,31 @@ def run_star(
             tables = {"museum_fact": build_fact(stored("museum"), stored("weather"), stored("traveler"), d)}
         locations.update(wh.write_stage(key, stage, tables))
         ran.append(stage)
+        if report and stage in ("staging", "fact"):
+            _report(wh, locations, stage, reports)
         if stop_after == stage:
             break
-    return StarRun(wh, locations, ran)
+    return StarRun(wh, locations, ran, reports)
+
+
+_LOG = logging.getLogger("starmart.star")
+
+
+def _report(wh: StarWarehouse, locations: dict[str, str], stage: str, reports: dict) -> None:
+    """Row counts of the tables written so far (one small job), and after the
+    fact stage the number of fact rows with a null; logged and kept."""
+    names = [t for t in STAR_TABLES if t in locations]
+    if stage == "staging":
+        names = [t for t in names if t.startswith("staging_")]
+    else:
+        names = [t for t in names if not t.startswith("staging_")]
+    counts = {r.table_name: r.row_count for r in row_counts({t: wh.read_location(t, locations[t]) for t in names}).collect()}
+    reports[f"row_counts_after_{stage}"] = counts
+    _LOG.info("row counts after %s: %s", stage, counts)
+    if stage == "fact":
+        nulls = null_audit(wh.read_location("museum_fact", locations["museum_fact"])).count()
+        reports["fact_rows_with_null"] = nulls
+        _LOG.info("fact rows with a null: %d", nulls)
 
 
 def build_star(
@@ -582,7 +612,7 @@ def star_row_counts(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
     """Row count of each of the ten tables after a full refresh."""
-    return run_star(spark, source_dir, scratch_dir(spark, "warehouse"), country, run_date).row_counts()
+    return run_star(spark, source_dir, scratch_dir(spark, "warehouse"), country, run_date, report=False).row_counts()
 
 
 def sample_rows(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
@@ -604,7 +634,7 @@ def star_sample_rows(
     country: str = DEFAULT_COUNTRY,
     run_date: dt.date | str = DEFAULT_DATE,
 ) -> DataFrame:
-    run = run_star(spark, source_dir, scratch_dir(spark, "warehouse"), country, run_date)
+    run = run_star(spark, source_dir, scratch_dir(spark, "warehouse"), country, run_date, report=False)
     return sample_rows({t: run.table(t) for t in STAR_TABLES}, n)
 
 

@@ -100,3 +100,14 @@ def test_required_column_guard(spark, tmp_path):
     bad = spark.createDataFrame([(1, None, "US")], "city_id int, city_name string, country string")
     with pytest.raises(Exception, match="city_name"):
         star.guard_required(bad, "city").collect()
+
+
+def test_build_reports_counts_and_nulls(spark, fixture_dir, tmp_path):
+    run = star.run_star(spark, fixture_dir, str(tmp_path / "wh"))
+    assert run.reports["row_counts_after_staging"] == {
+        "staging_category": 5, "staging_traveler": 20, "staging_weather": 6, "staging_museum": 5,
+    }
+    assert run.reports["row_counts_after_fact"] == {
+        "city": 4, "category": 4, "traveler": 5, "weather": 4, "museum": 9, "museum_fact": 10,
+    }
+    assert run.reports["fact_rows_with_null"] == 6
