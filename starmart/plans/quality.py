@@ -6,6 +6,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from starmart.functions import city_from_address, strip_ws
 from starmart.functions.text import is_valid_number
 from starmart.schemas import KEYED_DATASETS
-from starmart.session import scratch_dir
+from starmart.session import checkpoint_root, scratch_dir
 from starmart.sources import keyed_docs
 from starmart.sources.raw import read_keyed_docs, read_listing_lines
 
@@ -56,21 +57,25 @@ def validate_listings(spark: SparkSession, source_dir: str, quarantine_dir: str
 def validate_keyed_docs(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Validity and name counts of every keyed document of the six sets.
 
-    Invalid bodies are copied with their src_file and loaded_at to
-    ``quarantine_dir/<set>`` (a new folder under the checkpoint root by
-    default)."""
+    Each body is parsed once.  Invalid bodies are copied with their src_file
+    and loaded_at to ``quarantine_dir`` (a new folder under the checkpoint
+    root by default), in one folder per set; the report is computed from the
+    same parsed rows."""
+    checkpoint_root(spark)
     quarantine_dir = quarantine_dir or scratch_dir(spark, "quarantine-docs")
-    parts = []
+    parsed = None
     for dataset in KEYED_DATASETS:
-        docs = read_keyed_docs(spark, source_dir, dataset)
-        summary = keyed_docs.doc_summary(docs).withColumn("dataset", F.lit(dataset))
-        parts.append(summary)
-        bad = keyed_docs.parse_docs(docs).where(~F.col("valid")).select("src_file", "loaded_at", "body")
-        bad.write.mode("errorifexists").parquet(f"{quarantine_dir}/{dataset}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("dataset", "src_file", "valid", "key_count", "repeated_keys")
+        part = keyed_docs.parse_docs(read_keyed_docs(spark, source_dir, dataset)).withColumn("dataset", F.lit(dataset))
+        parsed = part if parsed is None else parsed.unionByName(part)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = parsed.where(~F.col("valid")).select("dataset", "src_file", "loaded_at", "body")
+        bad.write.mode("errorifexists").partitionBy("dataset").parquet(quarantine_dir)
+        summary = keyed_docs.summarize_parsed(parsed.select("dataset", "src_file", "loaded_at", "body", "doc", "valid"))
+        rows = summary.select("dataset", "src_file", "valid", "key_count", "repeated_keys").checkpoint(eager=True)
+    finally:
+        parsed.unpersist()
+    return rows
 
 
 @F.pandas_udf(T.StringType())

@@ -79,7 +79,14 @@ def doc_summary(docs: DataFrame) -> DataFrame:
     are null for invalid bodies.  Computed per row from the parsed map, with
     no shuffle.
     """
-    parsed = parse_docs(docs).withColumn("s", F.array_sort(F.map_keys("doc")))
+    return summarize_parsed(parse_docs(docs))
+
+
+def summarize_parsed(parsed: DataFrame) -> DataFrame:
+    """``doc_summary`` of documents already passed through ``parse_docs``;
+    any extra columns (such as a dataset label) are kept in front."""
+    extra = [c for c in parsed.columns if c not in ("src_file", "loaded_at", "body", "doc", "valid")]
+    parsed = parsed.withColumn("s", F.array_sort(F.map_keys("doc")))
     names = F.map_keys("doc")
     key_count = F.when(F.col("valid"), F.size(names))
     # Sort the names once; a name is repeated when it equals its predecessor.
@@ -92,6 +99,7 @@ def doc_summary(docs: DataFrame) -> DataFrame:
         ),
     )
     return parsed.select(
+        *extra,
         "src_file",
         "loaded_at",
         "valid",
