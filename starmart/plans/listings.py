@@ -247,6 +247,41 @@ def sample_museums_by_category(
     return rows.where(draw < F.lit(fraction))
 
 
+
+def scrape_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing scrape (the folder after ``museums/`` in src_file): its
+    lines, the distinct listings (name and address) it holds, how many of
+    them no earlier scrape had, and its lines beyond one per listing."""
+    lines = read_listing_lines(spark, source_dir).withColumn(
+        "scrape", F.regexp_extract("src_file", r"^museums/([^/]+)/", 1)
+    )
+    per_scrape = lines.groupBy("scrape").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("loaded_at").alias("first_loaded_at")
+    )
+    keyed = lines.where(F.col("MuseumName").isNotNull() & F.col("Address").isNotNull())
+    per_listing = keyed.groupBy("MuseumName", "Address", "scrape").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("loaded_at").alias("__at")
+    )
+    first = per_listing.groupBy("MuseumName", "Address").agg(
+        F.min(F.struct("__at", "scrape")).alias("__first")
+    )
+    flagged = per_listing.join(first, ["MuseumName", "Address"]).withColumn(
+        "__new", F.col("__first.scrape") == F.col("scrape")
+    )
+    listed = flagged.groupBy("scrape").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(F.col("__new"), 1)).alias("new_listings"),
+        F.sum(F.col("__n") - 1).alias("repeated_lines"),
+    )
+    return per_scrape.join(listed, "scrape", "left").select(
+        "scrape",
+        "first_loaded_at",
+        "lines",
+        F.coalesce("listings", F.lit(0)).alias("listings"),
+        F.coalesce("new_listings", F.lit(0)).alias("new_listings"),
+        F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"),
+    )
+
 # ---------------------------------------------------------------- results stated in SQL
 # Plain SQL (DuckDB dialect) stating what the jobs above return, over the raw
 # table registered as view ``museum_listings``; tests compare the two.

@@ -235,6 +235,37 @@ def validate_weather(spark: SparkSession, source_dir: str, quarantine_dir: str |
     return spark.read.parquet(target).groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+
+def utc_month(ts) -> "F.Column":
+    """First day of the UTC month of a timestamp, whatever the session zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    return F.trunc(day, "month")
+
+
+def weather_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late each weather feed delivers its readings.
+
+    Per feed (the folder after ``weather/`` in src_file: bulk, monthly,
+    corrections) and delivery month (UTC month of loaded_at): the lines
+    delivered, those with a reading month, and the lag in months between a
+    reading's month and its delivery.  A month normally arrives in the next
+    month, so ``late_lines`` counts lags above one."""
+    lines = read_weather_lines(spark, source_dir)
+    delivered = utc_month(F.col("loaded_at"))
+    lag = (F.year(delivered) * 12 + F.month(delivered)) - (F.year("dt") * 12 + F.month("dt"))
+    rows = lines.select(
+        F.regexp_extract("src_file", r"^weather/([^/]+)/", 1).alias("feed"),
+        delivered.alias("delivered_month"),
+        lag.alias("lag"),
+    )
+    return rows.groupBy("feed", "delivered_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("lag").alias("dated_lines"),
+        F.count(F.when(F.col("lag") > 1, 1)).alias("late_lines"),
+        F.max("lag").alias("max_lag_months"),
+        F.avg("lag").alias("mean_lag_months"),
+    )
+
 # ---------------------------------------------------------------- results stated in SQL
 # Plain SQL (DuckDB dialect) stating what the jobs above return, over the raw
 # table registered as view ``weather_readings``; tests compare the two.

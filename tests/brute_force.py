@@ -356,3 +356,45 @@ def description_top_terms(source_dir, k=5):
         for rank, (neg, t) in enumerate(scored[:k], start=1):
             out.append((*key, rank, t, -neg))
     return out
+
+
+def weather_delivery_lag(source_dir):
+    import datetime as _dt
+
+    groups = defaultdict(list)
+    for r in table(source_dir, "weather_readings"):
+        m = re.match(r"^weather/([^/]+)/", r["src_file"])
+        feed = m.group(1) if m else ""
+        at = r["loaded_at"].astimezone(_dt.timezone.utc)
+        delivered = _dt.date(at.year, at.month, 1)
+        lag = None if r["dt"] is None else (at.year * 12 + at.month) - (r["dt"].year * 12 + r["dt"].month)
+        groups[(feed, delivered)].append(lag)
+    out = []
+    for (feed, month), lags in groups.items():
+        dated = [x for x in lags if x is not None]
+        out.append((feed, month, len(lags), len(dated), sum(1 for x in dated if x > 1),
+                    max(dated) if dated else None, sum(dated) / len(dated) if dated else None))
+    return out
+
+
+def scrape_coverage(source_dir):
+    lines = table(source_dir, "museum_listings")
+    per_scrape = defaultdict(list)
+    for r in lines:
+        m = re.match(r"^museums/([^/]+)/", r["src_file"])
+        per_scrape[m.group(1) if m else ""].append(r)
+    first = {}
+    for scrape, rows in per_scrape.items():
+        for r in rows:
+            if r["MuseumName"] is None or r["Address"] is None:
+                continue
+            key = (r["MuseumName"], r["Address"])
+            cand = (r["loaded_at"], scrape)
+            if key not in first or cand < first[key]:
+                first[key] = cand
+    out = []
+    for scrape, rows in per_scrape.items():
+        keyed = Counter((r["MuseumName"], r["Address"]) for r in rows if r["MuseumName"] is not None and r["Address"] is not None)
+        new = sum(1 for k in keyed if first[k][1] == scrape)
+        out.append((scrape, min(r["loaded_at"] for r in rows), len(rows), len(keyed), new, sum(keyed.values()) - len(keyed)))
+    return out

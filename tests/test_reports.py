@@ -240,3 +240,9 @@ def test_fact_rollups_against_python(spark):
     assert_same(
         spark_rows(star.top_traveler_by_city(spark, source_dir)), counter([(c, t, n) for (c, t), n in tops.items()]), "top by city"
     )
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_feed_and_scrape_reports(spark, source_dir):
+    assert_same(spark_rows(weather.weather_delivery_lag(spark, source_dir)), counter(bf.weather_delivery_lag(source_dir)), "lag")
+    assert_same(spark_rows(listings.scrape_coverage(spark, source_dir)), counter(bf.scrape_coverage(source_dir)), "scrapes")
