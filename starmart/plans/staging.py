@@ -190,3 +190,82 @@ def staging_reconciliation(
         return F.coalesce(F.sum(F.when(F.col("measure") == name, F.col("v"))), F.lit(0)).cast("bigint").alias(name)
 
     return tagged.groupBy("source").agg(pick("raw_rows"), pick("bad_files"), pick("staged_rows"))
+
+
+# ---------------------------------------------------------------- results stated in SQL
+# Plain SQL (DuckDB dialect) stating what the keyed-document jobs return, over
+# the raw tables registered as views under their names; tests compare the two.
+
+# Surviving (name, list) entries of one document set: valid bodies only, the
+# last occurrence of a name by (src_file, position in body).
+LATEST_ENTRIES_SQL_TEMPLATE = """
+WITH docs AS (
+  SELECT src_file, body FROM {table} WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+members AS (
+  SELECT d.src_file, e.id AS pos, e.key AS name, e.value AS list, e.type AS kind
+  FROM docs d, json_each(d.body) e),
+bad AS (
+  SELECT src_file FROM members WHERE kind NOT IN ('ARRAY', 'NULL')
+  UNION
+  SELECT m.src_file FROM members m, json_each(m.list) i WHERE m.kind = 'ARRAY' AND i.type NOT IN ('VARCHAR', 'NULL')),
+latest AS (
+  SELECT name, list FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY src_file DESC, pos DESC) AS rn
+    FROM members WHERE src_file NOT IN (SELECT src_file FROM bad))
+  WHERE rn = 1),
+items AS (
+  SELECT l.name, CAST(i.key AS INTEGER) + 1 AS position, i.value ->> '$' AS item
+  FROM latest l, json_each(l.list) i WHERE json_type(l.list) = 'ARRAY')
+"""
+
+
+def _count_sql(item: str) -> str:
+    cleaned = f"replace(regexp_replace({item}, '^\\s+|\\s+$', '', 'g'), ',', '')"
+    return f"CASE WHEN regexp_full_match({cleaned}, '[+-]?[0-9]+') THEN TRY_CAST({cleaned} AS INTEGER) END"
+
+
+STAGED_CATEGORIES_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="category_docs") + """
+SELECT name AS museum, list ->> 0 AS category FROM latest
+"""
+
+ALL_CATEGORIES_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="category_docs") + """
+SELECT name AS museum, position, item AS category FROM items
+"""
+
+STAGED_TAGS_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="tag_docs") + """
+SELECT name AS museum, position, item AS tag FROM items
+"""
+
+STAGED_QUOTES_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="quote_docs") + """
+SELECT name AS museum, position, item AS quote FROM items
+"""
+
+STAGED_REVIEWS_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="review_docs") + """
+SELECT name AS museum, position, item AS review FROM items
+"""
+
+STAGED_TRAVELERS_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="traveler_docs") + f"""
+, types(i, type) AS (VALUES (0, 'families'), (1, 'couples'), (2, 'solo'), (3, 'business'), (4, 'friends'))
+SELECT l.name AS museum, t.type, {_count_sql("l.list ->> t.i")} AS number FROM latest l, types t
+"""
+
+TRAVELER_MIX_WIDE_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="traveler_docs") + f"""
+SELECT name AS museum, {_count_sql("list ->> 0")} AS families, {_count_sql("list ->> 1")} AS couples,
+       {_count_sql("list ->> 2")} AS solo, {_count_sql("list ->> 3")} AS business, {_count_sql("list ->> 4")} AS friends
+FROM latest
+"""
+
+MAX_TRAVELER_COUNT_SQL = f"""
+SELECT museum, max(number) AS max_number FROM ({STAGED_TRAVELERS_SQL}) WHERE number IS NOT NULL GROUP BY museum
+"""
+
+OBSERVED_TRAVELER_TYPES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY type) AS INTEGER) AS type_id, type
+FROM (SELECT DISTINCT type FROM ({STAGED_TRAVELERS_SQL}))
+"""
+
+STAGED_RATINGS_SQL = LATEST_ENTRIES_SQL_TEMPLATE.format(table="rating_docs") + f"""
+SELECT name AS museum, {_count_sql("list ->> 0")} AS excellent, {_count_sql("list ->> 1")} AS very_good,
+       {_count_sql("list ->> 2")} AS average, {_count_sql("list ->> 3")} AS poor, {_count_sql("list ->> 4")} AS terrible
+FROM latest
+"""

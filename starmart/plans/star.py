@@ -713,3 +713,107 @@ def load_staging(
     wh.reset(key)
     locations = wh.write_stage(key, "staging", staged)
     return StarRun(wh, locations, ["staging"])
+
+
+# ---------------------------------------------------------------- results stated in SQL
+# Plain SQL (DuckDB dialect) stating the star tables for the default country
+# and run date, over the raw tables registered as views under their names.
+
+
+def _star_sql_ctes(run_date: str = "2012-10-01") -> str:
+    from starmart.plans.listings import STAGED_MUSEUMS_SQL
+    from starmart.plans.staging import STAGED_CATEGORIES_SQL, STAGED_TRAVELERS_SQL
+    from starmart.plans.weather import STAGED_WEATHER_SQL
+
+    return f"""
+WITH staged_museums AS ({STAGED_MUSEUMS_SQL}),
+staged_weather AS ({STAGED_WEATHER_SQL}),
+staged_categories AS ({STAGED_CATEGORIES_SQL}),
+staged_travelers AS ({STAGED_TRAVELERS_SQL}),
+city AS (
+  SELECT CAST(row_number() OVER (ORDER BY city) AS INTEGER) AS city_id, city AS city_name, 'United States' AS country
+  FROM (SELECT DISTINCT city FROM staged_museums)),
+category AS (
+  SELECT CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS category_id, category
+  FROM (SELECT DISTINCT category FROM staged_categories WHERE category IS NOT NULL)),
+traveler(type_id, type) AS (VALUES (1, 'families'), (2, 'couples'), (3, 'solo'), (4, 'business'), (5, 'friends')),
+weather AS (
+  SELECT c.city_id, w.dt AS weather_date, w.averagetemperature AS weather
+  FROM staged_weather w JOIN city c ON w.city = c.city_name WHERE w.dt = DATE '{run_date}'),
+top AS (
+  SELECT museum, CASE WHEN m IS NOT NULL THEN type END AS traveler
+  FROM (SELECT *, max(number) OVER (PARTITION BY museum) AS m FROM staged_travelers)
+  WHERE number = m OR (m IS NULL AND type = 'families')),
+museum_rows AS (
+  SELECT s.museumname AS museum_name, cat.category_id, s.address AS full_address, c.city_id, s.rating, t.traveler
+  FROM staged_museums s
+  JOIN staged_categories sc ON s.museumname = sc.museum AND sc.category IS NOT NULL
+  JOIN category cat ON sc.category = cat.category
+  JOIN city c ON s.city = c.city_name
+  LEFT JOIN top t ON s.museumname = t.museum),
+museum AS (
+  SELECT CAST(row_number() OVER (ORDER BY museum_name NULLS LAST, category_id NULLS LAST, full_address NULLS LAST,
+                                          city_id NULLS LAST, rating NULLS LAST, traveler NULLS LAST) AS INTEGER) AS museum_id, *
+  FROM museum_rows),
+fact_rows AS (
+  SELECT m.museum_id, m.category_id, m.city_id, m.rating, w.weather, tr.type_id AS traveler_type_id, DATE '{run_date}' AS date
+  FROM museum m LEFT JOIN weather w ON m.city_id = w.city_id LEFT JOIN traveler tr ON m.traveler = tr.type),
+museum_fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY museum_id, weather NULLS LAST) AS INTEGER) AS fact_id, * FROM fact_rows)
+"""
+
+
+STAR_SQL_CTES = _star_sql_ctes()
+
+CATEGORY_DIMENSION_SQL = STAR_SQL_CTES + "SELECT category_id, category FROM category"
+
+WEATHER_DIMENSION_SQL = STAR_SQL_CTES + "SELECT city_id, weather_date, weather FROM weather"
+
+MUSEUM_DIMENSION_SQL = STAR_SQL_CTES + (
+    "SELECT museum_id, museum_name, category_id, full_address, city_id, rating, traveler FROM museum"
+)
+
+MUSEUM_FACT_SQL = STAR_SQL_CTES + (
+    "SELECT fact_id, museum_id, category_id, city_id, rating, weather, traveler_type_id, date FROM museum_fact"
+)
+
+# The fact after a refresh for the second run date (staged weather from the
+# first date on already holds that month).
+MUSEUM_FACT_SECOND_DATE_SQL = _star_sql_ctes("2012-11-01") + (
+    "SELECT fact_id, museum_id, category_id, city_id, rating, weather, traveler_type_id, date FROM museum_fact"
+)
+
+FACT_NULL_AUDIT_SQL = MUSEUM_FACT_SQL + """
+WHERE museum_id IS NULL OR category_id IS NULL OR city_id IS NULL OR rating IS NULL OR weather IS NULL
+   OR traveler_type_id IS NULL OR date IS NULL
+"""
+
+MUSEUMS_WITHOUT_WEATHER_SQL = STAR_SQL_CTES + """
+SELECT m.museum_id, m.museum_name, m.city_id, c.city_name
+FROM museum m JOIN city c ON m.city_id = c.city_id
+WHERE m.city_id NOT IN (SELECT city_id FROM weather)
+"""
+
+FACT_CITY_ROLLUP_SQL = STAR_SQL_CTES + """
+SELECT f.city_id, c.city_name, count(*) AS fact_rows, count(DISTINCT f.museum_id) AS museums,
+       avg(f.rating) AS mean_rating, avg(CASE WHEN NOT isnan(f.weather) THEN f.weather END) AS mean_weather
+FROM museum_fact f JOIN city c ON f.city_id = c.city_id GROUP BY f.city_id, c.city_name
+"""
+
+TOP_TRAVELER_BY_CITY_SQL = STAR_SQL_CTES + """
+SELECT c.city_name, m.traveler, count(*) AS museum_rows
+FROM museum m JOIN city c ON m.city_id = c.city_id WHERE m.traveler IS NOT NULL GROUP BY c.city_name, m.traveler
+"""
+
+STAR_ROW_COUNTS_SQL = STAR_SQL_CTES + """
+SELECT 'staging_category' AS table_name, count(*) AS row_count FROM staged_categories
+UNION ALL SELECT 'staging_traveler', count(*) FROM staged_travelers
+UNION ALL SELECT 'staging_weather', count(*) FROM staged_weather
+UNION ALL SELECT 'staging_museum', count(*) FROM staged_museums
+UNION ALL SELECT 'city', count(*) FROM city
+UNION ALL SELECT 'category', count(*) FROM category
+UNION ALL SELECT 'traveler', count(*) FROM traveler
+UNION ALL SELECT 'weather', count(*) FROM weather
+UNION ALL SELECT 'museum', count(*) FROM museum
+UNION ALL SELECT 'museum_fact', count(*) FROM museum_fact
+"""

@@ -30,13 +30,32 @@ CASES = [
     ("station_gap_report", weather.station_gap_report, weather.STATION_GAP_REPORT_SQL),
     ("same_named_stations", weather.same_named_stations, weather.SAME_NAMED_STATIONS_SQL),
     ("validate_weather", weather.validate_weather, weather.WEATHER_CHECKS_SQL),
+    ("stage_categories", staging.stage_categories, staging.STAGED_CATEGORIES_SQL),
+    ("stage_travelers", staging.stage_travelers, staging.STAGED_TRAVELERS_SQL),
+    ("stage_ratings", staging.stage_ratings, staging.STAGED_RATINGS_SQL),
+    ("stage_tags", staging.stage_tags, staging.STAGED_TAGS_SQL),
+    ("stage_quotes", staging.stage_quotes, staging.STAGED_QUOTES_SQL),
+    ("stage_reviews", staging.stage_reviews, staging.STAGED_REVIEWS_SQL),
+    ("museum_all_categories", staging.museum_all_categories, staging.ALL_CATEGORIES_SQL),
+    ("traveler_mix_wide", staging.traveler_mix_wide, staging.TRAVELER_MIX_WIDE_SQL),
+    ("museum_max_traveler_count", staging.museum_max_traveler_count, staging.MAX_TRAVELER_COUNT_SQL),
+    ("dim_category", star.dim_category, star.CATEGORY_DIMENSION_SQL),
+    ("dim_weather", star.dim_weather, star.WEATHER_DIMENSION_SQL),
+    ("dim_museum", star.dim_museum, star.MUSEUM_DIMENSION_SQL),
+    ("museum_fact", star.museum_fact, star.MUSEUM_FACT_SQL),
+    ("fact_null_audit", star.fact_null_audit, star.FACT_NULL_AUDIT_SQL),
+    ("museums_without_weather", star.museums_without_weather, star.MUSEUMS_WITHOUT_WEATHER_SQL),
+    ("fact_city_rollup", star.fact_city_rollup, star.FACT_CITY_ROLLUP_SQL),
+    ("top_traveler_by_city", star.top_traveler_by_city, star.TOP_TRAVELER_BY_CITY_SQL),
+    ("star_row_counts", star.star_row_counts, star.STAR_ROW_COUNTS_SQL),
 ]
 
 
 def duck_for(source_dir: str):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in ("museum_listings", "weather_readings"):
+    for t in ("museum_listings", "weather_readings", "category_docs", "traveler_docs", "rating_docs",
+              "tag_docs", "quote_docs", "review_docs"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
