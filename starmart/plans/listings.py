@@ -378,3 +378,63 @@ FROM (SELECT DISTINCT city FROM ({STAGED_MUSEUMS_SQL}))
 APPROX_DISTINCT_NAMES_EXACT_SQL = f"""
 SELECT city, count(*) AS rows, count(DISTINCT museumname) AS distinct_names FROM ({STAGED_MUSEUMS_SQL}) GROUP BY city
 """
+
+
+def _category_sql():
+    from starmart.plans.staging import STAGED_CATEGORIES_SQL, STAGED_RATINGS_SQL, STAGED_TRAVELERS_SQL
+
+    cats = f"cats AS (SELECT * FROM ({STAGED_CATEGORIES_SQL}) WHERE category IS NOT NULL)"
+    leaders = _CURRENT_WITH_CITY + f"""
+    , {cats},
+    j AS (SELECT c.category, l.museum_name, l.address, l.rating FROM cur l JOIN cats c ON l.museum_name = c.museum
+          WHERE l.rating IS NOT NULL AND NOT isnan(l.rating))
+    SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY rating DESC) AS INTEGER) AS rank FROM j)
+    WHERE rank <= 3
+    """
+    rollup = _CURRENT_WITH_CITY + f"""
+    , {cats},
+    j AS (SELECT c.category, l.city, l.rating FROM cur l JOIN cats c ON l.museum_name = c.museum WHERE l.city IS NOT NULL)
+    SELECT CASE grouping(category, city) WHEN 0 THEN 'both' WHEN 1 THEN 'category' WHEN 2 THEN 'city' ELSE 'total' END AS level,
+           category, city, count(*) AS museums, avg(CASE WHEN NOT isnan(rating) THEN rating END) AS mean_rating
+    FROM j GROUP BY CUBE (category, city)
+    """
+    mix = f"""
+    WITH t AS ({STAGED_TRAVELERS_SQL}), {cats},
+    g AS (SELECT c.category, t.type, CAST(coalesce(sum(t.number), 0) AS BIGINT) AS total
+          FROM t JOIN cats c ON t.museum = c.museum GROUP BY c.category, t.type)
+    SELECT category, type, total,
+           CASE WHEN sum(total) OVER (PARTITION BY category) <> 0 THEN total / sum(total) OVER (PARTITION BY category) END AS share
+    FROM g
+    """
+    histogram = f"""
+    WITH r AS ({STAGED_RATINGS_SQL}), cur AS ({CURRENT_LISTINGS_SQL}),
+    listed AS (SELECT museum_name, avg(rating) AS listed_rating FROM cur
+               WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY museum_name),
+    h AS (SELECT museum,
+                 CAST(excellent AS BIGINT) + very_good + average + poor + terrible AS total_ratings,
+                 5 * CAST(excellent AS BIGINT) + 4 * CAST(very_good AS BIGINT) + 3 * CAST(average AS BIGINT)
+                   + 2 * CAST(poor AS BIGINT) + terrible AS stars
+          FROM r WHERE excellent IS NOT NULL AND very_good IS NOT NULL AND average IS NOT NULL
+                   AND poor IS NOT NULL AND terrible IS NOT NULL)
+    SELECT h.museum, h.total_ratings, h.stars / h.total_ratings AS mean_stars, l.listed_rating,
+           h.stars / h.total_ratings - l.listed_rating AS difference
+    FROM h LEFT JOIN listed l ON h.museum = l.museum_name WHERE h.total_ratings > 0
+    """
+    return leaders, rollup, mix, histogram
+
+
+CATEGORY_RATING_LEADERS_SQL, CATEGORY_CITY_ROLLUP_SQL, TRAVELER_TYPE_BY_CATEGORY_SQL, RATING_HISTOGRAM_MEAN_SQL = _category_sql()
+
+SCRAPE_COVERAGE_SQL = r"""
+WITH l AS (SELECT *, regexp_extract(src_file, '^museums/([^/]+)/', 1) AS scrape FROM museum_listings),
+per_scrape AS (SELECT scrape, min(loaded_at) AS first_loaded_at, count(*) AS lines FROM l GROUP BY scrape),
+per_listing AS (
+  SELECT MuseumName, Address, scrape, count(*) AS n, min(loaded_at) AS seen_at FROM l
+  WHERE MuseumName IS NOT NULL AND Address IS NOT NULL GROUP BY MuseumName, Address, scrape),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY MuseumName, Address ORDER BY seen_at, scrape) AS rn FROM per_listing),
+listed AS (SELECT scrape, count(*) AS listings, count(CASE WHEN rn = 1 THEN 1 END) AS new_listings,
+                  CAST(sum(n - 1) AS BIGINT) AS repeated_lines FROM ranked GROUP BY scrape)
+SELECT p.scrape, p.first_loaded_at, p.lines, coalesce(listings, 0) AS listings,
+       coalesce(new_listings, 0) AS new_listings, coalesce(repeated_lines, 0) AS repeated_lines
+FROM per_scrape p LEFT JOIN listed USING (scrape)
+"""

@@ -269,3 +269,28 @@ SELECT name AS museum, {_count_sql("list ->> 0")} AS excellent, {_count_sql("lis
        {_count_sql("list ->> 2")} AS average, {_count_sql("list ->> 3")} AS poor, {_count_sql("list ->> 4")} AS terrible
 FROM latest
 """
+
+
+def _reconciliation_sql() -> str:
+    from starmart.plans.listings import STAGED_MUSEUMS_SQL
+    from starmart.plans.quality import KEYED_DOC_CHECKS_SQL
+    from starmart.plans.weather import STAGED_WEATHER_SQL
+
+    return f"""
+    WITH checks AS ({KEYED_DOC_CHECKS_SQL})
+    SELECT 'museum' AS source, (SELECT count(*) FROM museum_listings) AS raw_rows, CAST(0 AS BIGINT) AS bad_files,
+           (SELECT count(*) FROM ({STAGED_MUSEUMS_SQL})) AS staged_rows
+    UNION ALL
+    SELECT 'weather', (SELECT count(*) FROM weather_readings), 0, (SELECT count(*) FROM ({STAGED_WEATHER_SQL}))
+    UNION ALL
+    SELECT 'category', (SELECT coalesce(sum(key_count), 0) FROM checks WHERE dataset = 'category'),
+           (SELECT count(*) FROM checks WHERE dataset = 'category' AND NOT valid),
+           (SELECT count(*) FROM ({STAGED_CATEGORIES_SQL}))
+    UNION ALL
+    SELECT 'traveler', (SELECT coalesce(sum(key_count), 0) FROM checks WHERE dataset = 'traveler'),
+           (SELECT count(*) FROM checks WHERE dataset = 'traveler' AND NOT valid),
+           (SELECT count(*) FROM ({STAGED_TRAVELERS_SQL}))
+    """
+
+
+STAGING_RECONCILIATION_SQL = _reconciliation_sql()
\ No newline at end of file

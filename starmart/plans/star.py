@@ -817,3 +817,12 @@ UNION ALL SELECT 'weather', count(*) FROM weather
 UNION ALL SELECT 'museum', count(*) FROM museum
 UNION ALL SELECT 'museum_fact', count(*) FROM museum_fact
 """
+
+MUSEUM_FACT_HISTORY_SQL = STAR_SQL_CTES + """
+, months AS (SELECT DISTINCT dt FROM staged_weather),
+city_months AS (SELECT c.city_id, c.city_name, m.dt AS date FROM city c, months m),
+readings AS (SELECT cm.city_id, cm.date, w.averagetemperature AS weather
+             FROM city_months cm LEFT JOIN staged_weather w ON w.city = cm.city_name AND w.dt = cm.date)
+SELECT m.museum_id, m.category_id, m.city_id, m.rating, r.weather, tr.type_id AS traveler_type_id, r.date
+FROM museum m JOIN readings r ON m.city_id = r.city_id LEFT JOIN traveler tr ON m.traveler = tr.type
+"""

@@ -185,3 +185,82 @@ def description_top_terms(spark: SparkSession, source_dir: str, k: int = 5) -> D
     return ranked.where(F.col("rank") <= k).select(
         "museum_name", "address", F.col("rank").cast("int").alias("rank"), "term", "tfidf"
     )
+
+
+# ---------------------------------------------------------------- results stated in SQL
+# Plain SQL (DuckDB dialect) stating what the exact text reports return, over
+# the raw tables registered as views under their names.
+
+
+def _text_sql():
+    from starmart.plans.listings import CURRENT_LISTINGS_SQL
+    from starmart.plans.staging import STAGED_REVIEWS_SQL, STAGED_TAGS_SQL
+
+    tags = rf"""
+    WITH t AS (
+      SELECT museum, lower(regexp_replace(tag, '^\s+|\s+$', '', 'g')) AS tag FROM ({STAGED_TAGS_SQL}) WHERE tag IS NOT NULL)
+    """
+    terms = rf"""
+    WITH rev AS (SELECT * FROM ({STAGED_REVIEWS_SQL}) WHERE review IS NOT NULL),
+    raw_terms AS (SELECT museum, position, unnest(regexp_extract_all(review, '[\p{{L}}\p{{N}}]+')) AS term FROM rev),
+    terms AS (SELECT museum, position, lower(term) AS term FROM raw_terms)
+    """
+    frequency = tags + "SELECT tag, count(*) AS occurrences, count(DISTINCT museum) AS museums FROM t WHERE tag <> '' GROUP BY tag"
+    pairs = tags + """
+    , b AS (SELECT DISTINCT museum, tag FROM t WHERE tag <> '')
+    SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS museums
+    FROM b x JOIN b y ON x.museum = y.museum AND x.tag < y.tag GROUP BY x.tag, y.tag HAVING count(*) >= 2
+    """
+    term_counts = terms + """
+    SELECT term, count(*) AS occurrences, count(DISTINCT (museum, position)) AS reviews, count(DISTINCT museum) AS museums
+    FROM terms GROUP BY term
+    """
+    # Unicode white space, spelled out: the regular expressions of this SQL
+    # dialect treat only ASCII as \s.
+    space = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+    lengths = f"""
+    WITH rev AS (SELECT museum, len(regexp_extract_all(review, '[^{space}]+')) AS w FROM ({STAGED_REVIEWS_SQL}) WHERE review IS NOT NULL)
+    SELECT museum, count(*) AS reviews, sum(w) AS total_words, max(w) AS longest_words, sum(w) / count(*) AS mean_words
+    FROM rev GROUP BY museum
+    """
+    keyword = terms + f"""
+    , cur AS ({CURRENT_LISTINGS_SQL}),
+    listed AS (SELECT museum_name, avg(rating) AS listed_rating FROM cur
+               WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY museum_name),
+    pop AS (SELECT * FROM listed WHERE museum_name IN (SELECT museum FROM rev)),
+    used AS (SELECT DISTINCT museum, term FROM terms),
+    w AS (SELECT u.term, count(*) AS museums_with, sum(p.listed_rating) AS s FROM used u JOIN pop p ON u.museum = p.museum_name
+          GROUP BY u.term),
+    tot AS (SELECT count(*) AS n, sum(listed_rating) AS s FROM pop)
+    SELECT term, museums_with, w.s / museums_with AS mean_with,
+           CASE WHEN tot.n > museums_with THEN (tot.s - w.s) / (tot.n - museums_with) END AS mean_without,
+           w.s / museums_with - CASE WHEN tot.n > museums_with THEN (tot.s - w.s) / (tot.n - museums_with) END AS effect
+    FROM w, tot WHERE museums_with >= 20
+    """
+    tfidf = r"""
+    WITH lines AS (
+      SELECT MuseumName AS museum_name, Address AS address, Description AS description,
+             row_number() OVER (PARTITION BY MuseumName, Address
+                                ORDER BY loaded_at DESC, src_file DESC, TRY_CAST(mid AS BIGINT) DESC) AS rn
+      FROM museum_listings WHERE MuseumName IS NOT NULL AND Address IS NOT NULL),
+    docs AS (SELECT museum_name, address, description FROM lines WHERE rn = 1 AND description IS NOT NULL),
+    raw_terms AS (SELECT museum_name, address, unnest(regexp_extract_all(description, '[\p{L}\p{N}]+')) AS term FROM docs),
+    tf AS (SELECT museum_name, address, lower(term) AS term, count(*) AS tf FROM raw_terms GROUP BY ALL),
+    df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+    n AS (SELECT count(*) AS d FROM docs),
+    scored AS (SELECT tf.museum_name, tf.address, tf.term, tf.tf * ln(n.d / df.df) AS tfidf FROM tf JOIN df USING (term), n)
+    SELECT museum_name, address, CAST(rank AS INTEGER) AS rank, term, tfidf FROM (
+      SELECT *, row_number() OVER (PARTITION BY museum_name, address ORDER BY tfidf DESC, term) AS rank FROM scored)
+    WHERE rank <= 5
+    """
+    return frequency, pairs, term_counts, lengths, keyword, tfidf
+
+
+(
+    TAG_FREQUENCY_SQL,
+    TAG_PAIR_SUPPORT_SQL,
+    REVIEW_TERM_COUNTS_SQL,
+    REVIEW_LENGTH_STATS_SQL,
+    KEYWORD_RATING_EFFECT_SQL,
+    DESCRIPTION_TOP_TERMS_SQL,
+) = _text_sql()

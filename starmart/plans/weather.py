@@ -379,3 +379,18 @@ SELECT src_file, reason, count(*) AS row_count FROM flags GROUP BY src_file, rea
 """
 
 STAGED_WEATHER_BY_CITY_SQL = f"SELECT dt, averagetemperature, country, city FROM ({STAGED_WEATHER_SQL})"
+
+WEATHER_DELIVERY_LAG_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract(src_file, '^weather/([^/]+)/', 1) AS feed,
+         CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS delivered_month, dt
+  FROM weather_readings),
+g AS (SELECT *, (year(delivered_month) * 12 + month(delivered_month)) - (year(dt) * 12 + month(dt)) AS lag FROM l)
+SELECT feed, delivered_month, count(*) AS lines, count(lag) AS dated_lines, count(CASE WHEN lag > 1 THEN 1 END) AS late_lines,
+       max(lag) AS max_lag_months, avg(lag) AS mean_lag_months
+FROM g GROUP BY feed, delivered_month
+"""
+
+COUNTRY_MONTHLY_MEAN_SQL = _VALID_READINGS + """
+SELECT country, dt, count(*) AS station_count, avg(temperature) AS mean_temperature FROM valid GROUP BY country, dt
+"""

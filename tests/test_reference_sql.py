@@ -4,7 +4,7 @@ the same raw tables."""
 import duckdb
 import pytest
 
-from starmart.plans import listings, quality, staging, star, weather
+from starmart.plans import exports, listings, quality, staging, star, text, weather
 from tests.conftest import source_dirs
 from tests.frames import assert_same, duck_rows, spark_rows
 
@@ -48,6 +48,24 @@ CASES = [
     ("fact_city_rollup", star.fact_city_rollup, star.FACT_CITY_ROLLUP_SQL),
     ("top_traveler_by_city", star.top_traveler_by_city, star.TOP_TRAVELER_BY_CITY_SQL),
     ("star_row_counts", star.star_row_counts, star.STAR_ROW_COUNTS_SQL),
+    ("dim_traveler_observed", star.dim_traveler_observed, staging.OBSERVED_TRAVELER_TYPES_SQL),
+    ("museum_fact_history", star.museum_fact_history, star.MUSEUM_FACT_HISTORY_SQL),
+    ("tag_frequency", text.tag_frequency, text.TAG_FREQUENCY_SQL),
+    ("tag_pair_support", text.tag_pair_support, text.TAG_PAIR_SUPPORT_SQL),
+    ("review_term_counts", text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),
+    ("review_length_stats", text.review_length_stats, text.REVIEW_LENGTH_STATS_SQL),
+    ("keyword_rating_effect", text.keyword_rating_effect, text.KEYWORD_RATING_EFFECT_SQL),
+    ("description_top_terms", text.description_top_terms, text.DESCRIPTION_TOP_TERMS_SQL),
+    ("category_rating_leaders", listings.category_rating_leaders, listings.CATEGORY_RATING_LEADERS_SQL),
+    ("category_city_rollup", listings.category_city_rollup, listings.CATEGORY_CITY_ROLLUP_SQL),
+    ("traveler_type_by_category", listings.traveler_type_by_category, listings.TRAVELER_TYPE_BY_CATEGORY_SQL),
+    ("rating_histogram_mean", listings.rating_histogram_mean, listings.RATING_HISTOGRAM_MEAN_SQL),
+    ("scrape_coverage", listings.scrape_coverage, listings.SCRAPE_COVERAGE_SQL),
+    ("weather_delivery_lag", weather.weather_delivery_lag, weather.WEATHER_DELIVERY_LAG_SQL),
+    ("validate_keyed_docs", quality.validate_keyed_docs, quality.KEYED_DOC_CHECKS_SQL),
+    ("unmatched_keyed_names", quality.unmatched_keyed_names, quality.UNMATCHED_KEYED_NAMES_SQL),
+    ("staging_reconciliation", staging.staging_reconciliation, staging.STAGING_RECONCILIATION_SQL),
+    ("export_cleaned_files", exports.export_cleaned_files, exports.EXPORT_COUNTS_SQL),
 ]
 
 
