@@ -39,7 +39,7 @@ from starmart.operators.keys import with_dense_ids
 from starmart.plans import staging
 from starmart.plans.staging import DEFAULT_COUNTRY, DEFAULT_DATE, as_date
 from starmart.schemas import REQUIRED_COLUMNS, STAR_TABLE_DDL, STAR_TABLES, TRAVELER_TYPES, ddl_columns, table_schema
-from starmart.session import path_exists, scratch_dir
+from starmart.session import checkpoint_root, path_exists, scratch_dir
 
 FACT_COLUMNS = ddl_columns("museum_fact")
 
@@ -153,6 +153,15 @@ class StagedSources:
             travelers=staging.stage_travelers(spark, source_dir),
         )
 
+    def materialized(self) -> "StagedSources":
+        """The four staged sources checkpointed once, side by side, so the
+        dimensions built from them never parse the raw inputs again."""
+        checkpoint_root(self.museums.sparkSession)
+        frames = [self.museums, self.weather, self.categories, self.travelers]
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            done = [f.result() for f in [pool.submit(df.checkpoint, True) for df in frames]]
+        return StagedSources(*done)
+
 
 @dataclass
 class StarModel:
@@ -208,8 +217,10 @@ class StarModel:
 
 
 def star_model(spark: SparkSession, source_dir: str, country: str, run_date: dt.date | str) -> StarModel:
+    """Dimensions and fact over the staged sources, built lazily; the staged
+    sources are checkpointed first so each raw input is parsed once."""
     d = as_date(run_date)
-    return StarModel(StagedSources.from_raw(spark, source_dir, country, d), country, d, spark)
+    return StarModel(StagedSources.from_raw(spark, source_dir, country, d).materialized(), country, d, spark)
 
 
 def dim_city(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
