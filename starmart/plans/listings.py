@@ -16,6 +16,7 @@ from starmart.functions.text import is_valid_number
 from starmart.operators.keys import global_rank
 from starmart.operators.latest import latest_by_key, top_with_ties
 from starmart.plans import staging
+from starmart.plans.staging import STAGED_MUSEUMS_SQL
 from starmart.sources.raw import read_listing_lines
 
 LISTING_KEY = ["museum_name", "address"]
@@ -87,6 +88,51 @@ def listing_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_current_listings(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """Insert-or-replace new listing lines into a current-listing table.
+
+    ``current`` has the columns of ``latest_listing_upsert`` plus the merge
+    order (src_file, mid_order); a line replaces the stored row only if it
+    ranks higher.  Folding the scrapes in any order gives the batch table."""
+    values = ["rating", "review_count", "fee", "loaded_at", "src_file", "mid_order"]
+    incoming = keyed_lines(lines).select(*LISTING_KEY, *values)
+    merged = latest_by_key(current.select(*LISTING_KEY, *values).unionByName(incoming), LISTING_KEY, line_order(), values[:4])
+    ranks = latest_by_key(current.select(*LISTING_KEY, *values).unionByName(incoming), LISTING_KEY, line_order(), ["src_file", "mid_order"])
+    return merged.join(ranks, LISTING_KEY)
+
+
+def merge_rating_history(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Merge a later scrape's lines into a rating history, closing superseded
+    versions.
+
+    The stored current version's rating is the predecessor of the first new
+    line, so new versions start exactly where a full rebuild would start
+    them; versions are then re-linked (valid_to, is_current) per listing."""
+    new = (
+        keyed_lines(lines)
+        .where(is_valid_number("rating"))
+        .select(*LISTING_KEY, "rating", "loaded_at", "src_file", "mid_order")
+        .distinct()
+    )
+    current = history.where("is_current").select(*LISTING_KEY, F.col("rating").alias("__current"))
+    by_key = Window.partitionBy(*LISTING_KEY).orderBy(*line_order())
+    seeded = new.join(current, LISTING_KEY, "left").withColumn(
+        "__prev", F.coalesce(F.lag("rating").over(by_key), F.col("__current"))
+    )
+    starts = seeded.where(F.col("__prev").isNull() | (F.col("__prev") != F.col("rating")))
+    added = latest_by_key(
+        starts.withColumnRenamed("loaded_at", "valid_from"), [*LISTING_KEY, "valid_from"], [F.col("src_file"), F.col("mid_order")], ["rating"]
+    ).withColumn("__rank", F.lit(1))
+    kept = history.select(*LISTING_KEY, "rating", "valid_from").withColumn("__rank", F.lit(0))
+    versions = latest_by_key(
+        kept.unionByName(added), [*LISTING_KEY, "valid_from"], [F.col("__rank")], ["rating"]
+    )
+    nxt = Window.partitionBy(*LISTING_KEY).orderBy("valid_from")
+    return versions.select(
+        *LISTING_KEY, "rating", "valid_from", F.lead("valid_from").over(nxt).alias("valid_to")
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def review_growth_between_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review-count growth from a listing's first to its latest counted line."""
     lines = keyed_lines(read_listing_lines(spark, source_dir)).where(F.col("review_count").isNotNull())
@@ -362,13 +408,6 @@ SELECT museum_name, address, rating, valid_from,
 FROM versions WHERE rn = 1
 """
 
-STAGED_MUSEUMS_SQL = """
-SELECT DISTINCT museumname, rating, city, address FROM (
-  SELECT MuseumName AS museumname, Rating AS rating, Address AS address,
-         CASE WHEN len(string_split(Address, ', ')) >= 2 THEN string_split(Address, ', ')[-2] END AS city
-  FROM museum_listings)
-WHERE museumname IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND city IS NOT NULL AND address IS NOT NULL
-"""
 
 CITY_DIMENSION_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY city) AS INTEGER) AS city_id, city AS city_name, 'United States' AS country

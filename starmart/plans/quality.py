@@ -129,46 +129,20 @@ SELECT DISTINCT src_file, mid, reason FROM flags
 
 
 def _keyed_sql():
-    from starmart.plans.staging import LATEST_ENTRIES_SQL_TEMPLATE
+    from starmart.plans.staging import DOC_CHECKS_SQL_TEMPLATE, LATEST_ENTRIES_SQL_TEMPLATE
 
-    per_set = []
-    names = []
-    for dataset in KEYED_DATASETS:
-        table = f"{dataset}_docs"
-        per_set.append(f"""
-        SELECT '{dataset}' AS dataset, d.src_file,
-               d.ok AND d.src_file NOT IN (SELECT src_file FROM bad_{dataset}) AS valid,
-               CASE WHEN d.ok AND d.src_file NOT IN (SELECT src_file FROM bad_{dataset})
-                    THEN CAST(coalesce(k.key_count, 0) AS INTEGER) END AS key_count,
-               CASE WHEN d.ok AND d.src_file NOT IN (SELECT src_file FROM bad_{dataset})
-                    THEN CAST(coalesce(r.repeated, 0) AS INTEGER) END AS repeated_keys
-        FROM docs_{dataset} d
-        LEFT JOIN (SELECT src_file, count(*) AS key_count FROM members_{dataset} GROUP BY src_file) k USING (src_file)
-        LEFT JOIN (SELECT src_file, count(*) AS repeated FROM (
-                     SELECT src_file, name FROM members_{dataset} GROUP BY src_file, name HAVING count(*) > 1)
-                   GROUP BY src_file) r USING (src_file)""")
-        names.append(
-            f"SELECT '{dataset}' AS dataset, name FROM ("
-            + LATEST_ENTRIES_SQL_TEMPLATE.format(table=table)
-            + " SELECT name FROM latest)"
-        )
-    ctes = []
-    for dataset in KEYED_DATASETS:
-        ctes.append(f"""
-        docs_{dataset} AS (SELECT src_file, body,
-                             coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
-                           FROM {dataset}_docs),
-        members_{dataset} AS (SELECT d.src_file, e.key AS name, e.value AS list, e.type AS kind
-                              FROM docs_{dataset} d, json_each(d.body) e WHERE d.ok),
-        bad_{dataset} AS (SELECT src_file FROM members_{dataset} WHERE kind NOT IN ('ARRAY', 'NULL')
-                          UNION SELECT m.src_file FROM members_{dataset} m, json_each(m.list) i
-                          WHERE m.kind = 'ARRAY' AND i.type NOT IN ('VARCHAR', 'NULL'))""")
-    validity = "WITH " + ",".join(ctes) + "\n" + "\nUNION ALL\n".join(per_set)
+    validity = "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS dataset, * FROM ({DOC_CHECKS_SQL_TEMPLATE.format(table=f'{d}_docs')})" for d in KEYED_DATASETS
+    )
+    names = " UNION ALL ".join(
+        f"SELECT '{d}' AS dataset, name FROM ({LATEST_ENTRIES_SQL_TEMPLATE.format(table=f'{d}_docs')} SELECT name FROM latest)"
+        for d in KEYED_DATASETS
+    )
     unmatched = rf"""
     WITH listed AS (SELECT DISTINCT MuseumName AS n FROM museum_listings WHERE MuseumName IS NOT NULL),
     forms AS (SELECT lower(nfc_normalize(regexp_replace(n, '^\s+|\s+$', '', 'g'))) AS f, min(n) AS near_match
               FROM listed GROUP BY 1),
-    names AS ({" UNION ALL ".join(names)})
+    names AS ({names})
     SELECT dataset, name, near_match FROM names
     LEFT JOIN forms ON lower(nfc_normalize(regexp_replace(name, '^\s+|\s+$', '', 'g'))) = forms.f
     WHERE name NOT IN (SELECT n FROM listed)

@@ -196,6 +196,19 @@ def staging_reconciliation(
 # Plain SQL (DuckDB dialect) stating what the keyed-document jobs return, over
 # the raw tables registered as views under their names; tests compare the two.
 
+STAGED_MUSEUMS_SQL = """
+SELECT DISTINCT museumname, rating, city, address FROM (
+  SELECT MuseumName AS museumname, Rating AS rating, Address AS address,
+         CASE WHEN len(string_split(Address, ', ')) >= 2 THEN string_split(Address, ', ')[-2] END AS city
+  FROM museum_listings)
+WHERE museumname IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND city IS NOT NULL AND address IS NOT NULL
+"""
+
+STAGED_WEATHER_SQL = """
+SELECT DISTINCT dt, AverageTemperature AS averagetemperature, City AS city, Country AS country
+FROM weather_readings WHERE Country = 'United States' AND dt >= DATE '2012-10-01'
+"""
+
 # Surviving (name, list) entries of one document set: valid bodies only, the
 # last occurrence of a name by (src_file, position in body).
 LATEST_ENTRIES_SQL_TEMPLATE = """
@@ -271,25 +284,44 @@ FROM latest
 """
 
 
+# Per document of one set: validity, name entries (repeats counted) and
+# repeated names, null when invalid.
+DOC_CHECKS_SQL_TEMPLATE = """
+WITH docs AS (
+  SELECT src_file, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM {table}),
+members AS (
+  SELECT d.src_file, e.key AS name, e.value AS list, e.type AS kind FROM docs d, json_each(d.body) e WHERE d.ok),
+bad AS (
+  SELECT src_file FROM members WHERE kind NOT IN ('ARRAY', 'NULL')
+  UNION
+  SELECT m.src_file FROM members m, json_each(m.list) i WHERE m.kind = 'ARRAY' AND i.type NOT IN ('VARCHAR', 'NULL')),
+judged AS (SELECT src_file, ok AND src_file NOT IN (SELECT src_file FROM bad) AS valid FROM docs)
+SELECT j.src_file, j.valid,
+       CASE WHEN j.valid THEN CAST(coalesce(k.key_count, 0) AS INTEGER) END AS key_count,
+       CASE WHEN j.valid THEN CAST(coalesce(r.repeated, 0) AS INTEGER) END AS repeated_keys
+FROM judged j
+LEFT JOIN (SELECT src_file, count(*) AS key_count FROM members GROUP BY src_file) k USING (src_file)
+LEFT JOIN (SELECT src_file, count(*) AS repeated FROM (
+             SELECT src_file, name FROM members GROUP BY src_file, name HAVING count(*) > 1) GROUP BY src_file) r
+  USING (src_file)
+"""
+
+
 def _reconciliation_sql() -> str:
-    from starmart.plans.listings import STAGED_MUSEUMS_SQL
-    from starmart.plans.quality import KEYED_DOC_CHECKS_SQL
-    from starmart.plans.weather import STAGED_WEATHER_SQL
+    def docs(source: str, staged: str) -> str:
+        checks = DOC_CHECKS_SQL_TEMPLATE.format(table=f"{source}_docs")
+        return f"""
+    SELECT '{source}' AS source, (SELECT coalesce(sum(key_count), 0) FROM ({checks})) AS raw_rows,
+           (SELECT count(*) FROM ({checks}) WHERE NOT valid) AS bad_files, (SELECT count(*) FROM ({staged})) AS staged_rows"""
 
     return f"""
-    WITH checks AS ({KEYED_DOC_CHECKS_SQL})
     SELECT 'museum' AS source, (SELECT count(*) FROM museum_listings) AS raw_rows, CAST(0 AS BIGINT) AS bad_files,
            (SELECT count(*) FROM ({STAGED_MUSEUMS_SQL})) AS staged_rows
     UNION ALL
     SELECT 'weather', (SELECT count(*) FROM weather_readings), 0, (SELECT count(*) FROM ({STAGED_WEATHER_SQL}))
-    UNION ALL
-    SELECT 'category', (SELECT coalesce(sum(key_count), 0) FROM checks WHERE dataset = 'category'),
-           (SELECT count(*) FROM checks WHERE dataset = 'category' AND NOT valid),
-           (SELECT count(*) FROM ({STAGED_CATEGORIES_SQL}))
-    UNION ALL
-    SELECT 'traveler', (SELECT coalesce(sum(key_count), 0) FROM checks WHERE dataset = 'traveler'),
-           (SELECT count(*) FROM checks WHERE dataset = 'traveler' AND NOT valid),
-           (SELECT count(*) FROM ({STAGED_TRAVELERS_SQL}))
+    UNION ALL {docs("category", STAGED_CATEGORIES_SQL)}
+    UNION ALL {docs("traveler", STAGED_TRAVELERS_SQL)}
     """
 
 

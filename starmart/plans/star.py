@@ -732,9 +732,7 @@ def load_staging(
 
 
 def _star_sql_ctes(run_date: str = "2012-10-01") -> str:
-    from starmart.plans.listings import STAGED_MUSEUMS_SQL
-    from starmart.plans.staging import STAGED_CATEGORIES_SQL, STAGED_TRAVELERS_SQL
-    from starmart.plans.weather import STAGED_WEATHER_SQL
+    from starmart.plans.staging import STAGED_CATEGORIES_SQL, STAGED_MUSEUMS_SQL, STAGED_TRAVELERS_SQL, STAGED_WEATHER_SQL
 
     return f"""
 WITH staged_museums AS ({STAGED_MUSEUMS_SQL}),

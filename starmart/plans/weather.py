@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import is_valid_number, strip_ws
 from starmart.operators.latest import latest_by_key
+from starmart.plans.staging import STAGED_WEATHER_SQL
 from starmart.session import scratch_dir
 from starmart.sources.raw import read_weather_lines
 
@@ -42,6 +43,26 @@ def current_readings(lines: DataFrame) -> DataFrame:
     return latest_by_key(renamed, [*STATION, "dt"], order, ["temperature", "uncertainty", "loaded_at"])
 
 
+def merge_current_readings(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """Insert-or-replace new weather lines into a current-readings table that
+    keeps the merge order (loaded_at, src_file); a line replaces the stored
+    reading only if it ranks higher, so late and corrected lines land right."""
+    renamed = lines.where(F.col("dt").isNotNull()).select(
+        F.col("City").alias("city"),
+        F.col("Country").alias("country"),
+        F.col("Latitude").alias("latitude"),
+        F.col("Longitude").alias("longitude"),
+        "dt",
+        F.col("AverageTemperature").alias("temperature"),
+        F.col("AverageTemperatureUncertainty").alias("uncertainty"),
+        "loaded_at",
+        "src_file",
+    )
+    both = current.select(*renamed.columns).unionByName(renamed)
+    order = [F.col("loaded_at"), F.col("src_file"), F.col("temperature"), F.col("uncertainty")]
+    return latest_by_key(both, [*STATION, "dt"], order, ["temperature", "uncertainty", "loaded_at", "src_file"])
+
+
 def weather_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current-readings table: one row per station and month."""
     return current_readings(read_weather_lines(spark, source_dir))
@@ -356,10 +377,6 @@ SELECT City AS city, Country AS country, count(DISTINCT (Latitude, Longitude)) A
 FROM weather_readings GROUP BY City, Country HAVING count(DISTINCT (Latitude, Longitude)) > 1
 """
 
-STAGED_WEATHER_SQL = """
-SELECT DISTINCT dt, AverageTemperature AS averagetemperature, City AS city, Country AS country
-FROM weather_readings WHERE Country = 'United States' AND dt >= DATE '2012-10-01'
-"""
 
 WEATHER_CHECKS_SQL = r"""
 WITH lines AS (SELECT * FROM weather_readings),

@@ -9,8 +9,8 @@ from tests.conftest import source_dirs
 from tests.frames import assert_same, duck_rows, spark_rows
 
 CASES = [
-    ("stage_museums", staging.stage_museums, listings.STAGED_MUSEUMS_SQL),
-    ("stage_weather", staging.stage_weather, weather.STAGED_WEATHER_SQL),
+    ("stage_museums", staging.stage_museums, staging.STAGED_MUSEUMS_SQL),
+    ("stage_weather", staging.stage_weather, staging.STAGED_WEATHER_SQL),
     ("dim_city", star.dim_city, listings.CITY_DIMENSION_SQL),
     ("latest_listing_upsert", listings.latest_listing_upsert, listings.CURRENT_LISTINGS_SQL),
     ("listing_rating_history", listings.listing_rating_history, listings.RATING_HISTORY_SQL),
