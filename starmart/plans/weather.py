@@ -26,9 +26,10 @@ from starmart.sources.raw import read_weather_lines
 STATION = ["city", "country", "latitude", "longitude"]
 
 
-def current_readings(lines: DataFrame) -> DataFrame:
-    """One row per station-month: the reading that stands after corrections."""
-    renamed = lines.where(F.col("dt").isNotNull()).select(
+def reading_rows(lines: DataFrame) -> DataFrame:
+    """Dated weather lines as readings: station columns, dt, temperature,
+    uncertainty and the merge order (loaded_at, src_file)."""
+    return lines.where(F.col("dt").isNotNull()).select(
         F.col("City").alias("city"),
         F.col("Country").alias("country"),
         F.col("Latitude").alias("latitude"),
@@ -39,28 +40,26 @@ def current_readings(lines: DataFrame) -> DataFrame:
         "loaded_at",
         "src_file",
     )
-    order = [F.col("loaded_at"), F.col("src_file"), F.col("temperature"), F.col("uncertainty")]
-    return latest_by_key(renamed, [*STATION, "dt"], order, ["temperature", "uncertainty", "loaded_at"])
+
+
+def reading_order():
+    """Merge order of readings: loaded_at, src_file, then the temperature
+    (NaN highest, null lowest) and uncertainty."""
+    return [F.col("loaded_at"), F.col("src_file"), F.col("temperature"), F.col("uncertainty")]
+
+
+def current_readings(lines: DataFrame) -> DataFrame:
+    """One row per station-month: the reading that stands after corrections."""
+    return latest_by_key(reading_rows(lines), [*STATION, "dt"], reading_order(), ["temperature", "uncertainty", "loaded_at"])
 
 
 def merge_current_readings(current: DataFrame, lines: DataFrame) -> DataFrame:
     """Insert-or-replace new weather lines into a current-readings table that
     keeps the merge order (loaded_at, src_file); a line replaces the stored
     reading only if it ranks higher, so late and corrected lines land right."""
-    renamed = lines.where(F.col("dt").isNotNull()).select(
-        F.col("City").alias("city"),
-        F.col("Country").alias("country"),
-        F.col("Latitude").alias("latitude"),
-        F.col("Longitude").alias("longitude"),
-        "dt",
-        F.col("AverageTemperature").alias("temperature"),
-        F.col("AverageTemperatureUncertainty").alias("uncertainty"),
-        "loaded_at",
-        "src_file",
-    )
-    both = current.select(*renamed.columns).unionByName(renamed)
-    order = [F.col("loaded_at"), F.col("src_file"), F.col("temperature"), F.col("uncertainty")]
-    return latest_by_key(both, [*STATION, "dt"], order, ["temperature", "uncertainty", "loaded_at", "src_file"])
+    incoming = reading_rows(lines)
+    both = current.select(*incoming.columns).unionByName(incoming)
+    return latest_by_key(both, [*STATION, "dt"], reading_order(), ["temperature", "uncertainty", "loaded_at", "src_file"])
 
 
 def weather_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starmart.plans.listings import keyed_lines
 from starmart.plans.staging import clean_travelers
+from starmart.plans.weather import reading_rows
 from starmart.schemas import KEYED_DOC_SCHEMA, LISTING_SCHEMA, PROVENANCE, WEATHER_SCHEMA
 from starmart.sources import keyed_docs
 from starmart.streaming.latest_log import LatestLog, run_available
@@ -68,18 +69,8 @@ def _stream(spark: SparkSession, landing_dir: str, schema: T.StructType, max_fil
 
 
 def _reading_rows(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("dt").isNotNull()).select(
-        F.col("City").alias("city"),
-        F.col("Country").alias("country"),
-        F.col("Latitude").alias("latitude"),
-        F.col("Longitude").alias("longitude"),
-        "dt",
-        F.col("AverageTemperature").alias("temperature"),
-        F.col("AverageTemperatureUncertainty").alias("uncertainty"),
-        "loaded_at",
-        "src_file",
-        (F.floor(F.year("dt") / 10) * 10).cast("int").alias("dt_decade"),
-    )
+    """Readings with the decade of dt, the partition column of the log."""
+    return reading_rows(lines).withColumn("dt_decade", (F.floor(F.year("dt") / 10) * 10).cast("int"))
 
 
 def readings_log(spark: SparkSession, target_dir: str) -> LatestLog:
