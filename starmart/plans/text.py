@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions import normalize_tag, terms, word_count
 from starmart.plans import staging
 from starmart.plans.listings import current_listings, listed_rating_per_name
+from starmart.session import checkpoint_root
 from starmart.sources.raw import read_listing_lines
 
 
@@ -66,7 +67,9 @@ def tag_pair_support(spark: SparkSession, source_dir: str, min_museums: int = 2)
 def _fp_growth(spark: SparkSession, source_dir: str, min_support: float, min_confidence: float):
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = tag_baskets(spark, source_dir)
+    # FP-growth passes over the baskets more than once; parse the documents once.
+    checkpoint_root(spark)
+    baskets = tag_baskets(spark, source_dir).checkpoint(eager=True)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     total = baskets.count()
     return model, total
