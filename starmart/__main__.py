@@ -20,6 +20,7 @@ from starmart.streaming import ingest
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="starmart")
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build-star", help="full refresh of the staging and star tables")

@@ -156,6 +156,7 @@ def review_growth_between_scrapes(spark: SparkSession, source_dir: str) -> DataF
 
 
 def current_with_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current listings with the city derived from the address."""
     return latest_listing_upsert(spark, source_dir).withColumn("city", city_from_address("address"))
 
 
@@ -197,6 +198,7 @@ def duplicate_museum_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rated_current_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current listings joined to their main category by exact name."""
     current = latest_listing_upsert(spark, source_dir)
     cats = staging.stage_categories(spark, source_dir).where(F.col("category").isNotNull())
     return current.join(cats, current["museum_name"] == cats["museum"]).drop("museum")

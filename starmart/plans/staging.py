@@ -23,6 +23,7 @@ DEFAULT_DATE = dt.date(2012, 10, 1)
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date given as a date or an ISO string."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
@@ -104,10 +105,12 @@ def explode_items(latest: DataFrame, value_col: str) -> DataFrame:
 
 
 def stage_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged categories: one (museum, first listed category) row per document name."""
     return clean_categories(latest_doc_entries(spark, source_dir, "category"))
 
 
 def stage_travelers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged travelers: five (museum, type, number) rows per document name."""
     return clean_travelers(latest_doc_entries(spark, source_dir, "traveler"))
 
 
@@ -118,14 +121,17 @@ def stage_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tags: one row per name and tag position, tags as written."""
     return explode_items(latest_doc_entries(spark, source_dir, "tag"), "tag")
 
 
 def stage_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged quotes: one row per name and quote position, text as decoded."""
     return explode_items(latest_doc_entries(spark, source_dir, "quote"), "quote")
 
 
 def stage_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged reviews: one row per name and review position, whole texts."""
     return explode_items(latest_doc_entries(spark, source_dir, "review"), "review")
 
 
@@ -135,6 +141,7 @@ def museum_all_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def traveler_counts_wide(latest: DataFrame) -> DataFrame:
+    """One row per name with its five parsed traveler counts as columns."""
     return latest.select(F.col("name").alias("museum"), *widen_positions("items", TRAVELER_TYPES))
 
 

@@ -48,12 +48,14 @@ FACT_COLUMNS = ddl_columns("museum_fact")
 
 
 def build_city_dim(staged_museums: DataFrame, country: str) -> DataFrame:
+    """Distinct staged cities with dense ids by name, stamped with the run country."""
     cities = staged_museums.select(F.col("city").alias("city_name")).distinct()
     keyed = with_dense_ids(cities, "city_id", [F.col("city_name").asc_nulls_last()])
     return keyed.select("city_id", "city_name", F.lit(country).alias("country"))
 
 
 def build_category_dim(staged_categories: DataFrame) -> DataFrame:
+    """Distinct non-null first categories with dense ids by value."""
     cats = staged_categories.where(F.col("category").isNotNull()).select("category").distinct()
     return with_dense_ids(cats, "category_id", [F.col("category").asc_nulls_last()])
 
@@ -65,11 +67,13 @@ def build_traveler_dim(spark: SparkSession) -> DataFrame:
 
 
 def build_traveler_dim_observed(staged_travelers: DataFrame) -> DataFrame:
+    """Distinct staged traveler types with dense ids by value."""
     types = staged_travelers.where(F.col("type").isNotNull()).select("type").distinct()
     return with_dense_ids(types, "type_id", [F.col("type").asc_nulls_last()])
 
 
 def build_weather_dim(staged_weather: DataFrame, city_dim: DataFrame, run_date: dt.date) -> DataFrame:
+    """Staged readings of the run month for cities of the city dimension."""
     month = staged_weather.where(F.col("dt") == F.lit(run_date))
     joined = month.join(city_dim, month["city"] == city_dim["city_name"], "inner")
     return joined.select("city_id", F.col("dt").alias("weather_date"), F.col("averagetemperature").alias("weather"))
@@ -97,6 +101,7 @@ def build_museum_dim(
     category_dim: DataFrame,
     city_dim: DataFrame,
 ) -> DataFrame:
+    """Staged museums x their category x each top traveler type, with dense ids."""
     cats = staged_categories.where(F.col("category").isNotNull()).join(category_dim, "category")
     s = staged_museums.alias("s")
     with_cat = s.join(cats.alias("c"), F.col("s.museumname") == F.col("c.museum"), "inner")
@@ -116,6 +121,7 @@ def build_museum_dim(
 
 
 def build_fact(museum_dim: DataFrame, weather_dim: DataFrame, traveler_dim: DataFrame, run_date: dt.date) -> DataFrame:
+    """Museum rows x their city's readings of the month (or one null row), keyed by (museum_id, weather)."""
     m = museum_dim.alias("m")
     w = weather_dim.alias("w")
     with_weather = m.join(w, F.col("m.city_id") == F.col("w.city_id"), "left")
@@ -139,6 +145,8 @@ def build_fact(museum_dim: DataFrame, weather_dim: DataFrame, traveler_dim: Data
 
 @dataclass
 class StagedSources:
+    """The four staged sources the star schema is built from."""
+
     museums: DataFrame
     weather: DataFrame
     categories: DataFrame
@@ -224,34 +232,41 @@ def star_model(spark: SparkSession, source_dir: str, country: str, run_date: dt.
 
 
 def dim_city(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The city dimension built from the raw listings."""
     return build_city_dim(staging.stage_museums(spark, source_dir), country)
 
 
 def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category dimension built from the raw category documents."""
     return build_category_dim(staging.stage_categories(spark, source_dir))
 
 
 def dim_traveler(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fixed five-type traveler dimension."""
     return build_traveler_dim(spark)
 
 
 def dim_traveler_observed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The traveler dimension of the types found in the staged traveler rows."""
     return build_traveler_dim_observed(staging.stage_travelers(spark, source_dir))
 
 
 def dim_weather(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
+    """The weather dimension for a country and run month."""
     return star_model(spark, source_dir, country, run_date).weather
 
 
 def dim_museum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The museum dimension for the default country and run month."""
     return star_model(spark, source_dir, DEFAULT_COUNTRY, DEFAULT_DATE).museum
 
 
 def museum_fact(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
+    """The museum fact table for a country and run month."""
     return star_model(spark, source_dir, country, run_date).museum_fact
 
 
@@ -267,6 +282,7 @@ def null_audit(fact: DataFrame) -> DataFrame:
 def fact_null_audit(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
+    """Fact rows with a null in any column after fact_id."""
     return null_audit(museum_fact(spark, source_dir, country, run_date))
 
 
@@ -473,6 +489,7 @@ class StarWarehouse:
 
 
 def run_key_for(source_dir: str, country: str, run_date: dt.date) -> str:
+    """Stable key of a build's parameters, naming its stage-log records and folders."""
     text = json.dumps([source_dir, country, run_date.isoformat()])
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
@@ -645,6 +662,7 @@ def star_sample_rows(
     country: str = DEFAULT_COUNTRY,
     run_date: dt.date | str = DEFAULT_DATE,
 ) -> DataFrame:
+    """Up to n rows of each of the ten tables of a full refresh, as JSON objects."""
     run = run_star(spark, source_dir, scratch_dir(spark, "warehouse"), country, run_date, report=False)
     return sample_rows({t: run.table(t) for t in STAR_TABLES}, n)
 

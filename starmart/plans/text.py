@@ -19,6 +19,7 @@ from starmart.sources.raw import read_listing_lines
 
 
 def normalized_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tags trimmed and lower-cased, empty and null tags dropped."""
     tags = staging.stage_tags(spark, source_dir).select("museum", normalize_tag("tag").alias("tag"))
     return tags.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
 
@@ -107,6 +108,7 @@ def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def term_counts_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per name and term: occurrences and the number of reviews using it."""
     per_review = review_terms(spark, source_dir).groupBy("museum", "position", "term").agg(
         F.count(F.lit(1)).alias("__occ")
     )

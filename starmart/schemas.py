@@ -110,6 +110,7 @@ REQUIRED_COLUMNS = {
 
 
 def ddl_columns(table: str) -> list[str]:
+    """Column names of a staging or star table, in table order."""
     return [part.strip().split(" ")[0] for part in STAR_TABLE_DDL[table].split(",")]
 
 

@@ -52,4 +52,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def default_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

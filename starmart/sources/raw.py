@@ -17,6 +17,7 @@ from starmart.schemas import KEYED_DOC_SCHEMA, LISTING_SCHEMA, PROVENANCE, WEATH
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Location of a raw table's Parquet dataset under a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

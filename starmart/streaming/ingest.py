@@ -74,6 +74,7 @@ def _reading_rows(lines: DataFrame) -> DataFrame:
 
 
 def readings_log(spark: SparkSession, target_dir: str) -> LatestLog:
+    """The current-readings target of a weather stream, partitioned by decade."""
     return LatestLog(
         spark,
         f"{target_dir}/readings",
@@ -85,6 +86,7 @@ def readings_log(spark: SparkSession, target_dir: str) -> LatestLog:
 
 
 def current_readings_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current reading per station-month held by a weather stream target."""
     return readings_log(spark, target_dir).current().select(
         *STATION_MONTH, "temperature", "uncertainty", "loaded_at"
     )

@@ -35,6 +35,7 @@ def _segment_name(batch_id: int, compacted: bool = False) -> str:
 
 
 class LatestLog:
+    """Append-only, segmented upsert target keyed by ``keys`` and merged by ``order``."""
     def __init__(
         self,
         spark: SparkSession,
