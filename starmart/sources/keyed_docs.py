@@ -1,11 +1,14 @@
 """Keyed JSON documents: one object per file mapping museum names to lists.
 
-Parsing happens in the JVM with ``from_json``.  The body is wrapped in ``[``
-and ``]`` and parsed as an array of maps whose list items are variants, which
-gives three things at once:
+Parsing happens in the JVM with ``from_json``.  The body is wrapped as the
+first field of an object whose second field is a sentinel, and parsed as a
+map whose list items are variants.  Spark's parser stops at the end of the
+first complete value, so the sentinel is what proves the body was consumed
+whole; this gives three things at once:
 
 * a body holding anything but exactly one object (truncated text, trailing
-  junk, concatenated objects, a bare list) fails to parse or has size != 1;
+  junk, concatenated objects, a bare list) fails to parse, yields no map, or
+  leaves the sentinel unread;
 * repeated names survive in body order, since the map keeps duplicate keys;
 * item types stay visible, so lists holding numbers or objects are rejected.
 
@@ -21,8 +24,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-_WRAPPED_SCHEMA = "array<map<string,array<variant>>>"
+from pyspark.sql import types as T
+
+# Field names of the wrapper; the control character keeps them apart from any
+# key a document could hold.
+_DOC_FIELD, _END_FIELD = "\u0001doc", "\u0001end"
+_WRAPPED_SCHEMA = T.StructType(
+    [
+        T.StructField(_DOC_FIELD, T.MapType(T.StringType(), T.ArrayType(T.VariantType()))),
+        T.StructField(_END_FIELD, T.IntegerType()),
+    ]
+)
 
 _ITEMS_ARE_STRINGS = (
     "forall(map_values(doc), a -> a is null or "
@@ -31,8 +43,9 @@ _ITEMS_ARE_STRINGS = (
 
 
 def _parsed_object() -> Column:
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _WRAPPED_SCHEMA)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    text = F.concat(F.lit('{"\\u0001doc":'), F.col("body"), F.lit(',"\\u0001end":0}'))
+    wrapped = F.from_json(text, _WRAPPED_SCHEMA)
+    return F.when(wrapped.getField(_END_FIELD) == 0, wrapped.getField(_DOC_FIELD))
 
 
 def parse_docs(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from starmart.plans.staging import clean_travelers
 from starmart.plans.weather import reading_rows
 from starmart.schemas import KEYED_DOC_SCHEMA, LISTING_SCHEMA, PROVENANCE, WEATHER_SCHEMA
 from starmart.sources import keyed_docs
+from starmart.session import path_exists
 from starmart.streaming.latest_log import LatestLog, run_available
 from starmart.functions.text import is_valid_number
 
@@ -132,20 +133,35 @@ def merge_traveler_docs(
 ) -> DataFrame:
     """Merge landed traveler documents into the staged traveler rows.
 
-    Invalid bodies are appended to ``quarantine_dir``.  A name's entry is
-    replaced only by one later in (src_file, position) order, so a late file
-    with an earlier name never overrides.  Returns five rows per name."""
+    Invalid bodies are appended to ``quarantine_dir`` with the batch id; a
+    batch replayed after a failure appends its rows again, so read the
+    quarantine with ``read_quarantine`` (one row per src_file).  A name's
+    entry is replaced only by one later in (src_file, position) order, so a
+    late file with an earlier name never overrides.  Returns five rows per
+    name."""
     log = LatestLog(spark, f"{target_dir}/entries", ENTRY_SCHEMA, ["name"], ["src_file", "pos"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = keyed_docs.parse_docs(batch)
-        parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body").write.mode("append").parquet(quarantine_dir)
+        bad = parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body", F.lit(batch_id).alias("batch_id"))
+        bad.write.mode("append").parquet(quarantine_dir)
         log.append(keyed_docs.entries(batch).select(*ENTRY_SCHEMA.fieldNames()), batch_id)
 
     run_available(_stream(spark, landing_dir, KEYED_DOC_SCHEMA, max_files), checkpoint_dir, handle)
     return clean_travelers(log.current())
 
 
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Quarantined document bodies, one row per src_file however often a
+    batch was replayed."""
+    if not path_exists(spark, quarantine_dir):
+        return spark.createDataFrame([], "src_file string, loaded_at timestamp, body string")
+    rows = spark.read.parquet(quarantine_dir)
+    return rows.groupBy("src_file").agg(F.max_by(F.struct("loaded_at", "body"), F.col("batch_id")).alias("q")).select(
+        "src_file", "q.loaded_at", "q.body"
+    )
+
+
 def country_monthly_mean_stream(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str, max_files: int | None = None
 ) -> DataFrame:
@@ -154,14 +170,15 @@ def country_monthly_mean_stream(
     Each micro-batch merges its lines into the current readings, then
     recomputes only the (country, dt) groups it touched and appends their
     revised rows (a zero count when a group lost its last valid reading)
-    with the batch id.  The result is the latest revision of each group."""
+    numbered by the readings segment it wrote.  The result is the latest
+    revision of each group."""
     schema = T.StructType(WEATHER_SCHEMA.fields + PROVENANCE.fields)
     log = readings_log(spark, target_dir)
     revisions_path = f"{target_dir}/revisions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _reading_rows(batch).persist()
-        log.append(rows, batch_id)
+        revision = log.append(rows, batch_id)
         touched = rows.select("country", "dt").distinct()
         # The decades a batch touches are bounded by the calendar; reading only
         # their partitions keeps each batch's cost close to the months it holds.
@@ -171,12 +188,14 @@ def country_monthly_mean_stream(
         revised = current.groupBy("country", "dt").agg(
             F.count(valid).alias("station_count"), F.avg(valid).alias("mean_temperature")
         )
-        revised.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(revisions_path)
+        revised.withColumn("revision", F.lit(revision).cast("bigint")).write.mode("append").parquet(revisions_path)
         rows.unpersist()
 
     run_available(_stream(spark, landing_dir, schema, max_files), checkpoint_dir, handle)
+    if not path_exists(spark, revisions_path):
+        return spark.createDataFrame([], "country string, dt date, station_count bigint, mean_temperature double")
     revisions = spark.read.parquet(revisions_path)
     latest = revisions.groupBy("country", "dt").agg(
-        F.max_by(F.struct("station_count", "mean_temperature"), F.col("batch_id")).alias("r")
+        F.max_by(F.struct("station_count", "mean_temperature"), F.col("revision")).alias("r")
     )
     return latest.select("country", "dt", "r.station_count", "r.mean_temperature").where(F.col("station_count") > 0)

@@ -8,10 +8,14 @@ file with an earlier rank, or any choice of batch boundaries all give the
 same current table.  Only committed Parquet files are visible, so a batch
 that failed half way adds nothing.
 
-Compaction writes the current table as a new segment that sorts after every
-segment it covers; readers then skip the older segments by partition pruning,
-so reading cost follows the table's size, not its history.  Older segments
-are left in place for a retention job to remove.
+Segments are numbered in write order (one past the highest existing number),
+not by the stream's batch id, so a new checkpoint or a second writer never
+files rows behind a compaction.  Compaction writes the current table as a new
+segment and then a marker; only a compaction whose marker committed counts,
+so a compaction that died half way hides nothing.  Readers skip the segments
+before the last counted compaction by partition pruning, so reading cost
+follows the table's size, not its history.  Older segments are left in place
+for a retention job to remove.  One writer at a time per target.
 """
 
 from __future__ import annotations
@@ -26,12 +30,12 @@ from starmart.operators.latest import latest_by_key
 from starmart.session import path_exists
 
 SEGMENT = "segment"
+MARKERS = "_compactions"
 
 
-def _segment_name(batch_id: int, compacted: bool = False) -> str:
-    # Zero-padded so names sort as numbers; a compaction of batches up to N
-    # sorts after batch N and before batch N + 1.
-    return f"{batch_id:015d}{'c' if compacted else 'b'}"
+def _segment_name(seq: int, compacted: bool = False) -> str:
+    # Zero-padded so names sort as numbers.
+    return f"{seq:015d}{'c' if compacted else 'b'}"
 
 
 class LatestLog:
@@ -62,35 +66,55 @@ class LatestLog:
         data = rows.withColumn(SEGMENT, F.lit(segment))
         parts = [SEGMENT] + ([self.partition_by] if self.partition_by else [])
         if self.partition_by:
-            data = data.repartition(self.partition_by)
+            # Gather rows of one partition value, letting AQE split a heavy one.
+            data = data.hint("rebalance", self.partition_by)
         data.write.mode("append").partitionBy(*parts).parquet(self.path)
 
-    def segments(self) -> list[str]:
-        """Committed segment names, in order."""
-        if not path_exists(self.spark, self.path):
+    def _list(self, path: str) -> list[str]:
+        if not path_exists(self.spark, path):
             return []
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        names = [s.getPath().getName() for s in root.getFileSystem(conf).listStatus(root) if s.isDirectory()]
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        return [s.getPath().getName() for s in root.getFileSystem(conf).listStatus(root) if s.isDirectory()]
+
+    def segments(self) -> list[str]:
+        """Segment names present, in order."""
+        names = self._list(self.path)
         return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{SEGMENT}="))
 
-    def _live_from(self) -> str | None:
-        compacted = [s for s in self.segments() if s.endswith("c")]
-        return compacted[-1] if compacted else None
+    def _next_seq(self) -> int:
+        return 1 + max((int(s[:-1]) for s in self.segments()), default=-1)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Append each key's greatest row of ``rows`` as segment ``batch_id``,
-        and compact when enough segments have piled up."""
-        self._write(self._winners(rows.select(*self.schema.fieldNames())), _segment_name(batch_id))
+    def _live_from(self) -> str | None:
+        """The last compaction whose marker committed."""
+        done = [
+            n.split("=", 1)[1]
+            for n in self._list(f"{self.path}/{MARKERS}")
+            if n.startswith("seq=") and path_exists(self.spark, f"{self.path}/{MARKERS}/{n}/_SUCCESS")
+        ]
+        return max(done) if done else None
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Append each key's greatest row of ``rows`` as a new segment, and
+        compact when enough segments have piled up.  Returns the segment's
+        number, which grows with every append.  ``batch_id`` is not needed for
+        the merge, which is idempotent."""
+        seq = self._next_seq()
+        self._write(self._winners(rows.select(*self.schema.fieldNames())), _segment_name(seq))
         live_from = self._live_from()
         live = [s for s in self.segments() if live_from is None or s >= live_from]
         if len(live) > self.compact_every:
-            self.compact(batch_id)
-
-    def compact(self, batch_id: int) -> None:
-        """Write the current table as one segment covering batches <= batch_id."""
-        self._write(self.current(), _segment_name(batch_id, compacted=True))
+            self.compact()
+        return seq
+
+    def compact(self) -> None:
+        """Write the current table as one segment covering every earlier one,
+        then its marker."""
+        name = _segment_name(self._next_seq(), compacted=True)
+        self._write(self.current(), name)
+        marker = self.spark.createDataFrame([(name,)], "segment string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{MARKERS}/seq={name}")
 
     def log(self, where: Column | None = None) -> DataFrame:
         """Rows of the live segments (those from the last compaction on)."""

@@ -36,6 +36,9 @@ def test_keyed_entry_rules(spark):
             ("d.json", None, '{"D": ["d"]}{"E": ["e"]}'),
             ("e.json", None, '{"F": [1, 2]}'),
             ("f.json", None, '  {"G": ["\\u00e9"]}  '),
+            ("g.json", None, '{"H": ["x"]}] garbage'),
+            ("h.json", None, '{"I": ["x"]}],[{"J": ["y"]}'),
+            ("i.json", None, '{"K": ["x"]}},"z": 1'),
         ],
         "src_file string, loaded_at timestamp, body string",
     )
@@ -45,6 +48,7 @@ def test_keyed_entry_rules(spark):
     assert summary == {
         "b.json": (True, 3, 1), "a.json": (True, 2, 0), "c.json": (False, None, None),
         "d.json": (False, None, None), "e.json": (False, None, None), "f.json": (True, 1, 0),
+        "g.json": (False, None, None), "h.json": (False, None, None), "i.json": (False, None, None),
     }
     cats = {r.museum: r.category for r in staging.clean_categories(keyed_docs.latest_entries(docs)).collect()}
     assert cats == {"A": "y", "B": None, "C": None, "G": "é"}

@@ -92,6 +92,31 @@ def test_compaction_keeps_the_current_table(spark, tmp_path):
     for i, part in enumerate(slices):
         log.append(part, i)
     assert any(s.endswith("c") for s in log.segments())
+    # batch ids that start again (a new checkpoint) still land after the compaction
+    log.append(slices[0], 0)
+    assert log.segments()[-1].endswith("b")
     batch = weather.weather_latest_upsert(spark, source_dir)
     got = log.current().select(*batch.columns)
     assert_same(spark_rows(got), spark_rows(batch), "compacted log")
+
+
+def test_half_written_compaction_is_ignored(spark, tmp_path):
+    path = str(tmp_path / "log")
+    schema = "k string, t int, v string"
+    log = LatestLog(spark, path, spark.createDataFrame([], schema).schema, ["k"], ["t"], compact_every=100)
+    log.append(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], schema))
+    # a compaction segment without its marker, as a job stopped before the marker leaves it
+    spark.createDataFrame([("a", 0, "stale")], schema).withColumn("segment", F.lit("000000000000001c")).write.partitionBy(
+        "segment"
+    ).mode("append").parquet(path)
+    assert {r.k: r.v for r in log.current().collect()} == {"a": "x", "b": "y"}
+    log.compact()
+    log.append(spark.createDataFrame([("a", 2, "z")], schema))
+    assert {r.k: r.v for r in log.current().collect()} == {"a": "z", "b": "y"}
+
+
+def test_empty_landing_gives_empty_results(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    got = ingest.country_monthly_mean_stream(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert got.count() == 0
