@@ -412,7 +412,13 @@ STAGES = (
     ("fact", ("museum_fact",)),
 )
 
-_LOG_SCHEMA = "run_key string, stage string, locations string, finished_at timestamp"
+_LOG_SCHEMA = "run_key string, run_id string, stage string, locations string, finished_at timestamp"
+
+
+def database_for(root: str) -> str:
+    """Catalog database of a warehouse root: its own, so builds in different
+    roots never replace each other's catalog tables."""
+    return "starmart_" + hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
 class StarWarehouse:
@@ -426,10 +432,10 @@ class StarWarehouse:
     parameters skips the stages the log records.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "starmart"):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        self.database = database or database_for(self.root)
         self.log_path = f"{self.root}/stage_log"
 
     # -- catalog
@@ -442,9 +448,9 @@ class StarWarehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({STAR_TABLE_DDL[table]}) USING parquet LOCATION '{location}'")
 
-    def reset(self, run_key: str) -> None:
+    def reset(self, run_id: str) -> None:
         """Drop the ten tables and recreate them empty at fresh locations."""
-        empty = f"{self.root}/tables/{run_key}/empty-{uuid.uuid4().hex[:8]}"
+        empty = f"{self.root}/tables/{run_id}/empty-{uuid.uuid4().hex[:8]}"
         for table in STAR_TABLES:
             self._publish(table, f"{empty}/{table}")
 
@@ -452,19 +458,28 @@ class StarWarehouse:
         return self.spark.table(f"`{self.database}`.`{name}`")
 
     # -- stage log
-    def completed(self, run_key: str) -> dict[str, dict[str, str]]:
+    def unfinished_run(self, run_key: str) -> tuple[str | None, dict[str, dict[str, str]]]:
+        """The latest run with these parameters if it stopped before its last
+        stage, with the stages it completed; (None, {}) when there is none."""
         if not path_exists(self.spark, self.log_path):
-            return {}
-        rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).where(F.col("run_key") == run_key).collect()
-        return {r["stage"]: json.loads(r["locations"]) for r in rows}
-
-    def write_stage(self, run_key: str, stage: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+            return None, {}
+        log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).where(F.col("run_key") == run_key)
+        rows = log.collect()
+        if not rows:
+            return None, {}
+        latest = max(rows, key=lambda r: r["finished_at"])["run_id"]
+        stages = {r["stage"]: json.loads(r["locations"]) for r in rows if r["run_id"] == latest}
+        if STAGES[-1][0] in stages:
+            return None, {}
+        return latest, stages
+
+    def write_stage(self, run_key: str, run_id: str, stage: str, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Write a stage's tables to new folders, then record the stage.
 
         The tables of one stage do not depend on each other, so their write
         jobs are submitted together and Spark schedules them side by side."""
         attempt = uuid.uuid4().hex[:8]
-        locations = {name: f"{self.root}/tables/{run_key}/{stage}-{attempt}/{name}" for name in tables}
+        locations = {name: f"{self.root}/tables/{run_id}/{stage}-{attempt}/{name}" for name in tables}
 
         def write(name: str) -> None:
             guard_required(tables[name], name).write.mode("errorifexists").parquet(locations[name])
@@ -472,7 +487,7 @@ class StarWarehouse:
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             for future in [pool.submit(write, name) for name in tables]:
                 future.result()
-        record = [(run_key, stage, json.dumps(locations), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        record = [(run_key, run_id, stage, json.dumps(locations), dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         for name, loc in locations.items():
             self._publish(name, loc)
@@ -535,23 +550,27 @@ def run_star(
     country: str = DEFAULT_COUNTRY,
     run_date: dt.date | str = DEFAULT_DATE,
     stop_after: str | None = None,
-    database: str = "starmart",
+    database: str | None = None,
     report: bool = True,
 ) -> StarRun:
     """Full refresh of the ten tables, resumable stage by stage.
 
-    Stages already recorded in the warehouse's log for the same
-    (source, country, date) are not redone; any other parameters start over
-    from staging.  ``stop_after`` ends the run after the named stage.  With
-    ``report`` the row counts after staging and after modelling and the
-    number of fact rows with a null are logged and kept in ``reports``.
+    A run that stopped before its last stage is continued by the next call
+    with the same (source, country, date): the stages its log records are not
+    redone.  Otherwise, including after a finished run, the call is a new full
+    refresh; other parameters always start over from staging.  Every start
+    drops and recreates the ten tables before republishing completed stages,
+    so the catalog never mixes two runs.  ``stop_after`` ends the run after
+    the named stage.  With ``report`` the row counts after staging and after
+    modelling and the number of fact rows with a null are logged and kept in
+    ``reports``.  ``database`` defaults to one of the warehouse root's own.
     """
     d = as_date(run_date)
     wh = StarWarehouse(spark, warehouse_root, database)
     key = run_key_for(source_dir, country, d)
-    done = wh.completed(key)
-    if "staging" not in done:
-        wh.reset(key)
+    run_id, done = wh.unfinished_run(key)
+    run_id = run_id or f"{key}-{uuid.uuid4().hex[:8]}"
+    wh.reset(run_id)
     locations: dict[str, str] = {}
     for stage_locs in done.values():
         locations.update(stage_locs)
@@ -595,7 +614,7 @@ def run_star(
             }
         else:
             tables = {"museum_fact": build_fact(stored("museum"), stored("weather"), stored("traveler"), d)}
-        locations.update(wh.write_stage(key, stage, tables))
+        locations.update(wh.write_stage(key, run_id, stage, tables))
         ran.append(stage)
         if report and stage in ("staging", "fact"):
             _report(wh, locations, stage, reports)
@@ -630,10 +649,11 @@ def build_star(
     country: str = DEFAULT_COUNTRY,
     run_date: dt.date | str = DEFAULT_DATE,
     warehouse_root: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Full refresh from the raw tables to the ten tables; returns museum_fact."""
     root = warehouse_root or scratch_dir(spark, "warehouse")
-    return run_star(spark, source_dir, root, country, run_date).museum_fact
+    return run_star(spark, source_dir, root, country, run_date, database=database).museum_fact
 
 
 def star_row_counts(
@@ -702,7 +722,7 @@ def write_clustered_star(
     country: str = DEFAULT_COUNTRY,
     run_date: dt.date | str = DEFAULT_DATE,
     buckets: int | None = None,
-    database: str = "starmart_clustered",
+    database: str | None = None,
 ) -> DataFrame:
     """Store city, weather, museum and museum_fact bucketed and sorted by their
     declared keys, so joins on city_id read co-located buckets with no
@@ -710,6 +730,7 @@ def write_clustered_star(
     root = scratch_dir(spark, "clustered")
     run = run_star(spark, source_dir, f"{root}/warehouse", country, run_date)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    database = database or database_for(root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/catalog'")
     layout = {
         "city": ("city_name", "city_name"),
@@ -740,7 +761,7 @@ def load_staging(
     wh = StarWarehouse(spark, warehouse_root)
     key = hashlib.sha256(f"{run_label}-{uuid.uuid4().hex}".encode()).hexdigest()[:16]
     wh.reset(key)
-    locations = wh.write_stage(key, "staging", staged)
+    locations = wh.write_stage(key, key, "staging", staged)
     return StarRun(wh, locations, ["staging"])
 
 

@@ -94,6 +94,27 @@ def test_resume_skips_completed_stages(spark, fixture_dir, tmp_path):
     assert rows(resumed.museum_fact, ["fact_id"]) == rows(star.museum_fact(spark, fixture_dir), ["fact_id"])
     other = star.run_star(spark, fixture_dir, root, country="Elsewhere")
     assert other.stages_run == ["staging", "dimensions", "lookups", "fact"]
+    # a finished run is not resumed: the same parameters refresh again
+    again = star.run_star(spark, fixture_dir, root)
+    assert again.stages_run == ["staging", "dimensions", "lookups", "fact"]
+    assert again.locations["staging_museum"] != resumed.locations["staging_museum"]
+
+
+def test_scratch_builds_keep_their_own_catalog(spark, fixture_dir, tmp_path):
+    a = star.run_star(spark, fixture_dir, str(tmp_path / "a"))
+    b = star.run_star(spark, fixture_dir, str(tmp_path / "b"), run_date=dt.date(2012, 11, 1))
+    assert a.warehouse.database != b.warehouse.database
+    assert {r.date for r in a.warehouse.table("museum_fact").collect()} == {OCT}
+
+
+def test_resume_does_not_show_another_runs_tables(spark, fixture_dir, tmp_path):
+    root = str(tmp_path / "wh")
+    star.run_star(spark, fixture_dir, root, stop_after="dimensions")
+    star.run_star(spark, fixture_dir, root, run_date=dt.date(2012, 11, 1))
+    star.run_star(spark, fixture_dir, root, stop_after="lookups")
+    wh = star.StarWarehouse(spark, root)
+    assert wh.table("museum_fact").count() == 0
+    assert wh.table("weather").where(F.col("weather_date") == dt.date(2012, 11, 1)).count() == 0
 
 
 def test_required_column_guard(spark, tmp_path):
