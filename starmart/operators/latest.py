@@ -38,7 +38,14 @@ def top_with_ties(df: DataFrame, group: Sequence[str], value: str, k: int, rank_
     from pyspark.sql import Window
 
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
-    higher = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    higher = (
+        Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    )
     ranked = counts.withColumn(rank_col, (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1).cast("int"))
-    kept = ranked.where(F.col(rank_col) <= k).drop("__n")
-    return df.join(kept, [*group, value])
+    kept = ranked.where(F.col(rank_col) <= k).drop("__n").select(
+        *[F.col(c).alias(f"__k_{c}") for c in [*group, value]], rank_col
+    )
+    # Null-safe on every column, so a null group or value keeps its rows as
+    # SQL rank() does (null values rank after all others).
+    cond = [df[c].eqNullSafe(kept[f"__k_{c}"]) for c in [*group, value]]
+    return df.join(kept, cond).drop(*[f"__k_{c}" for c in [*group, value]])

@@ -96,9 +96,7 @@ def merge_current_listings(current: DataFrame, lines: DataFrame) -> DataFrame:
     ranks higher.  Folding the scrapes in any order gives the batch table."""
     values = ["rating", "review_count", "fee", "loaded_at", "src_file", "mid_order"]
     incoming = keyed_lines(lines).select(*LISTING_KEY, *values)
-    merged = latest_by_key(current.select(*LISTING_KEY, *values).unionByName(incoming), LISTING_KEY, line_order(), values[:4])
-    ranks = latest_by_key(current.select(*LISTING_KEY, *values).unionByName(incoming), LISTING_KEY, line_order(), ["src_file", "mid_order"])
-    return merged.join(ranks, LISTING_KEY)
+    return latest_by_key(current.select(*LISTING_KEY, *values).unionByName(incoming), LISTING_KEY, line_order(), values)
 
 
 def merge_rating_history(history: DataFrame, lines: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ import datetime as dt
 import hashlib
 import json
 import logging
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -161,21 +162,54 @@ class StagedSources:
             travelers=staging.stage_travelers(spark, source_dir),
         )
 
-    def materialized(self) -> "StagedSources":
-        """The four staged sources checkpointed once, side by side, so the
-        dimensions built from them never parse the raw inputs again."""
-        checkpoint_root(self.museums.sparkSession)
-        frames = [self.museums, self.weather, self.categories, self.travelers]
-        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            done = [f.result() for f in [pool.submit(df.checkpoint, True) for df in frames]]
-        return StagedSources(*done)
+    def materialized(self) -> "CheckpointedSources":
+        """The staged sources, each checkpointed on first use and only once,
+        so dimensions built from them never parse the raw inputs again and a
+        query never stages an input it does not use."""
+        return CheckpointedSources(self)
+
+
+class CheckpointedSources:
+    """Staged sources checkpointed lazily; one lock per source lets
+    independent dimensions checkpoint their inputs side by side."""
+
+    _NAMES = ("museums", "weather", "categories", "travelers")
+
+    def __init__(self, staged: StagedSources):
+        self._staged = staged
+        self._done: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in self._NAMES}
+
+    def _get(self, name: str) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._done:
+                df = getattr(self._staged, name)
+                checkpoint_root(df.sparkSession)
+                self._done[name] = df.checkpoint(eager=True)
+        return self._done[name]
+
+    @property
+    def museums(self) -> DataFrame:
+        return self._get("museums")
+
+    @property
+    def weather(self) -> DataFrame:
+        return self._get("weather")
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._get("categories")
+
+    @property
+    def travelers(self) -> DataFrame:
+        return self._get("travelers")
 
 
 @dataclass
 class StarModel:
     """Lazily built dimensions and fact over staged sources."""
 
-    staged: StagedSources
+    staged: StagedSources | CheckpointedSources
     country: str
     run_date: dt.date
     spark: SparkSession
@@ -385,7 +419,7 @@ def build_fact_history(
 
 def write_fact_history(history: DataFrame, path: str) -> None:
     """Store the fact history as Parquet, one folder per date."""
-    history.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(path)
+    history.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 # ---------------------------------------------------------------- warehouse

@@ -1,10 +1,11 @@
 """Declared-schema readers for the original CSV files of listings and weather.
 
 No schema is inferred: every file under the path is read with the declared
-columns, in order, and a header line.  The listing ``Description`` is free
-text; pass ``multiline=True`` when values hold line breaks (quoted values are
-then parsed across lines, which makes each file one split) and keep ``'"'`` as
-the escape for doubled quotes.  Surrounding spaces are kept: names that
+columns, in order, and a header line, with ``'"'`` as the escape for doubled
+quotes.  The listing ``Description`` is free text holding line breaks, so
+listings are read with ``multiline=True`` by default: quoted values are parsed
+across lines, which makes each file one split, so large scrapes should land as
+many files.  Weather files have no such text and stay splittable.  Surrounding spaces are kept: names that
 differ only by them are different museums.
 """
 

@@ -47,3 +47,9 @@ def test_top_with_ties(spark):
     )
     got = sorted((r.g, r.n, r.rank) for r in top_with_ties(df, ["g"], "r", 2, "rank").collect())
     assert got == [("x", "a", 1), ("x", "b", 1), ("y", "e", 1)]
+
+
+def test_top_with_ties_keeps_null_groups_and_values(spark):
+    df = spark.createDataFrame([(None, "a", 4.0), ("y", "b", None), ("y", "c", 2.0)], "g string, n string, r double")
+    got = sorted((r.g or "", r.n, r.rank) for r in top_with_ties(df, ["g"], "r", 2, "rank").collect())
+    assert got == [("", "a", 1), ("y", "b", 2), ("y", "c", 1)]
