@@ -65,8 +65,12 @@ def entries(docs: DataFrame) -> DataFrame:
     Columns: src_file, loaded_at, pos (0-based place in the body), name,
     items (array<string>, null for a null list).
     """
-    parsed = parse_docs(docs).where("valid")
-    exploded = parsed.select("src_file", "loaded_at", F.posexplode("doc").alias("pos", "name", "raw"))
+    return entries_of_parsed(parse_docs(docs))
+
+
+def entries_of_parsed(parsed: DataFrame) -> DataFrame:
+    """``entries`` of documents already passed through ``parse_docs``."""
+    exploded = parsed.where("valid").select("src_file", "loaded_at", F.posexplode("doc").alias("pos", "name", "raw"))
     items = F.transform("raw", lambda v: F.variant_get(v, "$", "string"))
     return exploded.select("src_file", "loaded_at", "pos", "name", items.alias("items"))
 

@@ -142,10 +142,11 @@ def merge_traveler_docs(
     log = LatestLog(spark, f"{target_dir}/entries", ENTRY_SCHEMA, ["name"], ["src_file", "pos"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = keyed_docs.parse_docs(batch)
+        parsed = keyed_docs.parse_docs(batch).persist()
         bad = parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body", F.lit(batch_id).alias("batch_id"))
         bad.write.mode("append").parquet(quarantine_dir)
-        log.append(keyed_docs.entries(batch).select(*ENTRY_SCHEMA.fieldNames()), batch_id)
+        log.append(keyed_docs.entries_of_parsed(parsed).select(*ENTRY_SCHEMA.fieldNames()), batch_id)
+        parsed.unpersist()
 
     run_available(_stream(spark, landing_dir, KEYED_DOC_SCHEMA, max_files), checkpoint_dir, handle)
     return clean_travelers(log.current())
