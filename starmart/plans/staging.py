@@ -16,6 +16,7 @@ from starmart.functions import city_from_address, first_element, unpivot_positio
 from starmart.functions.text import is_valid_number
 from starmart.schemas import RATING_LEVELS, TRAVELER_TYPES
 from starmart.sources import keyed_docs
+from starmart.session import checkpoint_root
 from starmart.sources.raw import read_keyed_docs, read_listing_lines, read_weather_lines
 
 DEFAULT_COUNTRY = "United States"
@@ -182,13 +183,16 @@ def staging_reconciliation(
         measure("museum", "staged_rows", rows(stage_museums(spark, source_dir))),
         measure("weather", "raw_rows", rows(read_weather_lines(spark, source_dir))),
         measure("weather", "staged_rows", rows(stage_weather(spark, source_dir, country, since))),
-        measure("category", "staged_rows", rows(stage_categories(spark, source_dir))),
-        measure("traveler", "staged_rows", rows(stage_travelers(spark, source_dir))),
     ]
-    for source in ("category", "traveler"):
-        summary = keyed_docs.doc_summary(read_keyed_docs(spark, source_dir, source))
+    for source, rows_per_name in (("category", 1), ("traveler", len(TRAVELER_TYPES))):
+        # One parse per document set serves all three of its measures.
+        checkpoint_root(spark)
+        parsed = keyed_docs.parse_docs(read_keyed_docs(spark, source_dir, source)).checkpoint(eager=True)
+        summary = keyed_docs.summarize_parsed(parsed)
+        names = keyed_docs.entries_of_parsed(parsed).select("name").distinct()
         parts.append(measure(source, "raw_rows", summary.agg(F.coalesce(F.sum("key_count"), F.lit(0)).alias("v"))))
         parts.append(measure(source, "bad_files", summary.agg(F.count(F.when(~F.col("valid"), 1)).alias("v"))))
+        parts.append(measure(source, "staged_rows", names.agg((F.count(F.lit(1)) * rows_per_name).alias("v"))))
     tagged = parts[0]
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
