@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions import normalize_tag, terms, word_count
 from starmart.plans import staging
+from starmart.sources import keyed_docs
 from starmart.plans.listings import current_listings, listed_rating_per_name
 from starmart.session import checkpoint_root
-from starmart.sources.raw import read_listing_lines
+from starmart.sources.raw import read_keyed_docs, read_listing_lines
 
 
 def normalized_tags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,6 +66,40 @@ def tag_pair_support(spark: SparkSession, source_dir: str, min_museums: int = 2)
     return counted.where(F.col("museums") >= min_museums)
 
 
+def tag_trend_between_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each tag's use changes between tag-document deliveries.
+
+    A delivery is the date folder after ``tag/`` in src_file.  Within one
+    delivery each name keeps its last entry by (src_file, position); its
+    basket is its distinct normalised tags.  Per delivery and tag: the names
+    whose basket holds the tag, their share of the delivery's names, the
+    share in the previous delivery (0 when the tag was absent there, null for
+    the first delivery) and the change.  Deliveries are few (one per landing
+    date), so numbering them is a small window over distinct dates."""
+    entries = keyed_docs.entries(read_keyed_docs(spark, source_dir, "tag"))
+    with_delivery = entries.withColumn("delivery", F.regexp_extract("src_file", r"^tag/([^/]+)/", 1))
+    latest = with_delivery.groupBy("delivery", "name").agg(
+        F.max_by("items", F.struct("src_file", "pos")).alias("items")
+    )
+    tags = latest.select("delivery", "name", F.explode("items").alias("tag")).select(
+        "delivery", "name", normalize_tag("tag").alias("tag")
+    ).where(F.col("tag").isNotNull() & (F.col("tag") != "")).distinct()
+    names = latest.groupBy("delivery").agg(F.count(F.lit(1)).alias("__names"))
+    order = names.select("delivery", F.dense_rank().over(Window.orderBy("delivery")).alias("__seq"))
+    per_tag = tags.groupBy("delivery", "tag").agg(F.count(F.lit(1)).alias("museums"))
+    shares = per_tag.join(names, "delivery").join(order, "delivery").withColumn(
+        "share", F.col("museums") / F.col("__names")
+    )
+    prev = shares.select("tag", (F.col("__seq") + 1).alias("__seq"), F.col("share").alias("__prev"))
+    has_prev = F.col("__seq") > 1
+    out = shares.join(prev, ["tag", "__seq"], "left").withColumn(
+        "previous_share", F.when(has_prev, F.coalesce("__prev", F.lit(0.0)))
+    )
+    return out.select(
+        "delivery", "tag", "museums", "share", "previous_share", (F.col("share") - F.col("previous_share")).alias("change")
+    )
+
+
 def _fp_growth(spark: SparkSession, source_dir: str, min_support: float, min_confidence: float):
     from pyspark.ml.fpm import FPGrowth
 

@@ -398,3 +398,29 @@ def scrape_coverage(source_dir):
         new = sum(1 for k in keyed if first[k][1] == scrape)
         out.append((scrape, min(r["loaded_at"] for r in rows), len(rows), len(keyed), new, sum(keyed.values()) - len(keyed)))
     return out
+
+
+def tag_trend(source_dir):
+    per = defaultdict(dict)
+    for d in sorted(table(source_dir, "tag_docs"), key=lambda d: d["src_file"]):
+        parsed = parse_body(d["body"])
+        if parsed is None:
+            continue
+        m = re.match(r"^tag/([^/]+)/", d["src_file"])
+        delivery = m.group(1) if m else ""
+        for name, items in parsed:
+            per[delivery][name] = items
+    deliveries = sorted(per)
+    shares = {}
+    out = []
+    for i, dlv in enumerate(deliveries):
+        names = per[dlv]
+        counts = Counter()
+        for items in names.values():
+            counts.update({t for t in (norm_tag(x) for x in (items or [])) if t})
+        shares[dlv] = {t: c / len(names) for t, c in counts.items()}
+        for t, c in counts.items():
+            prev = None if i == 0 else shares[deliveries[i - 1]].get(t, 0.0)
+            share = c / len(names)
+            out.append((dlv, t, c, share, prev, None if prev is None else share - prev))
+    return out

@@ -246,3 +246,8 @@ def test_fact_rollups_against_python(spark):
 def test_feed_and_scrape_reports(spark, source_dir):
     assert_same(spark_rows(weather.weather_delivery_lag(spark, source_dir)), counter(bf.weather_delivery_lag(source_dir)), "lag")
     assert_same(spark_rows(listings.scrape_coverage(spark, source_dir)), counter(bf.scrape_coverage(source_dir)), "scrapes")
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_tag_trend(spark, source_dir):
+    assert_same(spark_rows(text.tag_trend_between_scrapes(spark, source_dir)), counter(bf.tag_trend(source_dir)), "tag trend")
