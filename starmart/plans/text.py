@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import normalize_tag, terms, word_count
+from starmart.functions import city_from_address, normalize_tag, terms, word_count
 from starmart.plans import staging
 from starmart.sources import keyed_docs
 from starmart.plans.listings import current_listings, listed_rating_per_name
@@ -194,6 +194,47 @@ def keyword_rating_effect(spark: SparkSession, source_dir: str, min_museums: int
     ).withColumn("effect", F.col("mean_with") - F.col("mean_without"))
 
 
+def review_keyword_by_city(spark: SparkSession, source_dir: str, min_museums: int = 5, k: int = 10) -> DataFrame:
+    """Review terms that set a city apart.
+
+    A name's cities are the non-null cities of its current listings (a name
+    listed in several cities counts in each).  Among the names whose reviews
+    hold at least one term and that have a city: per (city, term), museums_with is the names
+    of the city whose reviews use the term, city_share their share of the
+    city's reviewed names, overall_share the share of all reviewed names
+    using the term, and lift the ratio of the two.  Per city the k terms with
+    the highest lift among those used by at least ``min_museums`` names are
+    kept (ties by term).  A city's candidates are bounded by the vocabulary,
+    so the per-city window stays small even for a city with a third of the
+    museums."""
+    cities = current_listings(read_listing_lines(spark, source_dir)).select(
+        F.col("museum_name").alias("museum"), city_from_address("address").alias("city")
+    ).where(F.col("city").isNotNull()).distinct()
+    used = term_counts_per_name(spark, source_dir).select("museum", "term")
+    reviewed = cities.join(used.select("museum").distinct(), "museum")
+    per_city_names = reviewed.groupBy("city").agg(F.count(F.lit(1)).alias("__city_names"))
+    total_names = reviewed.select("museum").distinct().select(F.count(F.lit(1))).scalar()
+    overall = used.join(reviewed.select("museum").distinct(), "museum").groupBy("term").agg(
+        F.count(F.lit(1)).alias("__term_names")
+    )
+    per_city = used.join(reviewed, "museum").groupBy("city", "term").agg(F.count(F.lit(1)).alias("museums_with"))
+    scored = (
+        per_city.where(F.col("museums_with") >= min_museums)
+        .join(per_city_names, "city")
+        .join(overall, "term")
+        .select(
+            "city",
+            "term",
+            "museums_with",
+            (F.col("museums_with") / F.col("__city_names")).alias("city_share"),
+            (F.col("__term_names") / total_names).alias("overall_share"),
+        )
+        .withColumn("lift", F.col("city_share") / F.col("overall_share"))
+    )
+    rank = F.row_number().over(Window.partitionBy("city").orderBy(F.col("lift").desc(), F.col("term")))
+    return scored.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+
+
 def review_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews per name and their lengths in words."""
     reviews = staging.stage_reviews(spark, source_dir).where(F.col("review").isNotNull())

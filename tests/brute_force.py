@@ -424,3 +424,30 @@ def tag_trend(source_dir):
             share = c / len(names)
             out.append((dlv, t, c, share, prev, None if prev is None else share - prev))
     return out
+
+
+def review_keyword_by_city(source_dir, min_museums=5, k=10):
+    cities = defaultdict(set)
+    for (name, addr), _ in current_listings(source_dir).items():
+        c = city_of(addr)
+        if c is not None:
+            cities[name].add(c)
+    name_terms = defaultdict(set)
+    for name, pos, review in exploded(source_dir, "review"):
+        if review is not None:
+            name_terms[name].update(terms(review))
+    reviewed = {n for n in name_terms if n in cities and name_terms[n]}
+    city_names = Counter(c for n in reviewed for c in cities[n])
+    term_names = Counter(t for n in reviewed for t in name_terms[n])
+    per = Counter((c, t) for n in reviewed for c in cities[n] for t in name_terms[n])
+    out = defaultdict(list)
+    for (c, t), m in per.items():
+        if m >= min_museums:
+            cs = m / city_names[c]
+            os_ = term_names[t] / len(reviewed)
+            out[c].append((c, t, m, cs, os_, cs / os_))
+    rows = []
+    for c, items in out.items():
+        items.sort(key=lambda r: (-r[5], r[1]))
+        rows.extend((*r, i + 1) for i, r in enumerate(items[:k]))
+    return rows

@@ -251,3 +251,10 @@ def test_feed_and_scrape_reports(spark, source_dir):
 @pytest.mark.parametrize("source_dir", source_dirs())
 def test_tag_trend(spark, source_dir):
     assert_same(spark_rows(text.tag_trend_between_scrapes(spark, source_dir)), counter(bf.tag_trend(source_dir)), "tag trend")
+
+
+@pytest.mark.parametrize("source_dir", source_dirs())
+def test_review_keyword_by_city(spark, source_dir):
+    assert_same(
+        spark_rows(text.review_keyword_by_city(spark, source_dir)), counter(bf.review_keyword_by_city(source_dir)), "keywords"
+    )
