@@ -498,11 +498,12 @@ class StarWarehouse:
         if not path_exists(self.spark, self.log_path):
             return None, {}
         log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).where(F.col("run_key") == run_key)
-        rows = log.collect()
-        if not rows:
+        # Only the latest run's few stage records reach the driver.
+        latest = log.agg(F.max_by("run_id", "finished_at")).first()[0]
+        if latest is None:
             return None, {}
-        latest = max(rows, key=lambda r: r["finished_at"])["run_id"]
-        stages = {r["stage"]: json.loads(r["locations"]) for r in rows if r["run_id"] == latest}
+        rows = log.where(F.col("run_id") == latest).collect()
+        stages = {r["stage"]: json.loads(r["locations"]) for r in rows}
         if STAGES[-1][0] in stages:
             return None, {}
         return latest, stages
