@@ -142,3 +142,47 @@ def museum_weather_by_station(
         "distance_km",
         F.col("temperature").alias("weather"),
     )
+
+
+def _by_station_sql() -> str:
+    from starmart.plans.star import STAR_SQL_CTES
+    from starmart.plans.weather import CURRENT_READINGS_SQL
+
+    return STAR_SQL_CTES + rf"""
+    , readings AS ({CURRENT_READINGS_SQL}),
+    stations AS (
+      SELECT DISTINCT city, country, latitude, longitude,
+             CASE regexp_extract(latitude, '^([0-9]+(\.[0-9]+)?)([A-Z])$', 3)
+               WHEN 'N' THEN TRY_CAST(regexp_extract(latitude, '^([0-9]+(\.[0-9]+)?)([A-Z])$', 1) AS DOUBLE)
+               WHEN 'S' THEN -TRY_CAST(regexp_extract(latitude, '^([0-9]+(\.[0-9]+)?)([A-Z])$', 1) AS DOUBLE) END AS s_lat,
+             CASE regexp_extract(longitude, '^([0-9]+(\.[0-9]+)?)([A-Z])$', 3)
+               WHEN 'E' THEN TRY_CAST(regexp_extract(longitude, '^([0-9]+(\.[0-9]+)?)([A-Z])$', 1) AS DOUBLE)
+               WHEN 'W' THEN -TRY_CAST(regexp_extract(longitude, '^([0-9]+(\.[0-9]+)?)([A-Z])$', 1) AS DOUBLE) END AS s_lon
+      FROM readings WHERE country = 'United States'),
+    points AS (SELECT * FROM stations WHERE s_lat IS NOT NULL AND s_lon IS NOT NULL),
+    coords AS (
+      SELECT MuseumName AS museum_name, Address AS address, Latitude AS m_lat, Langtitude AS m_lon FROM (
+        SELECT *, row_number() OVER (PARTITION BY MuseumName, Address
+                                     ORDER BY loaded_at DESC, src_file DESC, TRY_CAST(mid AS BIGINT) DESC) AS rn
+        FROM museum_listings WHERE MuseumName IS NOT NULL AND Address IS NOT NULL) WHERE rn = 1),
+    located AS (
+      SELECT m.museum_id, m.museum_name, m.city_id, c.m_lat, c.m_lon FROM museum m
+      JOIN coords c ON m.museum_name = c.museum_name AND m.full_address = c.address
+      WHERE c.m_lat IS NOT NULL AND NOT isnan(c.m_lat) AND c.m_lon IS NOT NULL AND NOT isnan(c.m_lon)),
+    scored AS (
+      SELECT l.*, p.city, p.country, p.latitude, p.longitude,
+             sqrt(pow(p.s_lat - l.m_lat, 2) + pow((p.s_lon - l.m_lon) * cos(radians(l.m_lat)), 2)) AS d
+      FROM located l, points p),
+    best AS (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY museum_id ORDER BY d, city, latitude, longitude) AS rn
+                     FROM scored) WHERE rn = 1)
+    SELECT b.museum_id, b.museum_name, b.city_id, b.city AS station_city, b.latitude AS station_latitude,
+           b.longitude AS station_longitude, b.d * {KM_PER_DEGREE} AS distance_km, r.temperature AS weather
+    FROM best b LEFT JOIN readings r ON r.city = b.city AND r.country = b.country AND r.latitude = b.latitude
+         AND r.longitude = b.longitude AND r.dt = DATE '2012-10-01'
+    """
+
+
+# Plain SQL (DuckDB dialect) stating museum_weather_by_station for the default
+# country and run month, by comparing every museum with every station.
+WEATHER_BY_STATION_SQL = _by_station_sql()

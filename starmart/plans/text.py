@@ -345,3 +345,54 @@ def _text_sql():
     KEYWORD_RATING_EFFECT_SQL,
     DESCRIPTION_TOP_TERMS_SQL,
 ) = _text_sql()
+
+
+def _trend_and_city_sql():
+    from starmart.plans.listings import CURRENT_LISTINGS_SQL
+
+    trend = r"""
+    WITH docs AS (
+      SELECT src_file, body, regexp_extract(src_file, '^tag/([^/]+)/', 1) AS delivery FROM tag_docs
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+    members AS (SELECT d.src_file, d.delivery, e.id AS pos, e.key AS name, e.value AS list, e.type AS kind
+                FROM docs d, json_each(d.body) e),
+    bad AS (SELECT src_file FROM members WHERE kind NOT IN ('ARRAY', 'NULL')
+            UNION SELECT m.src_file FROM members m, json_each(m.list) i
+            WHERE m.kind = 'ARRAY' AND i.type NOT IN ('VARCHAR', 'NULL')),
+    latest AS (SELECT delivery, name, list FROM (
+                 SELECT *, row_number() OVER (PARTITION BY delivery, name ORDER BY src_file DESC, pos DESC) AS rn
+                 FROM members WHERE src_file NOT IN (SELECT src_file FROM bad)) WHERE rn = 1),
+    tags AS (SELECT DISTINCT l.delivery, l.name, lower(regexp_replace(i.value ->> '$', '^\s+|\s+$', '', 'g')) AS tag
+             FROM latest l, json_each(l.list) i WHERE json_type(l.list) = 'ARRAY'),
+    names AS (SELECT delivery, count(*) AS n FROM latest GROUP BY delivery),
+    seq AS (SELECT delivery, dense_rank() OVER (ORDER BY delivery) AS s FROM names),
+    shares AS (SELECT t.delivery, t.tag, count(*) AS museums, count(*) / any_value(n.n) AS share, any_value(q.s) AS s
+               FROM tags t JOIN names n USING (delivery) JOIN seq q USING (delivery)
+               WHERE t.tag IS NOT NULL AND t.tag <> '' GROUP BY t.delivery, t.tag)
+    SELECT a.delivery, a.tag, a.museums, a.share,
+           CASE WHEN a.s > 1 THEN coalesce(b.share, 0.0) END AS previous_share,
+           a.share - CASE WHEN a.s > 1 THEN coalesce(b.share, 0.0) END AS change
+    FROM shares a LEFT JOIN shares b ON a.tag = b.tag AND b.s = a.s - 1
+    """
+    by_city = REVIEW_TERM_COUNTS_SQL.split("SELECT term, count(*) AS occurrences")[0] + f"""
+    , cur AS ({CURRENT_LISTINGS_SQL}),
+    cities AS (SELECT DISTINCT museum_name AS museum,
+                      CASE WHEN len(string_split(address, ', ')) >= 2 THEN string_split(address, ', ')[-2] END AS city
+               FROM cur),
+    used AS (SELECT DISTINCT museum, term FROM terms),
+    reviewed AS (SELECT c.museum, c.city FROM cities c WHERE c.city IS NOT NULL AND c.museum IN (SELECT museum FROM used)),
+    city_names AS (SELECT city, count(*) AS n FROM reviewed GROUP BY city),
+    total AS (SELECT count(DISTINCT museum) AS n FROM reviewed),
+    overall AS (SELECT term, count(*) AS n FROM used WHERE museum IN (SELECT museum FROM reviewed) GROUP BY term),
+    per AS (SELECT r.city, u.term, count(*) AS museums_with FROM used u JOIN reviewed r ON u.museum = r.museum
+            GROUP BY r.city, u.term HAVING count(*) >= 5),
+    scored AS (SELECT p.city, p.term, p.museums_with, p.museums_with / c.n AS city_share, o.n / t.n AS overall_share,
+                      (p.museums_with / c.n) / (o.n / t.n) AS lift
+               FROM per p JOIN city_names c USING (city) JOIN overall o USING (term), total t)
+    SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY lift DESC, term) AS INTEGER) AS rank
+                   FROM scored) WHERE rank <= 10
+    """
+    return trend, by_city
+
+
+TAG_TREND_SQL, REVIEW_KEYWORD_BY_CITY_SQL = _trend_and_city_sql()

@@ -4,7 +4,7 @@ the same raw tables."""
 import duckdb
 import pytest
 
-from starmart.plans import exports, listings, quality, staging, star, text, weather
+from starmart.plans import exports, listings, quality, staging, star, stations, text, weather
 from tests.conftest import source_dirs
 from tests.frames import assert_same, duck_rows, spark_rows
 
@@ -66,6 +66,9 @@ CASES = [
     ("unmatched_keyed_names", quality.unmatched_keyed_names, quality.UNMATCHED_KEYED_NAMES_SQL),
     ("staging_reconciliation", staging.staging_reconciliation, staging.STAGING_RECONCILIATION_SQL),
     ("export_cleaned_files", exports.export_cleaned_files, exports.EXPORT_COUNTS_SQL),
+    ("tag_trend_between_scrapes", text.tag_trend_between_scrapes, text.TAG_TREND_SQL),
+    ("review_keyword_by_city", text.review_keyword_by_city, text.REVIEW_KEYWORD_BY_CITY_SQL),
+    ("museum_weather_by_station", stations.museum_weather_by_station, stations.WEATHER_BY_STATION_SQL),
 ]
 
 
