@@ -1,10 +1,12 @@
 """The star schema on a hand-checked example, and its edge cases."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.__main__ import main
 from starmart.plans import staging, star
 from tests import fixture_tables as ft
 
@@ -132,3 +134,27 @@ def test_build_reports_counts_and_nulls(spark, fixture_dir, tmp_path):
         "city": 4, "category": 4, "traveler": 5, "weather": 4, "museum": 9, "museum_fact": 10,
     }
     assert run.reports["fact_rows_with_null"] == 6
+
+
+def test_sample_rows_are_real_rows(spark, fixture_dir, tmp_path):
+    run = star.run_star(spark, fixture_dir, str(tmp_path / "wh"), report=False)
+    tables = {t: run.table(t) for t in star.STAR_TABLES}
+    samples = star.sample_rows(tables, n=3).collect()
+    by_table = {}
+    for r in samples:
+        by_table.setdefault(r.table_name, []).append(json.loads(r.row_json))
+    for name, df in tables.items():
+        actual = [{k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in row.asDict().items()} for row in df.collect()]
+        got = by_table.get(name, [])
+        assert len(got) == min(3, len(actual))
+        for obj in got:
+            assert set(obj) == set(df.columns)
+            assert obj in actual
+
+
+def test_command_line_build(spark, fixture_dir, tmp_path, capsys):
+    main(["build-star", "--source", fixture_dir, "--warehouse", str(tmp_path / "wh"), "--database", "cli_test"])
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["stages_run"] == ["staging", "dimensions", "lookups", "fact"]
+    assert out["reports"]["row_counts_after_fact"]["museum_fact"] == 10
+    assert spark.table("cli_test.museum_fact").count() == 10
