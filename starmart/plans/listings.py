@@ -198,7 +198,7 @@ def duplicate_museum_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def rated_current_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings joined to their main category by exact name."""
     current = latest_listing_upsert(spark, source_dir)
-    cats = staging.stage_categories(spark, source_dir).where(F.col("category").isNotNull())
+    cats = staging.staged_categories(spark, source_dir).where(F.col("category").isNotNull())
     return current.join(cats, current["museum_name"] == cats["museum"]).drop("museum")
 
 
@@ -237,7 +237,7 @@ def rating_histogram_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean stars from each rating histogram against the listed rating."""
     from starmart.schemas import RATING_LEVELS, RATING_STARS
 
-    ratings = staging.stage_ratings(spark, source_dir)
+    ratings = staging.staged_ratings(spark, source_dir)
     complete = F.lit(True)
     for level in RATING_LEVELS:
         complete = complete & F.col(level).isNotNull()
@@ -258,8 +258,8 @@ def rating_histogram_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def traveler_type_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Traveler counts per category and type, with each type's share."""
-    travelers = staging.stage_travelers(spark, source_dir)
-    cats = staging.stage_categories(spark, source_dir).where(F.col("category").isNotNull())
+    travelers = staging.staged_travelers(spark, source_dir)
+    cats = staging.staged_categories(spark, source_dir).where(F.col("category").isNotNull())
     joined = travelers.join(cats, "museum")
     totals = joined.groupBy("category", "type").agg(F.coalesce(F.sum("number"), F.lit(0)).cast("bigint").alias("total"))
     cat_total = F.sum("total").over(Window.partitionBy("category"))
@@ -269,7 +269,7 @@ def traveler_type_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_distinct_names_per_city(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and estimated distinct names per city of the staged listings
     (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    staged = staging.stage_museums(spark, source_dir)
+    staged = staging.staged_museums(spark, source_dir)
     return staged.groupBy("city").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("museumname", rsd).alias("distinct_names")
     )
@@ -284,8 +284,8 @@ def sample_museums_by_category(
     The draw is a hash of the seed and the row's values, not a per-partition
     random stream, so the sample does not depend on input order or layout.
     """
-    staged = staging.stage_museums(spark, source_dir)
-    cats = staging.stage_categories(spark, source_dir).where(F.col("category").isNotNull())
+    staged = staging.staged_museums(spark, source_dir)
+    cats = staging.staged_categories(spark, source_dir).where(F.col("category").isNotNull())
     rows = staged.join(cats, staged["museumname"] == cats["museum"]).select(
         "category", "museumname", "rating", "city", "address"
     )

@@ -16,7 +16,7 @@ from starmart.functions import city_from_address, first_element, unpivot_positio
 from starmart.functions.text import is_valid_number
 from starmart.schemas import RATING_LEVELS, TRAVELER_TYPES
 from starmart.sources import keyed_docs
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, scratch_dir
 from starmart.sources.raw import read_keyed_docs, read_listing_lines, read_weather_lines
 
 DEFAULT_COUNTRY = "United States"
@@ -49,7 +49,7 @@ def clean_museums(lines: DataFrame) -> DataFrame:
     return complete.distinct()
 
 
-def stage_museums(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_museums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged museums over every scrape: one row per distinct complete
     (museumname, rating, city, address)."""
     return clean_museums(read_listing_lines(spark, source_dir))
@@ -71,7 +71,7 @@ def clean_weather(lines: DataFrame, country: str, since: dt.date | str) -> DataF
     ).distinct()
 
 
-def stage_weather(
+def staged_weather(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, since: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
     """Staged weather: distinct (dt, temperature, city, country) of one country."""
@@ -105,33 +105,33 @@ def explode_items(latest: DataFrame, value_col: str) -> DataFrame:
     ).select("museum", (F.col("position") + 1).cast("int").alias("position"), value_col)
 
 
-def stage_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged categories: one (museum, first listed category) row per document name."""
     return clean_categories(latest_doc_entries(spark, source_dir, "category"))
 
 
-def stage_travelers(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_travelers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged travelers: five (museum, type, number) rows per document name."""
     return clean_travelers(latest_doc_entries(spark, source_dir, "traveler"))
 
 
-def stage_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per name with its five rating-histogram counts."""
     latest = latest_doc_entries(spark, source_dir, "rating")
     return latest.select(F.col("name").alias("museum"), *widen_positions("items", RATING_LEVELS))
 
 
-def stage_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged tags: one row per name and tag position, tags as written."""
     return explode_items(latest_doc_entries(spark, source_dir, "tag"), "tag")
 
 
-def stage_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged quotes: one row per name and quote position, text as decoded."""
     return explode_items(latest_doc_entries(spark, source_dir, "quote"), "quote")
 
 
-def stage_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged reviews: one row per name and review position, whole texts."""
     return explode_items(latest_doc_entries(spark, source_dir, "review"), "review")
 
@@ -180,9 +180,9 @@ def staging_reconciliation(
 
     parts = [
         measure("museum", "raw_rows", rows(read_listing_lines(spark, source_dir))),
-        measure("museum", "staged_rows", rows(stage_museums(spark, source_dir))),
+        measure("museum", "staged_rows", rows(staged_museums(spark, source_dir))),
         measure("weather", "raw_rows", rows(read_weather_lines(spark, source_dir))),
-        measure("weather", "staged_rows", rows(stage_weather(spark, source_dir, country, since))),
+        measure("weather", "staged_rows", rows(staged_weather(spark, source_dir, country, since))),
     ]
     for source, rows_per_name in (("category", 1), ("traveler", len(TRAVELER_TYPES))):
         # One parse per document set serves all three of its measures.
@@ -336,4 +336,78 @@ def _reconciliation_sql() -> str:
     """
 
 
-STAGING_RECONCILIATION_SQL = _reconciliation_sql()
\ No newline at end of file
+STAGING_RECONCILIATION_SQL = _reconciliation_sql()
+
+# ---------------------------------------------------------------- staging jobs
+# The jobs below run the builders above and store what they produce: each
+# staged table is written as Parquet (to ``output_dir``, or a new folder under
+# the checkpoint root) and returned as read back, and the category and
+# traveler jobs first set aside the document bodies that do not parse, with
+# their src_file and loaded_at, in ``quarantine_dir``.
+
+
+def _store(df: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
+    spark = df.sparkSession
+    target = output_dir or scratch_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _quarantine(spark: SparkSession, source_dir: str, dataset: str, quarantine_dir: str | None) -> None:
+    target = quarantine_dir or scratch_dir(spark, f"quarantine-{dataset}")
+    bad = keyed_docs.parse_docs(read_keyed_docs(spark, source_dir, dataset)).where(~F.col("valid"))
+    bad.select("src_file", "loaded_at", "body").write.mode("errorifexists").parquet(target)
+
+
+def stage_museums(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store staging_museum (see ``staged_museums``)."""
+    return _store(staged_museums(spark, source_dir), output_dir, "staging_museum")
+
+
+def stage_weather(
+    spark: SparkSession,
+    source_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    since: dt.date | str = DEFAULT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build and store staging_weather (see ``staged_weather``)."""
+    return _store(staged_weather(spark, source_dir, country, since), output_dir, "staging_weather")
+
+
+def stage_categories(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Set aside unparseable category bodies, then build and store
+    staging_category (see ``staged_categories``)."""
+    _quarantine(spark, source_dir, "category", quarantine_dir)
+    return _store(staged_categories(spark, source_dir), output_dir, "staging_category")
+
+
+def stage_travelers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Set aside unparseable traveler bodies, then build and store
+    staging_traveler (see ``staged_travelers``)."""
+    _quarantine(spark, source_dir, "traveler", quarantine_dir)
+    return _store(staged_travelers(spark, source_dir), output_dir, "staging_traveler")
+
+
+def stage_ratings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the staged rating histograms (see ``staged_ratings``)."""
+    return _store(staged_ratings(spark, source_dir), output_dir, "staging_rating")
+
+
+def stage_tags(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the staged tags (see ``staged_tags``)."""
+    return _store(staged_tags(spark, source_dir), output_dir, "staging_tag")
+
+
+def stage_quotes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the staged quotes (see ``staged_quotes``)."""
+    return _store(staged_quotes(spark, source_dir), output_dir, "staging_quote")
+
+
+def stage_reviews(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the staged reviews (see ``staged_reviews``)."""
+    return _store(staged_reviews(spark, source_dir), output_dir, "staging_review")

@@ -156,10 +156,10 @@ class StagedSources:
     @classmethod
     def from_raw(cls, spark: SparkSession, source_dir: str, country: str, run_date: dt.date) -> "StagedSources":
         return cls(
-            museums=staging.stage_museums(spark, source_dir),
-            weather=staging.stage_weather(spark, source_dir, country, run_date),
-            categories=staging.stage_categories(spark, source_dir),
-            travelers=staging.stage_travelers(spark, source_dir),
+            museums=staging.staged_museums(spark, source_dir),
+            weather=staging.staged_weather(spark, source_dir, country, run_date),
+            categories=staging.staged_categories(spark, source_dir),
+            travelers=staging.staged_travelers(spark, source_dir),
         )
 
     def materialized(self) -> "CheckpointedSources":
@@ -267,12 +267,12 @@ def star_model(spark: SparkSession, source_dir: str, country: str, run_date: dt.
 
 def dim_city(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """The city dimension built from the raw listings."""
-    return build_city_dim(staging.stage_museums(spark, source_dir), country)
+    return build_city_dim(staging.staged_museums(spark, source_dir), country)
 
 
 def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category dimension built from the raw category documents."""
-    return build_category_dim(staging.stage_categories(spark, source_dir))
+    return build_category_dim(staging.staged_categories(spark, source_dir))
 
 
 def dim_traveler(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,7 +282,7 @@ def dim_traveler(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_traveler_observed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The traveler dimension of the types found in the staged traveler rows."""
-    return build_traveler_dim_observed(staging.stage_travelers(spark, source_dir))
+    return build_traveler_dim_observed(staging.staged_travelers(spark, source_dir))
 
 
 def dim_weather(

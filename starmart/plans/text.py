@@ -21,7 +21,7 @@ from starmart.sources.raw import read_keyed_docs, read_listing_lines
 
 def normalized_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged tags trimmed and lower-cased, empty and null tags dropped."""
-    tags = staging.stage_tags(spark, source_dir).select("museum", normalize_tag("tag").alias("tag"))
+    tags = staging.staged_tags(spark, source_dir).select("museum", normalize_tag("tag").alias("tag"))
     return tags.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
 
 
@@ -138,7 +138,7 @@ def tag_association_rules(
 
 def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """(museum, position, term) for every term occurrence of every review."""
-    reviews = staging.stage_reviews(spark, source_dir).where(F.col("review").isNotNull())
+    reviews = staging.staged_reviews(spark, source_dir).where(F.col("review").isNotNull())
     return reviews.select("museum", "position", F.explode(terms("review")).alias("term"))
 
 
@@ -176,7 +176,7 @@ def keyword_rating_effect(spark: SparkSession, source_dir: str, min_museums: int
     """Mean listed rating of names whose reviews use a term against the rest."""
     rated = listed_rating_per_name(spark, source_dir)
     per_name_terms = term_counts_per_name(spark, source_dir).select("museum", "term")
-    reviewed = staging.stage_reviews(spark, source_dir).where(F.col("review").isNotNull()).select("museum")
+    reviewed = staging.staged_reviews(spark, source_dir).where(F.col("review").isNotNull()).select("museum")
     population = rated.join(reviewed, rated["museum_name"] == reviewed["museum"], "left_semi")
     totals = population.agg(F.count(F.lit(1)).alias("__n"), F.sum("listed_rating").alias("__s"))
     with_rating = per_name_terms.join(population, per_name_terms["museum"] == population["museum_name"])
@@ -237,7 +237,7 @@ def review_keyword_by_city(spark: SparkSession, source_dir: str, min_museums: in
 
 def review_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews per name and their lengths in words."""
-    reviews = staging.stage_reviews(spark, source_dir).where(F.col("review").isNotNull())
+    reviews = staging.staged_reviews(spark, source_dir).where(F.col("review").isNotNull())
     words = reviews.select("museum", word_count("review").cast("bigint").alias("__w"))
     return words.groupBy("museum").agg(
         F.count(F.lit(1)).alias("reviews"),

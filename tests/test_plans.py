@@ -19,21 +19,21 @@ def plan_of(df) -> str:
 
 
 def test_weather_filters_reach_the_scan(spark):
-    plan = plan_of(staging.stage_weather(spark, source_dirs()[0]))
+    plan = plan_of(staging.staged_weather(spark, source_dirs()[0]))
     assert "PushedFilters: [IsNotNull(Country), IsNotNull(dt), EqualTo(Country,United States), GreaterThanOrEqual(dt,2012-10-01)]" in plan
     assert "ReadSchema: struct<dt:date,AverageTemperature:double,City:string,Country:string>" in plan
 
 
 def test_listing_scan_reads_only_used_columns(spark):
-    plan = plan_of(staging.stage_museums(spark, source_dirs()[0]))
+    plan = plan_of(staging.staged_museums(spark, source_dirs()[0]))
     assert "ReadSchema: struct<Address:string,MuseumName:string,Rating:double>" in plan
 
 
 def test_no_python_in_hot_jobs(spark):
     sd = source_dirs()[0]
     for df in (
-        staging.stage_travelers(spark, sd),
-        staging.stage_reviews(spark, sd),
+        staging.staged_travelers(spark, sd),
+        staging.staged_reviews(spark, sd),
         listings.latest_listing_upsert(spark, sd),
         weather.rolling_12_month_mean(spark, sd),
         text.review_term_counts(spark, sd),
