@@ -353,10 +353,14 @@ def _store(df: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _quarantine(spark: SparkSession, source_dir: str, dataset: str, quarantine_dir: str | None) -> None:
+def _quarantined_latest(spark: SparkSession, source_dir: str, dataset: str, quarantine_dir: str | None) -> DataFrame:
+    """Parse a document set once: write its invalid bodies to the quarantine
+    and return the surviving entries of the valid ones."""
+    checkpoint_root(spark)
+    parsed = keyed_docs.parse_docs(read_keyed_docs(spark, source_dir, dataset)).checkpoint(eager=True)
     target = quarantine_dir or scratch_dir(spark, f"quarantine-{dataset}")
-    bad = keyed_docs.parse_docs(read_keyed_docs(spark, source_dir, dataset)).where(~F.col("valid"))
-    bad.select("src_file", "loaded_at", "body").write.mode("errorifexists").parquet(target)
+    parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body").write.mode("errorifexists").parquet(target)
+    return keyed_docs.latest_of(keyed_docs.entries_of_parsed(parsed))
 
 
 def stage_museums(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -380,8 +384,8 @@ def stage_categories(
 ) -> DataFrame:
     """Set aside unparseable category bodies, then build and store
     staging_category (see ``staged_categories``)."""
-    _quarantine(spark, source_dir, "category", quarantine_dir)
-    return _store(staged_categories(spark, source_dir), output_dir, "staging_category")
+    latest = _quarantined_latest(spark, source_dir, "category", quarantine_dir)
+    return _store(clean_categories(latest), output_dir, "staging_category")
 
 
 def stage_travelers(
@@ -389,8 +393,8 @@ def stage_travelers(
 ) -> DataFrame:
     """Set aside unparseable traveler bodies, then build and store
     staging_traveler (see ``staged_travelers``)."""
-    _quarantine(spark, source_dir, "traveler", quarantine_dir)
-    return _store(staged_travelers(spark, source_dir), output_dir, "staging_traveler")
+    latest = _quarantined_latest(spark, source_dir, "traveler", quarantine_dir)
+    return _store(clean_travelers(latest), output_dir, "staging_traveler")
 
 
 def stage_ratings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

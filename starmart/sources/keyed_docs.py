@@ -80,9 +80,14 @@ def latest_entries(docs: DataFrame) -> DataFrame:
 
     Columns: name, items, src_file, pos.
     """
+    return latest_of(entries(docs))
+
+
+def latest_of(all_entries: DataFrame) -> DataFrame:
+    """``latest_entries`` from rows already produced by ``entries``."""
     winner = F.max_by(F.struct("items", "src_file", "pos"), F.struct("src_file", "pos"))
     return (
-        entries(docs)
+        all_entries
         .groupBy("name")
         .agg(winner.alias("w"))
         .select("name", "w.items", "w.src_file", "w.pos")
