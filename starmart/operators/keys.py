@@ -77,3 +77,28 @@ def global_rank(df: DataFrame, rank_col: str, value: str, descending: bool = Tru
         (F.col(_BEFORE) + F.coalesce(F.sum("__n").over(inside), F.lit(0)) + 1).cast("int").alias(rank_col),
     )
     return df.join(ranks, df[value].eqNullSafe(ranks[value])).drop(ranks[value])
+
+
+def with_running_total(
+    df: DataFrame, total_col: str, weight: str, order_by: Sequence[Column], partitions: int | None = None
+) -> DataFrame:
+    """Add ``total_col`` (long): the sum of ``weight`` over all rows before each row.
+
+    With a weight of one this is a row's place, from 0, in the total order.
+    The order is laid out as for dense ids; a running sum inside each range
+    partition is added to the total of the partitions before it.
+    """
+    laid_out = _ordered_layout(df, order_by, partitions)
+    offsets = _offsets(laid_out, F.col(weight))
+    inside = Window.partitionBy(_PID).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col(_BEFORE) + F.coalesce(F.sum(weight).over(inside), F.lit(0))
+    return laid_out.join(F.broadcast(offsets), _PID).select(*df.columns, total.cast("long").alias(total_col))
+
+
+def with_positions(df: DataFrame, position_col: str, order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Add ``position_col`` (long): each row's place, from 0, in the total order ``order_by``."""
+    laid_out = _ordered_layout(df, order_by, partitions)
+    offsets = _offsets(laid_out, F.lit(1))
+    return laid_out.join(F.broadcast(offsets), _PID).select(
+        *df.columns, (F.col(_BEFORE) + F.col(_PLACE)).alias(position_col)
+    )
