@@ -10,11 +10,12 @@ in place.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -23,7 +24,21 @@ from tokenizers.pre_tokenizers import ByteLevel
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: White space next to white space, where a cut before a space could be wrong.
 SPACE_RUN = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}][\s\p{Z}\x{85}\x{1c}-\x{1f}]"
-CACHED_WORDS = 700_000
+#: How the byte-level tokenizer that keeps spaces splits a text.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CACHED_WORDS = 500_000
+
+
+def byte_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same byte-level vocabulary for tiktoken, which encodes words about three
+    times as fast.  Ids are merge ranks in both; special tokens are left out."""
+    shown = set(ByteLevel.alphabet())
+    hidden = [b for b in range(256) if chr(b) not in shown]  # shown as the letters from 256 on
+    byte_of = {chr(b): b for b in range(256) if chr(b) in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if byte_of.keys() >= set(token)}
+    ranks = {token: i for token, i in ranks.items() if not token.startswith(b"<|")}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class WordwiseTokenizer:
@@ -43,30 +58,37 @@ class WordwiseTokenizer:
         latin = [chr(c) for c in (32, *range(0xC0, 0x100))]
         self.letters = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in latin})
         self.space = self.letters[32]
-        self.known: dict[str, list[int]] = {}
+        self.ranks = byte_ranks(self.tokenizer) if self.keeps_space else None
+        self.known: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         shown = piece.replace(" ", self.space) if piece.isascii() else piece.translate(self.letters)
-        return [t.id for t in self.model.tokenize(shown)]
+        return array("i", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 4-byte integers; known words are only looked up."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known, odd = self.known, []
-        for word in words:
-            if word in known:
-                continue
-            if m := PLAIN_WORD.fullmatch(word):
+        known = self.known
+        found = list(map(known.get, words))
+        odd = []
+        encode = self.ranks.encode_ordinary if self.ranks else None
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            word = words[i]
+            if encode and "<|" not in word:
+                found[i] = known[word] = array("i", encode(word)).tobytes()
+            elif m := PLAIN_WORD.fullmatch(word):
                 letters, marks = m.groups()
                 ids = self._piece(letters.lower() if self.lower else letters)
                 if marks:
                     ids += known.get(marks) or known.setdefault(marks, self._piece(marks))
-                known[word] = ids
+                found[i] = known[word] = ids
             else:
-                odd.append(word)
-        for word, e in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False), strict=True):
-            known[word] = e.ids
-        return [known[w] for w in words]
+                odd.append(i)
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in odd], add_special_tokens=False)
+        for i, e in zip(odd, encoded, strict=True):
+            found[i] = known[words[i]] = array("i", e.ids).tobytes()
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, starts): text i has ``ids[starts[i]:starts[i + 1]]``; a null text has none."""
@@ -85,8 +107,8 @@ class WordwiseTokenizer:
         encoded = split.flatten().dictionary_encode()
         codes = encoded.indices.to_numpy(zero_copy_only=False)
         per_word = self._word_ids(encoded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, per_word), np.int32, len(per_word))
-        flat = np.fromiter(chain.from_iterable(per_word), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, per_word), np.int32, len(per_word)) // 4
+        flat = np.frombuffer(b"".join(per_word), np.int32)
         first = np.cumsum(sizes) - sizes
         counts = sizes[codes]
         ends = np.cumsum(counts)
