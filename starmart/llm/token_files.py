@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starmart.llm.tokenizing import WordwiseTokenizer
 from starmart.llm.words import text_slices
@@ -93,7 +94,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(offsets), "part").select("doc_id", start, "n_tokens", "ids")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """Checksum of a list of ids as little-endian unsigned 32-bit integers."""
     return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
