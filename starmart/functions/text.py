@@ -45,13 +45,13 @@ def parse_count(item: Column | str) -> Column:
     out-of-range values and other text give null.
     """
     cleaned = F.regexp_replace(strip_ws(item), ",", "")
-    return F.when(cleaned.rlike(r"^[+-]?[0-9]+$"), cleaned.try_cast("int"))
+    return F.when(cleaned.rlike(r"^[+-]?[0-9]+\z"), cleaned.try_cast("int"))
 
 
 def parse_review_count(text: Column | str) -> Column:
     """A listing review count such as '6,309' as a 64-bit integer, else null."""
     cleaned = F.regexp_replace(_col(text), ",", "")
-    return F.when(cleaned.rlike(r"^[0-9]+$"), cleaned.try_cast("bigint"))
+    return F.when(cleaned.rlike(r"^[0-9]+\z"), cleaned.try_cast("bigint"))
 
 
 def is_valid_number(c: Column | str) -> Column:

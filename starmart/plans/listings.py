@@ -48,9 +48,21 @@ def current_listings(lines: DataFrame, with_description: bool = False) -> DataFr
     return latest_by_key(keyed_lines(lines), LISTING_KEY, line_order(), values)
 
 
-def latest_listing_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current listing table: newest scrape wins per name and address."""
-    return current_listings(read_listing_lines(spark, source_dir))
+def latest_listing_upsert(
+    spark: SparkSession, source_dir: str, table_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the source's lines into the current-listing table: newest scrape wins per name and address.
+
+    ``table_dir`` is the table as an earlier call stored it (none at first);
+    the merged table is stored in the new folder ``output_dir`` and returned.
+    """
+    lines = read_listing_lines(spark, source_dir)
+    if table_dir is None:
+        values = ["rating", "review_count", "fee", "loaded_at", "src_file", "mid_order"]
+        merged = latest_by_key(keyed_lines(lines), LISTING_KEY, line_order(), values)
+    else:
+        merged = merge_current_listings(spark.read.parquet(table_dir), lines)
+    return staging.store_table(merged, output_dir, "current-listings").drop("src_file", "mid_order")
 
 
 def listing_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +167,7 @@ def review_growth_between_scrapes(spark: SparkSession, source_dir: str) -> DataF
 
 def current_with_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings with the city derived from the address."""
-    return latest_listing_upsert(spark, source_dir).withColumn("city", city_from_address("address"))
+    return current_listings(read_listing_lines(spark, source_dir)).withColumn("city", city_from_address("address"))
 
 
 def city_museum_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +209,7 @@ def duplicate_museum_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rated_current_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings joined to their main category by exact name."""
-    current = latest_listing_upsert(spark, source_dir)
+    current = current_listings(read_listing_lines(spark, source_dir))
     cats = staging.staged_categories(spark, source_dir).where(F.col("category").isNotNull())
     return current.join(cats, current["museum_name"] == cats["museum"]).drop("museum")
 
@@ -229,7 +241,7 @@ def category_city_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listed_rating_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean valid current rating per exact museum name."""
-    current = latest_listing_upsert(spark, source_dir).where(is_valid_number("rating"))
+    current = current_listings(read_listing_lines(spark, source_dir)).where(is_valid_number("rating"))
     return current.groupBy("museum_name").agg(F.avg("rating").alias("listed_rating"))
 
 

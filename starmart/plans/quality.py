@@ -19,7 +19,7 @@ from starmart.sources import keyed_docs
 from starmart.sources.raw import read_keyed_docs, read_listing_lines
 
 # ReviewCount as digits in groups of three separated by commas, or plain digits.
-REVIEW_COUNT_PATTERN = r"^([0-9]{1,3}(,[0-9]{3})*|[0-9]+)$"
+REVIEW_COUNT_PATTERN = r"^([0-9]{1,3}(,[0-9]{3})*|[0-9]+)\z"
 
 
 def flag_listing_lines(lines: DataFrame) -> DataFrame:

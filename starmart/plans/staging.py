@@ -346,7 +346,7 @@ STAGING_RECONCILIATION_SQL = _reconciliation_sql()
 # their src_file and loaded_at, in ``quarantine_dir``.
 
 
-def _store(df: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
+def store_table(df: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
     spark = df.sparkSession
     target = output_dir or scratch_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(target)
@@ -365,7 +365,7 @@ def _quarantined_latest(spark: SparkSession, source_dir: str, dataset: str, quar
 
 def stage_museums(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store staging_museum (see ``staged_museums``)."""
-    return _store(staged_museums(spark, source_dir), output_dir, "staging_museum")
+    return store_table(staged_museums(spark, source_dir), output_dir, "staging_museum")
 
 
 def stage_weather(
@@ -376,7 +376,7 @@ def stage_weather(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build and store staging_weather (see ``staged_weather``)."""
-    return _store(staged_weather(spark, source_dir, country, since), output_dir, "staging_weather")
+    return store_table(staged_weather(spark, source_dir, country, since), output_dir, "staging_weather")
 
 
 def stage_categories(
@@ -385,7 +385,7 @@ def stage_categories(
     """Set aside unparseable category bodies, then build and store
     staging_category (see ``staged_categories``)."""
     latest = _quarantined_latest(spark, source_dir, "category", quarantine_dir)
-    return _store(clean_categories(latest), output_dir, "staging_category")
+    return store_table(clean_categories(latest), output_dir, "staging_category")
 
 
 def stage_travelers(
@@ -394,24 +394,24 @@ def stage_travelers(
     """Set aside unparseable traveler bodies, then build and store
     staging_traveler (see ``staged_travelers``)."""
     latest = _quarantined_latest(spark, source_dir, "traveler", quarantine_dir)
-    return _store(clean_travelers(latest), output_dir, "staging_traveler")
+    return store_table(clean_travelers(latest), output_dir, "staging_traveler")
 
 
 def stage_ratings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the staged rating histograms (see ``staged_ratings``)."""
-    return _store(staged_ratings(spark, source_dir), output_dir, "staging_rating")
+    return store_table(staged_ratings(spark, source_dir), output_dir, "staging_rating")
 
 
 def stage_tags(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the staged tags (see ``staged_tags``)."""
-    return _store(staged_tags(spark, source_dir), output_dir, "staging_tag")
+    return store_table(staged_tags(spark, source_dir), output_dir, "staging_tag")
 
 
 def stage_quotes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the staged quotes (see ``staged_quotes``)."""
-    return _store(staged_quotes(spark, source_dir), output_dir, "staging_quote")
+    return store_table(staged_quotes(spark, source_dir), output_dir, "staging_quote")
 
 
 def stage_reviews(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the staged reviews (see ``staged_reviews``)."""
-    return _store(staged_reviews(spark, source_dir), output_dir, "staging_review")
+    return store_table(staged_reviews(spark, source_dir), output_dir, "staging_review")

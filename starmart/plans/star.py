@@ -254,25 +254,25 @@ class StarModel:
         )
 
     @property
-    def museum_fact(self) -> DataFrame:
+    def museum_fact(self, output_dir: str | None = None) -> DataFrame:
         return self._get("museum_fact", lambda: build_fact(self.museum, self.weather, self.traveler, self.run_date))
 
 
 def star_model(spark: SparkSession, source_dir: str, country: str, run_date: dt.date | str) -> StarModel:
     """Dimensions and fact over the staged sources, built lazily; the staged
-    sources are checkpointed first so each raw input is parsed once."""
+    sources are checkpointed first so each raw input is parsed once; stored as table ``museum_fact`` and returned as stored."""
     d = as_date(run_date)
     return StarModel(StagedSources.from_raw(spark, source_dir, country, d).materialized(), country, d, spark)
 
 
-def dim_city(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The city dimension built from the raw listings."""
-    return build_city_dim(staging.staged_museums(spark, source_dir), country)
+def dim_city(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, output_dir: str | None = None) -> DataFrame:
+    """The city dimension built from the raw listings; stored as table ``city`` and returned as stored."""
+    return staging.store_table(build_city_dim(staging.staged_museums(spark, source_dir), country), output_dir, "city")
 
 
-def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The category dimension built from the raw category documents."""
-    return build_category_dim(staging.staged_categories(spark, source_dir))
+def dim_category(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The category dimension built from the raw category documents; stored as table ``category`` and returned as stored."""
+    return staging.store_table(build_category_dim(staging.staged_categories(spark, source_dir)), output_dir, "category")
 
 
 def dim_traveler(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,22 +286,23 @@ def dim_traveler_observed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_weather(
-    spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
+    spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The weather dimension for a country and run month."""
-    return star_model(spark, source_dir, country, run_date).weather
+    """The weather dimension for a country and run month; stored as table ``weather`` and returned as stored."""
+    return staging.store_table(star_model(spark, source_dir, country, run_date).weather, output_dir, "weather")
 
 
-def dim_museum(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The museum dimension for the default country and run month."""
-    return star_model(spark, source_dir, DEFAULT_COUNTRY, DEFAULT_DATE).museum
+def dim_museum(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The museum dimension for the default country and run month; stored as table ``museum`` and returned as stored."""
+    return staging.store_table(star_model(spark, source_dir, DEFAULT_COUNTRY, DEFAULT_DATE).museum, output_dir, "museum")
 
 
 def museum_fact(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
     """The museum fact table for a country and run month."""
-    return star_model(spark, source_dir, country, run_date).museum_fact
+    return staging.store_table(star_model(spark, source_dir, country, run_date).museum_fact, output_dir, "museum_fact")
 
 
 def null_audit(fact: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def fact_null_audit(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
     """Fact rows with a null in any column after fact_id."""
-    return null_audit(museum_fact(spark, source_dir, country, run_date))
+    return null_audit(star_model(spark, source_dir, country, run_date).museum_fact)
 
 
 def museums_without_weather(

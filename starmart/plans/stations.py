@@ -27,9 +27,9 @@ from starmart.operators.latest import latest_by_key
 from starmart.plans import star
 from starmart.plans.listings import LISTING_KEY, line_order
 from starmart.plans.staging import DEFAULT_COUNTRY, DEFAULT_DATE, as_date
-from starmart.plans.weather import STATION, weather_latest_upsert
+from starmart.plans.weather import STATION, current_readings
 from starmart.session import checkpoint_root
-from starmart.sources.raw import read_listing_lines
+from starmart.sources.raw import read_listing_lines, read_weather_lines
 
 KM_PER_DEGREE = 111.195
 
@@ -43,7 +43,7 @@ def parse_coordinate(text, positive: str, negative: str):
 
 def station_points(spark: SparkSession, source_dir: str, country: str) -> DataFrame:
     """Distinct stations of a country with numeric coordinates."""
-    current = weather_latest_upsert(spark, source_dir).where(F.col("country") == country)
+    current = current_readings(read_weather_lines(spark, source_dir)).where(F.col("country") == country)
     stations = current.select(*STATION).distinct()
     return stations.select(
         *STATION,
@@ -129,7 +129,7 @@ def museum_weather_by_station(
     museums = museum_points(spark, source_dir, model.museum)
     stations = station_points(spark, source_dir, country)
     nearest = nearest_stations(museums, stations)
-    month = weather_latest_upsert(spark, source_dir).where((F.col("country") == country) & (F.col("dt") == F.lit(d)))
+    month = current_readings(read_weather_lines(spark, source_dir)).where((F.col("country") == country) & (F.col("dt") == F.lit(d)))
     with_reading = nearest.join(month.select(*STATION, "temperature"), STATION, "left")
     named = museums.select("museum_id", "museum_name", "city_id").join(with_reading, "museum_id")
     return named.select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import is_valid_number, strip_ws
 from starmart.operators.latest import latest_by_key
-from starmart.plans.staging import STAGED_WEATHER_SQL
+from starmart.plans.staging import STAGED_WEATHER_SQL, store_table
 from starmart.session import scratch_dir
 from starmart.sources.raw import read_weather_lines
 
@@ -62,14 +62,26 @@ def merge_current_readings(current: DataFrame, lines: DataFrame) -> DataFrame:
     return latest_by_key(both, [*STATION, "dt"], reading_order(), ["temperature", "uncertainty", "loaded_at", "src_file"])
 
 
-def weather_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current-readings table: one row per station and month."""
-    return current_readings(read_weather_lines(spark, source_dir))
+def weather_latest_upsert(
+    spark: SparkSession, source_dir: str, table_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the source's lines into the current-readings table: one row per station and month.
+
+    ``table_dir`` is the table as an earlier call stored it (none at first);
+    the merged table is stored in the new folder ``output_dir`` and returned.
+    """
+    lines = read_weather_lines(spark, source_dir)
+    if table_dir is None:
+        values = ["temperature", "uncertainty", "loaded_at", "src_file"]
+        merged = latest_by_key(reading_rows(lines), [*STATION, "dt"], reading_order(), values)
+    else:
+        merged = merge_current_readings(spark.read.parquet(table_dir), lines)
+    return store_table(merged, output_dir, "current-readings").drop("src_file")
 
 
 def valid_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current readings whose temperature is neither null nor NaN."""
-    return weather_latest_upsert(spark, source_dir).where(is_valid_number("temperature"))
+    return current_readings(read_weather_lines(spark, source_dir)).where(is_valid_number("temperature"))
 
 
 def city_monthly_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,7 +154,7 @@ def year_over_year_change(spark: SparkSession, source_dir: str) -> DataFrame:
     An equi-join on (station, year - 1, month, day): a reading on a day that
     did not exist a year earlier (29 February) has no previous reading.
     """
-    current = weather_latest_upsert(spark, source_dir)
+    current = current_readings(read_weather_lines(spark, source_dir))
     now = current.where(is_valid_number("temperature")).select(
         *STATION,
         "dt",
@@ -222,8 +234,8 @@ def flag_weather_lines(lines: DataFrame) -> DataFrame:
     A repeated line (equal in every column to an earlier line of its file)
     contributes one 'repeated_line' row per extra copy.
     """
-    coord_lat = F.col("Latitude").rlike(r"^[0-9]+\.[0-9]{2}[NS]$")
-    coord_lon = F.col("Longitude").rlike(r"^[0-9]+\.[0-9]{2}[EW]$")
+    coord_lat = F.col("Latitude").rlike(r"^[0-9]+\.[0-9]{2}[NS]\z")
+    coord_lon = F.col("Longitude").rlike(r"^[0-9]+\.[0-9]{2}[EW]\z")
     checks = {
         "no_date": F.col("dt").isNull(),
         "mid_month": F.col("dt").isNotNull() & (F.dayofmonth("dt") != 1),
@@ -390,7 +402,7 @@ flags AS (
   UNION ALL SELECT src_file, 'repeated_line' FROM (
      SELECT src_file, count(*) - 1 AS extra FROM lines
      GROUP BY dt, AverageTemperature, AverageTemperatureUncertainty, City, Country, Latitude, Longitude, src_file, loaded_at
-     HAVING count(*) > 1), range(1, 1000) r(i) WHERE r.i <= extra)
+     HAVING count(*) > 1), unnest(range(extra)))
 SELECT src_file, reason, count(*) AS row_count FROM flags GROUP BY src_file, reason
 """
 

@@ -29,12 +29,7 @@ from pyspark.sql import types as T
 # Field names of the wrapper; the control character keeps them apart from any
 # key a document could hold.
 _DOC_FIELD, _END_FIELD = "\u0001doc", "\u0001end"
-_WRAPPED_SCHEMA = T.StructType(
-    [
-        T.StructField(_DOC_FIELD, T.MapType(T.StringType(), T.ArrayType(T.VariantType()))),
-        T.StructField(_END_FIELD, T.IntegerType()),
-    ]
-)
+_WRAPPED_SCHEMA = T.MapType(T.StringType(), T.MapType(T.StringType(), T.ArrayType(T.VariantType())))
 
 _ITEMS_ARE_STRINGS = (
     "forall(map_values(doc), a -> a is null or "
@@ -43,9 +38,15 @@ _ITEMS_ARE_STRINGS = (
 
 
 def _parsed_object() -> Column:
-    text = F.concat(F.lit('{"\\u0001doc":'), F.col("body"), F.lit(',"\\u0001end":0}'))
-    wrapped = F.from_json(text, _WRAPPED_SCHEMA)
-    return F.when(wrapped.getField(_END_FIELD) == 0, wrapped.getField(_DOC_FIELD))
+    """The body's object, if the body is that one object and nothing more.
+
+    Wrapped as the first of two fields, a body with trailing text, a second
+    object or further fields breaks the wrapper or adds a key to it.
+    """
+    text = F.concat(F.lit('{"\\u0001doc":'), F.col("body"), F.lit(',"\\u0001end":{}}'))
+    wrapped = F.from_json(text, _WRAPPED_SCHEMA, {"allowSingleQuotes": "false"})
+    whole = F.map_keys(wrapped) == F.array(F.lit(_DOC_FIELD), F.lit(_END_FIELD))
+    return F.when(whole, F.map_values(wrapped)[0])
 
 
 def parse_docs(docs: DataFrame) -> DataFrame:
