@@ -254,13 +254,13 @@ class StarModel:
         )
 
     @property
-    def museum_fact(self, output_dir: str | None = None) -> DataFrame:
+    def museum_fact(self) -> DataFrame:
         return self._get("museum_fact", lambda: build_fact(self.museum, self.weather, self.traveler, self.run_date))
 
 
 def star_model(spark: SparkSession, source_dir: str, country: str, run_date: dt.date | str) -> StarModel:
     """Dimensions and fact over the staged sources, built lazily; the staged
-    sources are checkpointed first so each raw input is parsed once; stored as table ``museum_fact`` and returned as stored."""
+    sources are checkpointed first so each raw input is parsed once."""
     d = as_date(run_date)
     return StarModel(StagedSources.from_raw(spark, source_dir, country, d).materialized(), country, d, spark)
 
@@ -299,9 +299,10 @@ def dim_museum(spark: SparkSession, source_dir: str, output_dir: str | None = No
 
 
 def museum_fact(
-    spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
+    spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The museum fact table for a country and run month."""
+    """The museum fact table for a country and run month; stored as table ``museum_fact`` and returned as stored."""
     return staging.store_table(star_model(spark, source_dir, country, run_date).museum_fact, output_dir, "museum_fact")
 
 
