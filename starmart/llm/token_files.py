@@ -14,12 +14,10 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from starmart.llm.tokenizing import WordwiseTokenizer
 from starmart.llm.words import text_slices
@@ -94,10 +92,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(offsets), "part").select("doc_id", start, "n_tokens", "ids")
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Checksum of a list of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
+def with_checksums(tokens: DataFrame) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32): the ids of each row as the crc32 of
+    little-endian unsigned 32-bit integers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("ids")
+            ends = (lists.offsets.to_numpy() - lists.offsets[0].as_py()) * 4
+            octets = memoryview(lists.flatten().to_numpy().astype("<u4").tobytes())
+            checks = [zlib.crc32(octets[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(checks, pa.int64())], names)
+
+    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
+    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(
+        run, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long"
+    )
 
 
 def token_file_digest(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -107,4 +118,4 @@ def token_file_digest(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     path = scratch_dir(spark, "token-files")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(docs, path, tokenizer, end_id=2)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return with_checksums(read_token_files(spark, path))
