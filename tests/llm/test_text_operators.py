@@ -107,6 +107,15 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def classes(pairs) -> set[frozenset]:
+    """The sets of nodes that links join."""
+    of = {}
+    for a, b in pairs:
+        joined = of.get(a, frozenset([a])) | of.get(b, frozenset([b]))
+        of.update(dict.fromkeys(joined, joined))
+    return set(of.values())
+
+
 def test_near_lines_equal_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcde é") for _ in range(rng.randint(30, 50))) for _ in range(40)]
@@ -121,8 +130,13 @@ def test_near_lines_equal_all_pairs(spark):
     docs = spark.createDataFrame([(i, "\n".join(lines[i::10])) for i in range(10)], "doc_id long, text string")
     shown = sorted({x.strip(" ") for x in lines if len(x.strip(" ")) >= 30})
     code = lambda x: int(np.uint64(xxhash.xxh64_intdigest(x, 42)).astype(np.int64))
-    expected = {tuple(sorted((code(a), code(b)))) for i, a in enumerate(shown) for b in shown[i + 1 :] if edit_distance(a, b) <= 2}
-    assert expected and {tuple(r) for r in line_dedup.near_lines(docs).collect()} == expected
+    pairs = [(code(a), code(b)) for i, a in enumerate(shown) for b in shown[i + 1 :] if edit_distance(a, b) <= 2]
+    found = line_dedup.near_lines(docs).collect()
+    links = Counter()
+    for r in found:
+        links[r.line] += r.links
+    assert pairs and links == Counter(x for pair in pairs for x in pair)
+    assert classes(pairs) == classes((r.line, r.near) for r in found)
 
 
 def test_repeated_lines_are_removed_after_their_first(spark):
