@@ -145,6 +145,9 @@ def _leaks_of_block(docs: DataFrame, table: pa.Table, schema: str, min_run: int,
                     for item in of[i:j].tolist():
                         seeded[item].append(place)
                 for item, places in seeded.items():
+                    # A tile of n words holds n - min_run + 1 seeds, so at least one for every min_run words.
+                    if len(places) * min_run / len(items[item]) < min_coverage:
+                        continue
                     # Words outside shared runs are in no tile; one marker stands for each gap.
                     near = np.unique(np.add.outer(places, np.arange(min_run)))
                     gaps = np.flatnonzero(np.diff(near) > 1) + 1
