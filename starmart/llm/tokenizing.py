@@ -21,49 +21,63 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: A word of Latin letters, with plain punctuation after it: two pieces for BPE
 #: under either split pattern.  Anything else goes through the whole tokenizer.
-PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: White space next to white space, where a cut before a space could be wrong.
 SPACE_RUN = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}][\s\p{Z}\x{85}\x{1c}-\x{1f}]"
 #: How the byte-level tokenizer that keeps spaces splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
+#: Closes each piece for a vocabulary that tells word ends apart.
+WORD_END = "\x00"
 
 
 def byte_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding:
     """The same byte-level vocabulary for tiktoken, which encodes words about three
-    times as fast.  Ids are merge ranks in both; special tokens are left out."""
+    times as fast.  Ids are merge ranks in both; special tokens are left out.
+    Where tokens at a word's end have a suffix, it becomes the byte WORD_END."""
     shown = set(ByteLevel.alphabet())
     hidden = [b for b in range(256) if chr(b) not in shown]  # shown as the letters from 256 on
     byte_of = {chr(b): b for b in range(256) if chr(b) in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if byte_of.keys() >= set(token)}
-    ranks = {token: i for token, i in ranks.items() if not token.startswith(b"<|")}
-    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    suffix = tokenizer.model.end_of_word_suffix or None
+    ranks = {}
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+        body = token.removesuffix(suffix) if suffix else token
+        octets = bytes(byte_of.get(c, 0) for c in body)
+        special = token.startswith("<|") or not byte_of.keys() >= set(body)
+        if not special and not (suffix and len(octets) > 1 and 0 in octets):
+            ranks[octets + WORD_END.encode() * (len(body) < len(token))] = i
+    return tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00" if suffix else SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class WordwiseTokenizer:
     """``encode(texts)`` equals ``Tokenizer.encode_batch`` without added special tokens.
 
     ``path`` names a byte-level BPE file of the tokenizers library, either one
-    that keeps the space before a word or one that drops white space.
+    that keeps the space before a word or one that drops white space and marks word ends.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
         plain = lambda s: self.tokenizer.encode(s, add_special_tokens=False).ids
         self.keeps_space = plain("a b") != plain("a") + plain("b")
         self.lower = plain("A") == plain("a")
-        level = ByteLevel(add_prefix_space=False, use_regex=False)
-        latin = [chr(c) for c in (32, *range(0xC0, 0x100))]
-        self.letters = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in latin})
-        self.space = self.letters[32]
-        self.ranks = byte_ranks(self.tokenizer) if self.keeps_space else None
+        self.ranks = byte_ranks(self.tokenizer)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if not self.keeps_space:
+            suffix = self.tokenizer.model.end_of_word_suffix
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        shown = piece.replace(" ", self.space) if piece.isascii() else piece.translate(self.letters)
-        return array("i", [t.id for t in self.model.tokenize(shown)]).tobytes()
+    def _closed_word_ids(self, words: list[re.Match]) -> list[bytes]:
+        """The ids of plain words, all encoded in one call and parted at the tokens that end a piece."""
+        if not words:
+            return []
+        text = "".join([f"{w[1]}\x00{w[2]}\x00" if w[2] else f"{w[1]}\x00" for w in words])
+        ids = self.ranks.encode_to_numpy(text.lower() if self.lower else text).astype(np.int32)
+        last_piece = np.cumsum([2 if w[2] else 1 for w in words]) - 1
+        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)[last_piece]).tolist()
+        octets = ids.tobytes()
+        return [octets[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as 4-byte integers; known words are only looked up."""
@@ -71,20 +85,19 @@ class WordwiseTokenizer:
             self.known.clear()
         known = self.known
         found = list(map(known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
         odd = []
-        encode = self.ranks.encode_ordinary if self.ranks else None
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            word = words[i]
-            if encode and "<|" not in word:
-                found[i] = known[word] = array("i", encode(word)).tobytes()
-            elif m := PLAIN_WORD.fullmatch(word):
-                letters, marks = m.groups()
-                ids = self._piece(letters.lower() if self.lower else letters)
-                if marks:
-                    ids += known.get(marks) or known.setdefault(marks, self._piece(marks))
-                found[i] = known[word] = ids
-            else:
-                odd.append(i)
+        if self.keeps_space:
+            for i in new:
+                if "<|" in words[i]:
+                    odd.append(i)
+                else:
+                    found[i] = known[words[i]] = array("i", self.ranks.encode_ordinary(words[i])).tobytes()
+        elif new:
+            plain = {i: m for i in new if (m := PLAIN_WORD.fullmatch(words[i]))}
+            odd = [i for i in new if i not in plain]
+            for i, ids in zip(plain, self._closed_word_ids(list(plain.values())), strict=True):
+                found[i] = known[words[i]] = ids
         encoded = self.tokenizer.encode_batch_fast([words[i] for i in odd], add_special_tokens=False)
         for i, e in zip(odd, encoded, strict=True):
             found[i] = known[words[i]] = array("i", e.ids).tobytes()
