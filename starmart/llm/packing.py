@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tokenizing import WordwiseTokenizer
+from starmart.llm.tokenizing import shared_tokenizer
 from starmart.llm.words import text_slices
 
 PIECES = (
@@ -106,7 +106,7 @@ def pack_texts(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordwiseTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         packer = TierPacker(tiers, step_tokens, TaskContext.get().partitionId() << 33)
 
         def rows(last: bool) -> Iterator[pa.RecordBatch]:

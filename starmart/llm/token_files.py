@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tokenizing import WordwiseTokenizer
+from starmart.llm.tokenizing import shared_tokenizer
 from starmart.llm.words import text_slices
 from starmart.session import scratch_dir
 
@@ -46,8 +46,8 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = WordwiseTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, "text", 4 << 20):
+        tokenizer, part, before = shared_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        for batch in text_slices(batches, "text", 2 << 20):
             ids, starts = tokenizer.encode(batch.column("text"))
             closed = np.insert(ids, starts[1:], np.int32(end_id))
             offsets = starts + np.arange(len(starts))
@@ -100,7 +100,7 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
         for batch in batches:
             lists = batch.column("ids")
             ends = (lists.offsets.to_numpy() - lists.offsets[0].as_py()) * 4
-            octets = memoryview(lists.flatten().to_numpy().astype("<u4").tobytes())
+            octets = lists.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)  # no copy of the batch
             checks = [zlib.crc32(octets[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(checks, pa.int64())], names)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +129,9 @@ class WordwiseTokenizer:
         places = np.repeat((first[codes] - (ends - counts)).astype(np.int32), counts)
         places += np.arange(len(places), dtype=np.int32)
         return flat[places], np.concatenate([[0], ends])[starts]
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordwiseTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordwiseTokenizer(path)
