@@ -139,6 +139,36 @@ def test_near_lines_equal_all_pairs(spark):
     assert classes(pairs) == classes((r.line, r.near) for r in found)
 
 
+def test_lines_with_changed_words_equal_all_pairs(spark):
+    rng = random.Random(5)
+    known = [f"{rng.choice(WORDS)}{i}" for i in range(300)]
+    base = [[rng.choice(known) for _ in range(n)] for n in (10, 14, 25, 39, 40, 41, 42, 60, 130, 250)]
+
+    def changed(words):
+        words = list(words)
+        for _ in range(rng.randint(1, len(words) // 10 + 1)):
+            p = rng.randrange(len(words))
+            words[p : p + rng.randint(0, 1)] = rng.choice(([], ["replacement"], [rng.choice(known)], [words[p][:-1] + "z"]))
+        return words
+
+    lines = [" ".join(x) for x in base + [changed(x) for x in base for _ in range(7)]]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i::9])) for i in range(9)], "doc_id long, text string")
+    code = lambda x: int(np.uint64(xxhash.xxh64_intdigest(x, 42)).astype(np.int64))
+
+    def near(a, b):
+        x, y = a.split(), b.split()
+        return edit_distance(x, y) <= min(len(x), len(y)) // 10 or (abs(len(a) - len(b)) <= 2 and edit_distance(a, b) <= 2)
+
+    shown = sorted(set(lines))
+    pairs = [(code(a), code(b)) for i, a in enumerate(shown) for b in shown[i + 1 :] if near(a, b)]
+    found = line_dedup.near_lines(docs).collect()
+    links = Counter()
+    for r in found:
+        links[r.line] += r.links
+    assert len(pairs) > 100 and links == Counter(x for pair in pairs for x in pair)
+    assert classes(pairs) == classes((r.line, r.near) for r in found)
+
+
 def test_repeated_lines_are_removed_after_their_first(spark):
     shared = "This sentence stands in more than one document."
     rows = [(1, f"own one\n{shared}"), (2, f"{shared}\nown two"), (3, shared), (4, None), (5, "own\n\nown"), (6, shared[:-1] + "!\nmine")]
