@@ -171,11 +171,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     return slim.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def sample_texts(docs: DataFrame, label: str, per_label: int) -> pa.Table:
-    """Up to ``per_label`` whole texts of each value of ``label``, the same ones every time.
-
-    Ids are picked first, so only the picked texts move.
-    """
+def sample_ids(docs: DataFrame, label: str, per_label: int) -> DataFrame:
+    """Ids of up to ``per_label`` texts of each value of ``label``, the same ones every time."""
     from pyspark.sql import Window
 
     # Hash bands keep each window small: a label's rows spread over many, each giving its first few.
@@ -185,7 +182,12 @@ def sample_texts(docs: DataFrame, label: str, per_label: int) -> pa.Table:
     first = lambda *by: F.row_number().over(Window.partitionBy("of", *by).orderBy("turn", "doc_id")) <= per_label
     band = F.pmod(F.col("turn"), F.lit(64))
     few = ranked.withColumn("band", band).withColumn("ok", first("band")).where("ok")
-    picked = few.withColumn("ok", first()).where("ok").select("doc_id")
+    return few.withColumn("ok", first()).where("ok").select("doc_id")
+
+
+def sample_texts(docs: DataFrame, label: str, per_label: int) -> pa.Table:
+    """The whole texts of ``sample_ids``.  Ids are picked first, so only the picked texts move."""
+    picked = sample_ids(docs, label, per_label)
     # At most per_label rows for each label.
     return docs.join(F.broadcast(picked), "doc_id", "left_semi").select("text", label).toArrow()
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.language import sample_texts
+from starmart.llm.language import sample_ids, sample_texts
 from starmart.llm.words import (
     PRIME,
     WordCodes,
@@ -38,6 +38,7 @@ from starmart.llm.words import (
 SLOT_BITS = 16
 WIDTH, WIDTHS, FILTERS = 12, (1, 2, 3), 8
 THRESHOLD = 0.7
+STEPS = 100  # of log odds, in score counts
 STEMS = (4, 6)  # bytes
 
 
@@ -177,34 +178,55 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds + shift, -30, 30)))
 
 
-def best_threshold(odds: np.ndarray, labels: np.ndarray) -> float:
-    """Middle of the gap where cutting gives the best F1 of the toxic class."""
-    order = np.argsort(-odds)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(odds) + 1) + labels.sum())
-    at = int(f1.argmax())
-    return float(odds[order[at]] + odds[order[min(at + 1, len(odds) - 1)]]) / 2
+def best_threshold(odds: np.ndarray, toxic: np.ndarray, other: np.ndarray) -> float:
+    """Middle of the gap where cutting gives the best F1 of the toxic class, for the
+    number of toxic and other texts at each of the ``odds``."""
+    levels, at = np.unique(-odds, return_inverse=True)
+    toxic, other = np.bincount(at, toxic), np.bincount(at, other)
+    hits = np.cumsum(toxic)
+    best = int((2 * hits / (hits + np.cumsum(other) + toxic.sum())).argmax())
+    return -float(levels[best] + levels[min(best + 1, len(levels) - 1)]) / 2
 
 
-def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, profiles: np.ndarray, least: int = 20) -> ToxicityModel:
-    """Train on four fifths of the texts and set thresholds on the rest.
+def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, profiles: np.ndarray) -> ToxicityModel:
+    """Train the network; ``set_thresholds`` completes the model.  Without both labels every score is 0.5."""
+    model = ToxicityModel(ConvNet(), profiles, np.full(profiles.shape[1], np.log(THRESHOLD / (1 - THRESHOLD))))
+    if len(np.unique(labels)) < 2:
+        model.network.out[:] = 0
+    else:
+        model.network.fit(word_codes(texts, lower=True), labels)
+    return model
+
+
+def set_thresholds(model: ToxicityModel, unseen: DataFrame, totals: dict[int, int], least: int = 20) -> None:
+    """Set each language's threshold from all ``unseen`` (text, toxic) rows, which the network did not learn from.
 
-    A language with fewer than ``least`` toxic texts in the rest takes the
-    threshold of all.  Without both labels every score is 0.5.
+    Toxic and other texts weigh as in ``totals``, their numbers among all labelled rows, since
+    learning takes more of the rarer ones.  A language with fewer than ``least`` toxic texts
+    takes the threshold of all.  Without both labels every score is 0.5.
     """
-    rest = np.arange(len(labels)) % 5 == 0
-    model = ToxicityModel(ConvNet(), profiles, np.zeros(profiles.shape[1]))
-    if len(np.unique(labels[~rest])) < 2 or len(np.unique(labels[rest])) < 2:
-        model.network.out[:] = 0
-        model.thresholds[:] = np.log(THRESHOLD / (1 - THRESHOLD))
-        return model
-    model.network.fit(word_codes(texts.filter(pa.array(~rest)), lower=True), labels[~rest])
-    (odds, language), held = model.odds_and_language(texts.filter(pa.array(rest))), labels[rest]
-    model.thresholds[:] = best_threshold(odds, held)
+    shared = unseen.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            odds, language = shared.value.odds_and_language(batch.column("text"))
+            steps = np.rint(np.clip(odds, -30, 30) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(language), batch.column("toxic"), pa.array(steps)], ["language", "toxic", "step"])
+
+    scored = unseen.select("text", F.col("toxic").cast("long")).mapInArrow(count, "language long, toxic long, step long")
+    # At most 60 * STEPS + 1 rows for each language and label.
+    table = scored.groupBy("language", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    language, label, step, n = (table[c].to_numpy() for c in ("language", "toxic", "step", "n"))
+    seen = [n[label == k].sum() for k in (0, 1)]
+    if not all(seen):
+        model.network.out[:], model.network.offset[:] = 0, 0
+        return
+    other, toxic = (np.where(label == k, n * totals[k] / seen[k], 0) for k in (0, 1))
+    model.thresholds[:] = best_threshold(step / STEPS, toxic, other)
     for k in range(len(model.thresholds)):
-        if held[language == k].sum() >= least:
-            model.thresholds[k] = best_threshold(odds[language == k], held[language == k])
-    return model
+        mine = language == k
+        if n[mine & (label == 1)].sum() >= least:
+            model.thresholds[k] = best_threshold(step[mine] / STEPS, toxic[mine], other[mine])
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id") -> DataFrame:
@@ -226,6 +248,7 @@ def document_toxicity(spark: SparkSession, source_dir: str, per_label: int = 250
 
     The network learns from at most ``per_label`` toxic and as many other
     labelled texts, the language profiles from ``per_language`` texts of each language.
+    All other labelled texts, a fifth at least, set the thresholds.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where("toxic IS NOT NULL")
@@ -233,8 +256,13 @@ def document_toxicity(spark: SparkSession, source_dir: str, per_label: int = 250
     learning = docs.where(~held_out)
     spoken = sample_texts(learning, "lang", per_language).combine_chunks()
     profiles = slot_profiles(spoken["text"].combine_chunks(), spoken["lang"].combine_chunks())
-    labelled = sample_texts(learning.drop("lang").join(labels.where(~held_out), "doc_id"), "toxic", per_label).combine_chunks()
-    model = fit_toxicity_model(labelled["text"].combine_chunks(), labelled["toxic"].to_numpy().astype(int), profiles)
+    labelled = learning.drop("lang").join(labels.where(~held_out), "doc_id")
+    open_to_learning = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(5)) != 0)
+    sample = sample_texts(open_to_learning, "toxic", per_label).combine_chunks()
+    model = fit_toxicity_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(int), profiles)
+    unseen = labelled.join(F.broadcast(sample_ids(open_to_learning, "toxic", per_label)), "doc_id", "left_anti")
+    totals = {int(r.toxic): r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    set_thresholds(model, unseen, totals)
     score = F.col("toxicity")
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted")

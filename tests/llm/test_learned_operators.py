@@ -49,6 +49,19 @@ def test_toxic_documents_held_out(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in rows)
 
 
+def test_threshold_follows_the_share_of_toxic_texts():
+    odds, toxic, other = np.array([-1, 1, 3]), np.array([0, 40, 60]), np.array([60, 40, 0])
+    assert toxicity.best_threshold(odds, toxic, other) == 0
+    assert toxicity.best_threshold(odds, toxic, other * 100) == 2
+
+
+def test_toxic_documents_from_a_small_sample(spark):
+    """Learning from as many toxic as other texts does not make clean documents toxic."""
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{DATA}/labels.parquet").collect()}
+    rows = [r for r in toxicity.document_toxicity(spark, DATA, per_label=150).collect() if r.held_out]
+    assert np.mean([r.predicted for r in rows if labels.get(r.doc_id) == 0]) < 0.2
+
+
 def test_gradients_match_differences():
     net = toxicity.ConvNet()
     found = word_codes(pa.array(["a bad word here", "nothing", "", "some other words in a longer text"]))
