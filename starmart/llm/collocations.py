@@ -12,34 +12,91 @@ its level, so that nothing left unexpanded could join them, ties included.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from starmart.llm.words import text_slices
 from starmart.session import scratch_dir
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PIECE_ENDS = "[.,;:!?\n\x0b\x0c\r]+"
+#: For each byte of UTF-8 text: A-Z in lower case, tabs as spaces, and whatever ends a piece as a line break.
+FOLD = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)).lower()
 SCALE = 1_000_000
 
 #: How many times the wanted number of phrases the first level takes in, and each later one over the one before.
 LEVEL_GROWTH = 4
 
+#: Bits of the filters sent to every task, whatever the number of words behind them.
+FILTER_BITS = 1 << 23
+SLICE_BYTES = 24 << 20
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A fixed number of bits, with one set for each value of the column ``hash``."""
+    slot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    octets = hashes.select(F.shiftright(slot, 3).alias("octet"), F.expr("shiftleft(1, cast(hash & 7 as int))").alias("bit"))
+    bits = np.zeros(FILTER_BITS >> 3, np.uint8)
+    for batch in octets.groupBy("octet").agg(F.bit_or("bit").alias("bits")).toArrow().to_batches():
+        bits[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
+    return np.unpackbits(bits, bitorder="little").view(bool)
+
+
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.xxhash64(first).bitwiseXOR(F.shiftright(F.xxhash64(second), 1))
 
-def pieces(docs: DataFrame) -> DataFrame:
-    """(lang, words): the words of every piece of text between punctuation or line ends."""
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    piece = F.explode(F.split(text, PIECE_ENDS)).alias("piece")
-    split = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), piece)
-    return split.select("lang", F.filter(F.split("piece", "[ \t]+"), lambda w: w != "").alias("words"))
 
+def _word_codes(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of some texts, and their words in order as places there; -1 ends a piece."""
+    folded = "\n".join(texts).encode().translate(FOLD).replace(b"\n", b" \n ")
+    found = pc.split_pattern(pa.array([folded.decode()]), " ").flatten().dictionary_encode()
+    codes, marks = found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
+    if "\n" in marks:
+        codes[codes == marks.index("\n")] = -1
+    return found.dictionary, codes[codes != marks.index("")] if "" in marks else codes
 
-def _runs(parts: DataFrame, length: int) -> DataFrame:
-    """(lang, w1, ...): every run of ``length`` words of a piece, overlaps included."""
+
+def run_counts(docs: DataFrame, length: int, words: np.ndarray | None = None, heads: np.ndarray | None = None) -> DataFrame:
+    """(lang, w1, ..., n): how often each run of ``length`` words occurs within pieces, overlaps included.
+
+    Runs are counted in every task before they are shuffled.  The filters leave out
+    runs with a word, or with two first words, that is surely not wanted.
+    """
     names = [f"w{i + 1}" for i in range(length)]
-    last = F.size("words") - (length - 1)
-    shifted = [F.slice("words", i + 1, last).alias(n) for i, n in enumerate(names)]
-    runs = parts.where(last > 0).select("lang", F.explode(F.arrays_zip(*shifted)).alias("run"))
-    return runs.select("lang", *[F.col(f"run.{n}").alias(n) for n in names])
+
+    def count(lang: str, texts: list[str]) -> pa.RecordBatch:
+        distinct, codes = _word_codes(texts)
+        if words is not None or heads is not None:
+            hashes = np.array([xxh64_intdigest(w, 42) for w in distinct.to_pylist()], np.uint64).view(np.int64)
+        if words is not None:
+            codes = np.where((codes >= 0) & words[hashes[codes] & (FILTER_BITS - 1)], codes, -1)
+        columns = [codes[i : len(codes) - length + 1 + i] for i in range(length)]
+        whole = np.logical_and.reduce([c >= 0 for c in columns])
+        if heads is not None:
+            whole &= heads[(hashes[columns[0]] ^ (hashes[columns[1]] >> 1)) & (FILTER_BITS - 1)]
+        columns = [c[whole] for c in columns]
+        run, first = columns[0], np.arange(len(columns[0]))
+        for column in columns[1:]:
+            _, first, run = np.unique(run * len(distinct) + column, return_index=True, return_inverse=True)
+        if length == 1:
+            _, first, run = np.unique(run, return_index=True, return_inverse=True)
+        found = [distinct.take(pa.array(c[first])) for c in columns]
+        n = np.bincount(run, minlength=len(first))
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), *found, pa.array(n)], ["lang", *names, "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            for lang in batch.column("lang").unique().to_pylist():
+                texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+                yield count(lang, texts.to_pylist())
+
+    slim = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    counted = slim.mapInArrow(run, ", ".join(["lang string", *(f"{n} string" for n in names), "n long"]))
+    return counted.groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -88,14 +145,14 @@ def phrase_collocations(
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    parts = pieces(docs)
-    words = stored(_runs(parts, 1).groupBy("lang", "w1").agg(F.count(F.lit(1)).alias("n")), "words")
+    words = stored(run_counts(docs, 1), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     common = words.where(F.col("n") >= min_count)
     first = common.select("lang", "w1", F.col("n").alias("l"))
     second = common.select("lang", F.col("w1").alias("w2"), F.col("n").alias("r"))
 
-    counted = _runs(parts, 2).groupBy("lang", "w1", "w2").agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= min_count)
+    counted = run_counts(docs, 2, words=_filter_of(common.select(F.xxhash64("w1").alias("hash"))))
+    counted = counted.withColumnRenamed("n", "a").where(F.col("a") >= min_count)
     pairs = counted.join(first, ["lang", "w1"]).join(second, ["lang", "w2"])
     pairs = stored(pairs.withColumn("score", _score(F.col("a"), F.col("l"), F.col("r"))), "pairs")
 
@@ -113,8 +170,9 @@ def phrase_collocations(
         if grown is not None:
             frontier = frontier.join(grown, ["lang", "w1", "w2"], "left_anti")
         frontier = stored(frontier, f"frontier-{turn}")
-        extended = _runs(parts, 3).join(frontier, ["lang", "w1", "w2"], "left_semi")
-        extended = extended.groupBy("lang", "w1", "w2", "w3").agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= min_count)
+        heads = _filter_of(frontier.select(_pair_hash(F.col("w1"), F.col("w2")).alias("hash")))
+        extended = run_counts(docs, 3, heads=heads).withColumnRenamed("n", "a").where(F.col("a") >= min_count)
+        extended = extended.join(frontier, ["lang", "w1", "w2"], "left_semi")
         early = _score(F.col("a"), F.col("first"), F.col("tail"))
         late = _score(F.col("a"), F.col("head"), F.col("last"))
         cut = F.when(early <= late, F.struct(early.alias("score"), F.col("first").alias("l"), F.col("tail").alias("r")))
