@@ -33,7 +33,7 @@ LEVEL_GROWTH = 4
 
 #: Bits of the filters sent to every task, whatever the number of words behind them.
 FILTER_BITS = 1 << 23
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
