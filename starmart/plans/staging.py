@@ -353,14 +353,18 @@ def store_table(df: DataFrame, output_dir: str | None, purpose: str) -> DataFram
     return spark.read.parquet(target)
 
 
+def set_aside_invalid(docs: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Parse documents once: write invalid bodies to the new folder
+    ``quarantine_dir`` and return the surviving entries of the valid ones."""
+    checkpoint_root(docs.sparkSession)
+    parsed = keyed_docs.parse_docs(docs).checkpoint(eager=True)
+    parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body").write.mode("errorifexists").parquet(quarantine_dir)
+    return keyed_docs.latest_of(keyed_docs.entries_of_parsed(parsed))
+
+
 def _quarantined_latest(spark: SparkSession, source_dir: str, dataset: str, quarantine_dir: str | None) -> DataFrame:
-    """Parse a document set once: write its invalid bodies to the quarantine
-    and return the surviving entries of the valid ones."""
-    checkpoint_root(spark)
-    parsed = keyed_docs.parse_docs(read_keyed_docs(spark, source_dir, dataset)).checkpoint(eager=True)
     target = quarantine_dir or scratch_dir(spark, f"quarantine-{dataset}")
-    parsed.where(~F.col("valid")).select("src_file", "loaded_at", "body").write.mode("errorifexists").parquet(target)
-    return keyed_docs.latest_of(keyed_docs.entries_of_parsed(parsed))
+    return set_aside_invalid(read_keyed_docs(spark, source_dir, dataset), target)
 
 
 def stage_museums(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

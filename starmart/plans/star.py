@@ -28,6 +28,7 @@ import json
 import logging
 import threading
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -41,6 +42,7 @@ from starmart.plans import staging
 from starmart.plans.staging import DEFAULT_COUNTRY, DEFAULT_DATE, as_date
 from starmart.schemas import REQUIRED_COLUMNS, STAR_TABLE_DDL, STAR_TABLES, TRAVELER_TYPES, ddl_columns, table_schema
 from starmart.session import checkpoint_root, path_exists, scratch_dir
+from starmart.sources.raw_store import RawStore
 
 FACT_COLUMNS = ddl_columns("museum_fact")
 
@@ -162,6 +164,22 @@ class StagedSources:
             travelers=staging.staged_travelers(spark, source_dir),
         )
 
+    @classmethod
+    def from_store(cls, store: RawStore, country: str, run_date: dt.date, quarantine_dir: str) -> "StagedSources":
+        """Stage the tables of a raw store; documents that can't be parsed are set
+        aside with their src_file, one folder per set, in ``quarantine_dir``."""
+
+        def latest(dataset: str) -> DataFrame:
+            docs = store.table(f"{dataset}_docs")
+            return staging.set_aside_invalid(docs, f"{quarantine_dir}/{dataset}")
+
+        return cls(
+            museums=staging.clean_museums(store.table("museum_listings")),
+            weather=staging.clean_weather(store.table("weather_readings"), country, run_date),
+            categories=staging.clean_categories(latest("category")),
+            travelers=staging.clean_travelers(latest("traveler")),
+        )
+
     def materialized(self) -> "CheckpointedSources":
         """The staged sources, each checkpointed on first use and only once,
         so dimensions built from them never parse the raw inputs again and a
@@ -589,6 +607,7 @@ def run_star(
     stop_after: str | None = None,
     database: str | None = None,
     report: bool = True,
+    staged_sources: Callable[[], StagedSources] | None = None,
 ) -> StarRun:
     """Full refresh of the ten tables, resumable stage by stage.
 
@@ -601,6 +620,8 @@ def run_star(
     the named stage.  With ``report`` the row counts after staging and after
     modelling and the number of fact rows with a null are logged and kept in
     ``reports``.  ``database`` defaults to one of the warehouse root's own.
+    ``staged_sources`` replaces the raw tables under ``source_dir``, which then
+    only names the source; it is called if staging has to run.
     """
     d = as_date(run_date)
     wh = StarWarehouse(spark, warehouse_root, database)
@@ -625,7 +646,7 @@ def run_star(
                 break
             continue
         if stage == "staging":
-            staged = StagedSources.from_raw(spark, source_dir, country, d)
+            staged = staged_sources() if staged_sources else StagedSources.from_raw(spark, source_dir, country, d)
             tables = {
                 "staging_museum": staged.museums,
                 "staging_weather": staged.weather,
@@ -693,6 +714,28 @@ def build_star(
     return run_star(spark, source_dir, root, country, run_date, database=database).museum_fact
 
 
+def build_star_from_files(
+    spark: SparkSession,
+    files: DataFrame,
+    store_root: str,
+    warehouse_root: str,
+    country: str = DEFAULT_COUNTRY,
+    run_date: dt.date | str = DEFAULT_DATE,
+) -> StarRun:
+    """Full refresh of the ten tables from original CSV and JSON files.
+
+    ``files`` lists them (table, path, src_file, loaded_at).  Those not yet in the raw
+    store at ``store_root`` are loaded into it, and the tables are built from all it holds.
+    How lines are spread over files, and the order of reading, do not matter.
+    """
+    store, d = RawStore(spark, store_root), as_date(run_date)
+    store.load(files)
+    source = f"{store.root}#{len(store.loads())}"
+    aside = f"{store.root}/set-aside/{uuid.uuid4().hex}"
+    staged = lambda: StagedSources.from_store(store, country, d, aside)
+    return run_star(spark, source, warehouse_root, country, d, staged_sources=staged)
+
+
 def star_row_counts(
     spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY, run_date: dt.date | str = DEFAULT_DATE
 ) -> DataFrame:
