@@ -97,21 +97,21 @@ def top_traveler_types(staged_travelers: DataFrame) -> DataFrame:
     return kept.select("museum", F.when(F.col("__max").isNotNull(), F.col("type")).alias("traveler"))
 
 
-def build_museum_dim(
+def museum_rows(
     staged_museums: DataFrame,
     staged_categories: DataFrame,
     staged_travelers: DataFrame,
     category_dim: DataFrame,
     city_dim: DataFrame,
 ) -> DataFrame:
-    """Staged museums x their category x each top traveler type, with dense ids."""
+    """Staged museums x their category x each top traveler type, without ids."""
     cats = staged_categories.where(F.col("category").isNotNull()).join(category_dim, "category")
     s = staged_museums.alias("s")
     with_cat = s.join(cats.alias("c"), F.col("s.museumname") == F.col("c.museum"), "inner")
     with_city = with_cat.join(city_dim.alias("d"), F.col("s.city") == F.col("d.city_name"), "inner")
     top = top_traveler_types(staged_travelers).alias("t")
     with_top = with_city.join(top, F.col("s.museumname") == F.col("t.museum"), "left")
-    rows = with_top.select(
+    return with_top.select(
         F.col("s.museumname").alias("museum_name"),
         F.col("c.category_id").alias("category_id"),
         F.col("s.address").alias("full_address"),
@@ -119,18 +119,29 @@ def build_museum_dim(
         F.col("s.rating").alias("rating"),
         F.col("t.traveler").alias("traveler"),
     )
+
+
+def build_museum_dim(
+    staged_museums: DataFrame,
+    staged_categories: DataFrame,
+    staged_travelers: DataFrame,
+    category_dim: DataFrame,
+    city_dim: DataFrame,
+) -> DataFrame:
+    """Staged museums x their category x each top traveler type, with dense ids."""
+    rows = museum_rows(staged_museums, staged_categories, staged_travelers, category_dim, city_dim)
     order = [F.col(c).asc_nulls_last() for c in rows.columns]
     return with_dense_ids(rows, "museum_id", order)
 
 
-def build_fact(museum_dim: DataFrame, weather_dim: DataFrame, traveler_dim: DataFrame, run_date: dt.date) -> DataFrame:
-    """Museum rows x their city's readings of the month (or one null row), keyed by (museum_id, weather)."""
+def fact_rows(museum_dim: DataFrame, weather_dim: DataFrame, traveler_dim: DataFrame, run_date: dt.date) -> DataFrame:
+    """Museum rows x their city's readings of the month (or one null row), without ids."""
     m = museum_dim.alias("m")
     w = weather_dim.alias("w")
     with_weather = m.join(w, F.col("m.city_id") == F.col("w.city_id"), "left")
     t = F.broadcast(traveler_dim).alias("t")
     with_type = with_weather.join(t, F.col("m.traveler") == F.col("t.type"), "left")
-    rows = with_type.select(
+    return with_type.select(
         F.col("m.museum_id").alias("museum_id"),
         F.col("m.category_id").alias("category_id"),
         F.col("m.city_id").alias("city_id"),
@@ -139,6 +150,11 @@ def build_fact(museum_dim: DataFrame, weather_dim: DataFrame, traveler_dim: Data
         F.col("t.type_id").alias("traveler_type_id"),
         F.lit(run_date).alias("date"),
     )
+
+
+def build_fact(museum_dim: DataFrame, weather_dim: DataFrame, traveler_dim: DataFrame, run_date: dt.date) -> DataFrame:
+    """Fact rows with dense ids in the order of (museum_id, weather)."""
+    rows = fact_rows(museum_dim, weather_dim, traveler_dim, run_date)
     keyed = with_dense_ids(rows, "fact_id", [F.col("museum_id").asc_nulls_last(), F.col("weather").asc_nulls_last()])
     return keyed.select(*FACT_COLUMNS)
 
@@ -466,6 +482,11 @@ STAGES = (
     ("fact", ("museum_fact",)),
 )
 
+#: Names the record that shows a run's tables to readers.
+PUBLISHED = "published"
+#: Names the record that closes a run, so that the next one starts anew.
+FINISHED = "finished"
+
 _LOG_SCHEMA = "run_key string, run_id string, stage string, locations string, finished_at timestamp"
 
 
@@ -480,10 +501,11 @@ class StarWarehouse:
 
     Every stage writes each of its tables to a new folder that no other run
     uses; only after all its writes have committed is a record appended to the
-    stage log.  Catalog tables (in ``database``) then point at the new
-    folders.  A half-written folder is never referenced, so a stopped run
-    leaves no table visible half written, and a restart with the same
-    parameters skips the stages the log records.
+    stage log, and a restart with the same parameters skips the stages recorded
+    there.  When all stages are done, one last record names the folders of all
+    ten tables and so publishes them together: until then readers see the tables
+    of the run before, whole, and never an empty or half-written one.  Catalog
+    tables (in ``database``) are pointed at the published folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -496,25 +518,48 @@ class StarWarehouse:
     def _ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
 
-    def _publish(self, table: str, location: str) -> None:
-        self._ensure_database()
-        name = f"`{self.database}`.`{table}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({STAR_TABLE_DDL[table]}) USING parquet LOCATION '{location}'")
+    def published(self) -> dict[str, str]:
+        """The folder of each table as last published; empty before the first time."""
+        if not path_exists(self.spark, self.log_path):
+            return {}
+        log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).where(F.col("stage") == PUBLISHED)
+        latest = log.agg(F.max_by("locations", "finished_at")).first()[0]
+        return json.loads(latest) if latest else {}
 
-    def reset(self, run_id: str) -> None:
-        """Drop the ten tables and recreate them empty at fresh locations."""
+    def publish(self, run_key: str, run_id: str, locations: dict[str, str]) -> None:
+        """Show these tables to readers, all at once; tables not named become empty."""
         empty = f"{self.root}/tables/{run_id}/empty-{uuid.uuid4().hex[:8]}"
-        for table in STAR_TABLES:
-            self._publish(table, f"{empty}/{table}")
+        self._record(run_key, run_id, PUBLISHED, {t: locations.get(t, f"{empty}/{t}") for t in STAR_TABLES})
+        self.finish(run_key, run_id)
+
+    def finish(self, run_key: str, run_id: str) -> None:
+        """Bring the catalog up to the published tables and close the run."""
+        self.sync_catalog()
+        self._record(run_key, run_id, FINISHED, {})
+
+    def sync_catalog(self) -> None:
+        """Point the catalog's tables at the published folders, also after a stop in between.
+
+        Existing tables are moved, not dropped, so a query never finds one missing."""
+        if locations := self.published():
+            self._ensure_database()
+        for table, location in locations.items():
+            name = f"`{self.database}`.`{table}`"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({STAR_TABLE_DDL[table]}) USING parquet LOCATION '{location}'")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"`{self.database}`.`{name}`")
+        """A table as last published, with no rows before the first time."""
+        if not (locations := self.published()):
+            return self.spark.createDataFrame([], table_schema(name))
+        if not path_exists(self.spark, locations[name]):
+            return self.spark.createDataFrame([], table_schema(name))
+        return self.read_location(name, locations[name])
 
     # -- stage log
     def unfinished_run(self, run_key: str) -> tuple[str | None, dict[str, dict[str, str]]]:
-        """The latest run with these parameters if it stopped before its last
-        stage, with the stages it completed; (None, {}) when there is none."""
+        """The latest run with these parameters if it stopped before it was
+        closed, with the stages it completed; (None, {}) when there is none."""
         if not path_exists(self.spark, self.log_path):
             return None, {}
         log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).where(F.col("run_key") == run_key)
@@ -524,7 +569,7 @@ class StarWarehouse:
             return None, {}
         rows = log.where(F.col("run_id") == latest).collect()
         stages = {r["stage"]: json.loads(r["locations"]) for r in rows}
-        if STAGES[-1][0] in stages:
+        if FINISHED in stages:
             return None, {}
         return latest, stages
 
@@ -542,11 +587,12 @@ class StarWarehouse:
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             for future in [pool.submit(write, name) for name in tables]:
                 future.result()
+        self._record(run_key, run_id, stage, locations)
+        return locations
+
+    def _record(self, run_key: str, run_id: str, stage: str, locations: dict[str, str]) -> None:
         record = [(run_key, run_id, stage, json.dumps(locations), dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        for name, loc in locations.items():
-            self._publish(name, loc)
-        return locations
 
     def append(self, table: str, df: DataFrame) -> None:
         """``INSERT INTO`` a catalog table, matching columns by name and
@@ -614,10 +660,9 @@ def run_star(
     A run that stopped before its last stage is continued by the next call
     with the same (source, country, date): the stages its log records are not
     redone.  Otherwise, including after a finished run, the call is a new full
-    refresh; other parameters always start over from staging.  Every start
-    drops and recreates the ten tables before republishing completed stages,
-    so the catalog never mixes two runs.  ``stop_after`` ends the run after
-    the named stage.  With ``report`` the row counts after staging and after
+    refresh; other parameters always start over from staging.  The ten tables are
+    published together at the end; until then readers keep the ones before.
+    ``stop_after`` ends the run after the named stage, unpublished.  With ``report`` the row counts after staging and after
     modelling and the number of fact rows with a null are logged and kept in
     ``reports``.  ``database`` defaults to one of the warehouse root's own.
     ``staged_sources`` replaces the raw tables under ``source_dir``, which then
@@ -628,12 +673,10 @@ def run_star(
     key = run_key_for(source_dir, country, d)
     run_id, done = wh.unfinished_run(key)
     run_id = run_id or f"{key}-{uuid.uuid4().hex[:8]}"
-    wh.reset(run_id)
+    wh.sync_catalog()
     locations: dict[str, str] = {}
     for stage_locs in done.values():
         locations.update(stage_locs)
-    for table, loc in locations.items():
-        wh._publish(table, loc)
     ran: list[str] = []
     reports: dict[str, object] = {}
 
@@ -678,6 +721,10 @@ def run_star(
             _report(wh, locations, stage, reports)
         if stop_after == stage:
             break
+    if stop_after is None and PUBLISHED in done:
+        wh.finish(key, run_id)
+    elif stop_after is None:
+        wh.publish(key, run_id, locations)
     return StarRun(wh, locations, ran, reports)
 
 
@@ -840,8 +887,8 @@ def load_staging(
     (for example from ``exports.load_staging_tables``), guarded by name."""
     wh = StarWarehouse(spark, warehouse_root)
     key = hashlib.sha256(f"{run_label}-{uuid.uuid4().hex}".encode()).hexdigest()[:16]
-    wh.reset(key)
     locations = wh.write_stage(key, key, "staging", staged)
+    wh.publish(key, key, locations)
     return StarRun(wh, locations, ["staging"])
 
 

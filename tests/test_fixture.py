@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.__main__ import main
 from starmart.plans import staging, star
 from tests import fixture_tables as ft
+from tests.frames import spark_rows
 
 OCT = dt.date(2012, 10, 1)
 
@@ -109,14 +110,51 @@ def test_scratch_builds_keep_their_own_catalog(spark, fixture_dir, tmp_path):
     assert {r.date for r in a.warehouse.table("museum_fact").collect()} == {OCT}
 
 
-def test_resume_does_not_show_another_runs_tables(spark, fixture_dir, tmp_path):
-    root = str(tmp_path / "wh")
-    star.run_star(spark, fixture_dir, root, stop_after="dimensions")
-    star.run_star(spark, fixture_dir, root, run_date=dt.date(2012, 11, 1))
-    star.run_star(spark, fixture_dir, root, stop_after="lookups")
+def test_readers_keep_the_last_finished_run(spark, fixture_dir, tmp_path):
+    root, november = str(tmp_path / "wh"), dt.date(2012, 11, 1)
+    wh = star.StarWarehouse(spark, root)
+    star.run_star(spark, fixture_dir, root, stop_after="fact")
+    assert wh.table("museum_fact").count() == wh.table("city").count() == 0
+    run = star.run_star(spark, fixture_dir, root, run_date=november)
+    for stage in ("staging", "fact"):
+        star.run_star(spark, fixture_dir, root, stop_after=stage)
+        for name in ("staging_museum", "city", "weather", "museum", "museum_fact"):
+            shown = spark_rows(run.table(name))
+            assert spark_rows(wh.table(name)) == spark_rows(spark.table(f"`{wh.database}`.`{name}`")) == shown
+    assert {r.date for r in wh.table("museum_fact").collect()} == {november}
+
+
+@pytest.mark.parametrize("broken", ["_record", "sync_catalog", "write_stage"])
+def test_stop_at_any_write_or_publish(spark, fixture_dir, tmp_path, monkeypatch, broken):
+    """Each call of a step fails once, before or after its work; every restart goes on from there."""
+    root, calls = str(tmp_path / "wh"), []
+    whole = getattr(star.StarWarehouse, broken)
+
+    def fails_once(self, *args, **kwargs):
+        step = args[2] if len(args) > 2 else broken
+        if (step, "before") not in calls:
+            calls.append((step, "before"))
+            raise InterruptedError
+        done = whole(self, *args, **kwargs)
+        if (step, "after") not in calls:
+            calls.append((step, "after"))
+            raise InterruptedError
+        return done
+
+    monkeypatch.setattr(star.StarWarehouse, broken, fails_once)
+    ran = []
+    for _ in range(12):
+        try:
+            run = star.run_star(spark, fixture_dir, root, report=False)
+            ran.append(run.stages_run)
+            break
+        except InterruptedError:
+            continue
+    monkeypatch.undo()
     wh = star.StarWarehouse(spark, root)
-    assert wh.table("museum_fact").count() == 0
-    assert wh.table("weather").where(F.col("weather_date") == dt.date(2012, 11, 1)).count() == 0
+    wh.sync_catalog()
+    assert rows(wh.table("museum_fact"), ["fact_id"]) == rows(star.museum_fact(spark, fixture_dir), ["fact_id"])
+    assert wh.spark.read.json(wh.log_path).groupBy("run_id", "stage").count().where("count > 1").count() == 0
 
 
 def test_required_column_guard(spark, tmp_path):
