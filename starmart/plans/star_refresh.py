@@ -16,16 +16,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import with_dense_ids
 from starmart.plans import staging, star
 from starmart.plans.staging import DEFAULT_COUNTRY, DEFAULT_DATE, as_date
 from starmart.schemas import table_schema
-from starmart.session import scratch_dir
+from starmart.session import default_partitions, scratch_dir
 from starmart.sources import keyed_docs
 from starmart.sources.commit_log import CommitLog
 from starmart.sources.raw import read_keyed_docs, read_listing_lines, read_weather_lines
@@ -45,17 +45,28 @@ class Delivery:
     travelers: DataFrame
 
 
-def lasting_ids(rows: DataFrame, before: DataFrame, id_col: str, highest: int) -> tuple[DataFrame, DataFrame]:
-    """(kept, new) rows with ids: those found in ``before`` keep theirs, new ones count on from ``highest``.
+def lasting_ids(rows: DataFrame, before: DataFrame, id_col: str, highest: int) -> DataFrame:
+    """``rows`` with ids: those found in ``before`` keep theirs, new ones get unused ids above ``highest``.
 
-    Rows are the same when all their columns are, nulls and NaN included; ``rows`` has no repeats.
+    Rows are the same when all their columns are, nulls and NaN included; ``rows`` has no
+    repeats.  New rows are numbered within as many buckets as the session has shuffle
+    partitions, each bucket taking every so many-th id, so ids may have gaps but no task
+    has to see all rows.
     """
-    names = rows.columns
-    old = before.select(F.col(id_col), *[F.col(c).alias(f"_{c}") for c in names])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
-    kept = rows.join(old, same).select(id_col, *names)
-    new = with_dense_ids(rows.join(old, same, "left_anti"), id_col, [F.col(c).asc_nulls_last() for c in names])
-    return kept, new.withColumn(id_col, (F.col(id_col) + highest).cast("int"))
+    names, buckets = rows.columns, default_partitions(rows.sparkSession)
+    old = before.select(F.col(id_col).alias("_id"), *[F.col(c).alias(f"_{c}") for c in names])
+    known = rows.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left")
+    bucket = F.pmod(F.xxhash64(*names), F.lit(buckets))
+    numbered = known.select("_id", *names, bucket.alias("_bucket"), F.col("_id").isNull().alias("_new"))
+    place = F.row_number().over(Window.partitionBy("_bucket", "_new").orderBy(*[F.col(c).asc_nulls_last() for c in names]))
+    fresh = highest + (place - 1) * buckets + F.col("_bucket") + 1
+    return numbered.select(F.coalesce("_id", fresh).cast("int").alias(id_col), *names)
+
+
+def _side_by_side(*jobs: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run jobs that don't need each other's tables at the same time."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
 
 
 class LivingStar:
@@ -97,14 +108,12 @@ class LivingStar:
             return False
         folder, highest = f"{self.root}/tables/{uuid.uuid4().hex}", dict(state["highest"])
 
-        def stored(name: str, *parts: DataFrame) -> DataFrame:
-            for part in parts:
-                (part if name in _KEPT else star.guard_required(part, name)).write.mode("append").parquet(f"{folder}/{name}")
+        def stored(name: str, rows: DataFrame) -> DataFrame:
+            (rows if name in _KEPT else star.guard_required(rows, name)).write.parquet(f"{folder}/{name}")
             return self._read({"folder": folder}, name)
 
         def keyed(name: str, id_col: str, rows: DataFrame) -> DataFrame:
-            parts = lasting_ids(rows, self._read(state, name), id_col, highest.get(name, 0))
-            table = stored(name, *parts)
+            table = stored(name, lasting_ids(rows, self._read(state, name), id_col, highest.get(name, 0)))
             highest[name] = max(highest.get(name, 0), table.agg(F.max(id_col)).first()[0] or 0)
             return table
 
@@ -115,17 +124,22 @@ class LivingStar:
             fresh = keyed_docs.entries(docs).select("name", "items", "src_file", "pos")
             return stored(name, keyed_docs.latest_of(self._read(state, name).unionByName(fresh)))
 
-        museums = merged("staging_museum", staging.clean_museums(new.museums))
-        weather = merged("staging_weather", staging.clean_weather(new.weather, self.country, self.run_date))
-        categories = stored("staging_category", staging.clean_categories(entries("category_entries", new.categories)))
-        travelers = stored("staging_traveler", staging.clean_travelers(entries("traveler_entries", new.travelers)))
-
+        museums, weather, categories, travelers, traveler = _side_by_side(
+            lambda: merged("staging_museum", staging.clean_museums(new.museums)),
+            lambda: merged("staging_weather", staging.clean_weather(new.weather, self.country, self.run_date)),
+            lambda: stored("staging_category", staging.clean_categories(entries("category_entries", new.categories))),
+            lambda: stored("staging_traveler", staging.clean_travelers(entries("traveler_entries", new.travelers))),
+            lambda: stored("traveler", star.build_traveler_dim(self.spark)),
+        )
         cities = museums.select(F.col("city").alias("city_name"), F.lit(self.country).alias("country")).distinct()
-        city = keyed("city", "city_id", cities)
-        category = keyed("category", "category_id", categories.where("category is not null").select("category").distinct())
-        traveler = stored("traveler", star.build_traveler_dim(self.spark))
-        readings = stored("weather", star.build_weather_dim(weather, city, self.run_date))
-        museum = keyed("museum", "museum_id", star.museum_rows(museums, categories, travelers, category, city))
+        named = categories.where("category is not null").select("category").distinct()
+        city, category = _side_by_side(
+            lambda: keyed("city", "city_id", cities), lambda: keyed("category", "category_id", named)
+        )
+        readings, museum = _side_by_side(
+            lambda: stored("weather", star.build_weather_dim(weather, city, self.run_date)),
+            lambda: keyed("museum", "museum_id", star.museum_rows(museums, categories, travelers, category, city)),
+        )
         keyed("museum_fact", "fact_id", star.fact_rows(museum, readings, traveler, self.run_date))
 
         before_commit()

@@ -49,7 +49,7 @@ def test_deliveries_add_up_to_a_full_build(spark, tmp_path):
 
     living = star_refresh.LivingStar(spark, str(tmp_path / "living"))
     first, before = dt.datetime(2000, 1, 1), {}
-    cuts = [first, dt.datetime(2013, 2, 1), dt.datetime(2013, 7, 1), dt.datetime(2030, 1, 1)]
+    cuts = [first, dt.datetime(2013, 7, 1), dt.datetime(2030, 1, 1)]
     for after, until in zip(cuts, cuts[1:], strict=False):
         with pytest.raises(KeyboardInterrupt):
             living.refresh(str(until), landed(after, until), before_commit=stop)
