@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.language import sample_ids, sample_texts
@@ -34,6 +34,7 @@ from starmart.llm.words import (
     word_codes,
     word_hashes,
 )
+from starmart.session import scratch_dir
 
 SLOT_BITS = 16
 WIDTH, WIDTHS, FILTERS = 12, (1, 2, 3), 8
@@ -164,6 +165,7 @@ class ToxicityModel:
     network: ConvNet
     profiles: np.ndarray
     thresholds: np.ndarray  # log odds above which a text of each language is toxic
+    decided: bool = True  # False when there was nothing to set thresholds from
 
     def odds_and_language(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = word_codes(texts, lower=True)
@@ -171,12 +173,6 @@ class ToxicityModel:
         language = total_per_text(self.profiles[slots].sum(axis=1)[found.codes], found.starts).argmax(axis=1)
         return self.network.log_odds(slots, found.codes, found.starts), language
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Score of each text, 0 to 1; THRESHOLD is where its language's threshold lies."""
-        odds, language = self.odds_and_language(texts)
-        shift = np.log(THRESHOLD / (1 - THRESHOLD)) - self.thresholds[language]
-        return 1 / (1 + np.exp(-np.clip(odds + shift, -30, 30)))
-
 
 def best_threshold(odds: np.ndarray, toxic: np.ndarray, other: np.ndarray) -> float:
     """Middle of the gap where cutting gives the best F1 of the toxic class, for the
@@ -190,6 +186,8 @@ def best_threshold(odds: np.ndarray, toxic: np.ndarray, other: np.ndarray) -> fl
 
 def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, profiles: np.ndarray) -> ToxicityModel:
     """Train the network; ``set_thresholds`` completes the model.  Without both labels every score is 0.5."""
+    if not profiles.shape[1]:
+        profiles = np.zeros((len(profiles), 1))
     model = ToxicityModel(ConvNet(), profiles, np.full(profiles.shape[1], np.log(THRESHOLD / (1 - THRESHOLD))))
     if len(np.unique(labels)) < 2:
         model.network.out[:] = 0
@@ -198,28 +196,35 @@ def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, profiles: np.ndarray
     return model
 
 
+def text_odds(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id") -> DataFrame:
+    """(id, odds, language) per row: log odds before thresholds, and the place of the closest language."""
+    id_type = docs.schema[id_col].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            odds, language = shared.value.odds_and_language(batch.column("text"))
+            columns = [batch.column("id"), pa.array(odds.astype(np.float64)), pa.array(language.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "odds", "language"])
+
+    slim = docs.select(F.col(id_col).alias("id"), "text")
+    return slim.mapInArrow(run, f"id {id_type}, odds double, language int").withColumnRenamed("id", id_col)
+
+
 def set_thresholds(model: ToxicityModel, unseen: DataFrame, totals: dict[int, int], least: int = 20) -> None:
-    """Set each language's threshold from all ``unseen`` (text, toxic) rows, which the network did not learn from.
+    """Set each language's threshold from all ``unseen`` (odds, language, toxic) rows, which the network did not learn from.
 
     Toxic and other texts weigh as in ``totals``, their numbers among all labelled rows, since
     learning takes more of the rarer ones.  A language with fewer than ``least`` toxic texts
     takes the threshold of all.  Without both labels every score is 0.5.
     """
-    shared = unseen.sparkSession.sparkContext.broadcast(model)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            odds, language = shared.value.odds_and_language(batch.column("text"))
-            steps = np.rint(np.clip(odds, -30, 30) * STEPS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(language), batch.column("toxic"), pa.array(steps)], ["language", "toxic", "step"])
-
-    scored = unseen.select("text", F.col("toxic").cast("long")).mapInArrow(count, "language long, toxic long, step long")
+    step = F.rint(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("odds"))) * STEPS).cast("long").alias("step")
     # At most 60 * STEPS + 1 rows for each language and label.
-    table = scored.groupBy("language", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    table = unseen.groupBy("language", F.col("toxic").cast("long").alias("toxic"), step).agg(F.count(F.lit(1)).alias("n")).toArrow()
     language, label, step, n = (table[c].to_numpy() for c in ("language", "toxic", "step", "n"))
     seen = [n[label == k].sum() for k in (0, 1)]
     if not all(seen):
-        model.network.out[:], model.network.offset[:] = 0, 0
+        model.decided = False
         return
     other, toxic = (np.where(label == k, n * totals[k] / seen[k], 0) for k in (0, 1))
     model.thresholds[:] = best_threshold(step / STEPS, toxic, other)
@@ -229,18 +234,14 @@ def set_thresholds(model: ToxicityModel, unseen: DataFrame, totals: dict[int, in
             model.thresholds[k] = best_threshold(step[mine] / STEPS, toxic[mine], other[mine])
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id") -> DataFrame:
-    """(id, toxicity) per row; a null text is scored like an empty one."""
-    id_type = docs.schema[id_col].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            scores = pa.array(shared.value.scores(batch.column("text")).astype(np.float64))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), scores], ["id", "toxicity"])
-
-    slim = docs.select(F.col(id_col).alias("id"), "text")
-    return slim.mapInArrow(run, f"id {id_type}, toxicity double").withColumnRenamed("id", id_col)
+def toxicity_score(model: ToxicityModel) -> Column:
+    """Score from ``odds`` and ``language``, 0 to 1; THRESHOLD is where the language's threshold lies."""
+    if not model.decided:
+        return F.lit(0.5)
+    # One number for each language learned.
+    shifts = F.array(*[F.lit(float(np.log(THRESHOLD / (1 - THRESHOLD)) - t)) for t in model.thresholds])
+    odds = F.col("odds") + F.get(shifts, F.col("language"))
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str, per_label: int = 2500, per_language: int = 200) -> DataFrame:
@@ -248,7 +249,9 @@ def document_toxicity(spark: SparkSession, source_dir: str, per_label: int = 250
 
     The network learns from at most ``per_label`` toxic and as many other
     labelled texts, the language profiles from ``per_language`` texts of each language.
-    All other labelled texts, a fifth at least, set the thresholds.
+    All other labelled texts, a fifth at least, set the thresholds.  Every text is read
+    by the network once; labels only ever meet ids and odds.  A null text is scored like
+    an empty one.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where("toxic IS NOT NULL")
@@ -256,14 +259,18 @@ def document_toxicity(spark: SparkSession, source_dir: str, per_label: int = 250
     learning = docs.where(~held_out)
     spoken = sample_texts(learning, "lang", per_language).combine_chunks()
     profiles = slot_profiles(spoken["text"].combine_chunks(), spoken["lang"].combine_chunks())
-    labelled = learning.drop("lang").join(labels.where(~held_out), "doc_id")
-    open_to_learning = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(5)) != 0)
-    sample = sample_texts(open_to_learning, "toxic", per_label).combine_chunks()
+    filled = learning.where("text IS NOT NULL").select("doc_id", F.lit("").alias("text"))
+    open_to_learning = filled.join(labels, "doc_id").where(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(5)) != 0)
+    # At most per_label rows for each of the two labels.
+    picked = sample_ids(open_to_learning, "toxic", per_label).join(labels, "doc_id")
+    sample = learning.join(F.broadcast(picked), "doc_id").select("text", "toxic").toArrow().combine_chunks()
     model = fit_toxicity_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(int), profiles)
-    unseen = labelled.join(F.broadcast(sample_ids(open_to_learning, "toxic", per_label)), "doc_id", "left_anti")
+
+    path = scratch_dir(spark, "toxicity")
+    text_odds(docs, model).write.parquet(path)
+    odds = spark.read.parquet(path)
+    labelled = odds.where(~held_out).join(labels, "doc_id")
     totals = {int(r.toxic): r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    set_thresholds(model, unseen, totals)
-    score = F.col("toxicity")
-    return score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted")
-    )
+    set_thresholds(model, labelled.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_anti"), totals)
+    scored = odds.select("doc_id", held_out.alias("held_out"), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -77,3 +77,13 @@ def test_gradients_match_differences():
         down = loss()
         layer[at] = old
         assert change[at] == pytest.approx((up - down) / 0.02, rel=0.05, abs=1e-4)
+
+
+def test_toxicity_without_toxic_labels(spark, tmp_path):
+    docs = [(i, t, "en") for i, t in enumerate(["some words here"] * 40 + [None, ""])]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    found = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(42))
+    assert {(r.score, r.predicted) for r in found} == {(0.5, 0)}
