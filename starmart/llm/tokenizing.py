@@ -10,44 +10,19 @@ in place.
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import AddedToken, Tokenizer
 
-#: A word of Latin letters, with plain punctuation after it: two pieces for BPE
-#: under either split pattern.  Anything else goes through the whole tokenizer.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: White space next to white space, where a cut before a space could be wrong.
 SPACE_RUN = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}][\s\p{Z}\x{85}\x{1c}-\x{1f}]"
-#: How the byte-level tokenizer that keeps spaces splits a text.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 100_000
-#: Closes each piece for a vocabulary that tells word ends apart.
-WORD_END = "\x00"
-
-
-def byte_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding:
-    """The same byte-level vocabulary for tiktoken, which encodes words about three
-    times as fast.  Ids are merge ranks in both; special tokens are left out.
-    Where tokens at a word's end have a suffix, it becomes the byte WORD_END."""
-    shown = set(ByteLevel.alphabet())
-    hidden = [b for b in range(256) if chr(b) not in shown]  # shown as the letters from 256 on
-    byte_of = {chr(b): b for b in range(256) if chr(b) in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    suffix = tokenizer.model.end_of_word_suffix or None
-    ranks = {}
-    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
-        body = token.removesuffix(suffix) if suffix else token
-        octets = bytes(byte_of.get(c, 0) for c in body)
-        special = token.startswith("<|") or not byte_of.keys() >= set(body)
-        if not special and not (suffix and len(octets) > 1 and 0 in octets):
-            ranks[octets + WORD_END.encode() * (len(body) < len(token))] = i
-    return tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00" if suffix else SPLIT, mergeable_ranks=ranks, special_tokens={})
+CACHED_LENGTH = 64
+#: Stands between words that are encoded in one call; a character without a meaning of its own.
+BREAK = "\ue0ff"
 
 
 class WordwiseTokenizer:
@@ -61,47 +36,35 @@ class WordwiseTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         plain = lambda s: self.tokenizer.encode(s, add_special_tokens=False).ids
         self.keeps_space = plain("a b") != plain("a") + plain("b")
-        self.lower = plain("A") == plain("a")
-        self.ranks = byte_ranks(self.tokenizer)
-        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        if not self.keeps_space:
-            suffix = self.tokenizer.model.end_of_word_suffix
-            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        # Knows the break as a token of its own, at which it cuts before anything else.
+        self.of_lists = Tokenizer.from_file(path)
+        self.of_lists.add_special_tokens([AddedToken(BREAK, normalized=False)])
+        self.break_id = self.of_lists.token_to_id(BREAK)
         self.known: dict[str, bytes] = {}
 
-    def _closed_word_ids(self, words: list[re.Match]) -> list[bytes]:
-        """The ids of plain words, all encoded in one call and parted at the tokens that end a piece."""
-        if not words:
-            return []
-        text = "".join([f"{w[1]}\x00{w[2]}\x00" if w[2] else f"{w[1]}\x00" for w in words])
-        ids = self.ranks.encode_to_numpy(text.lower() if self.lower else text).astype(np.int32)
-        last_piece = np.cumsum([2 if w[2] else 1 for w in words]) - 1
-        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)[last_piece]).tolist()
-        octets = ids.tobytes()
-        return [octets[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    def _new_word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words without a break in them, all encoded in one call."""
+        encoded = self.of_lists.encode_batch_fast(["".join([w + BREAK for w in words])], add_special_tokens=False)
+        ids = np.array(encoded[0].ids, np.int32)
+        ends = np.flatnonzero(ids == self.break_id)
+        octets, begins = ids.tobytes(), np.append(0, ends[:-1] + 1)
+        return [octets[a:b] for a, b in zip((4 * begins).tolist(), (4 * ends).tolist(), strict=True)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as 4-byte integers; known words are only looked up."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
-        found = list(map(known.get, words))
+        found = list(map(self.known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        odd = []
-        if self.keeps_space:
-            for i in new:
-                if "<|" in words[i]:
-                    odd.append(i)
-                else:
-                    found[i] = known[words[i]] = array("i", self.ranks.encode_ordinary(words[i])).tobytes()
-        elif new:
-            plain = {i: m for i in new if (m := PLAIN_WORD.fullmatch(words[i]))}
-            odd = [i for i in new if i not in plain]
-            for i, ids in zip(plain, self._closed_word_ids(list(plain.values())), strict=True):
-                found[i] = known[words[i]] = ids
-        encoded = self.tokenizer.encode_batch_fast([words[i] for i in odd], add_special_tokens=False)
-        for i, e in zip(odd, encoded, strict=True):
-            found[i] = known[words[i]] = array("i", e.ids).tobytes()
+        listed = [i for i in new if BREAK not in words[i]]
+        alone = [i for i in new if BREAK in words[i]]
+        ids = self._new_word_ids([words[i] for i in listed]) if listed else []
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)
+        ids += [np.array(e.ids, np.int32).tobytes() for e in encoded]
+        for i, octets in zip(listed + alone, ids, strict=True):
+            found[i] = octets
+            if len(words[i]) <= CACHED_LENGTH:
+                self.known[words[i]] = octets
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
