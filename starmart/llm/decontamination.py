@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import PRIME, text_slices, without_marks, word_codes, word_hashes
+from starmart.llm.words import PRIME, row_key, text_slices, without_marks, word_codes, word_hashes
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -174,10 +174,14 @@ def _leaks_of_block(docs: DataFrame, table: pa.Table, schema: str, min_run: int,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns; rows with
-    a null ``doc_id`` go together when one of them holds an item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("__leaked")).distinct()
-    return docs.join(leaked, docs.doc_id.eqNullSafe(F.col("__leaked")), "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, with their own columns.
+
+    Null and empty texts hold none.  Documents that share an id, or have none, are
+    judged one by one; repeated rows go or stay together.
+    """
+    rows = docs.select(row_key().alias("doc_id"), "text")
+    leaked = find_leaks(rows, benchmark).select(F.col("doc_id").alias("__leaked")).distinct()
+    return docs.join(leaked, row_key() == F.col("__leaked"), "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

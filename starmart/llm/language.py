@@ -75,8 +75,11 @@ class LanguageModel:
 
 
 def fit_language_model(texts: pa.Array, languages: pa.Array) -> LanguageModel:
-    """Learn trigram statistics and scripts of each language from labelled texts."""
-    names = sorted(pc.unique(languages).to_pylist())
+    """Learn trigram statistics and scripts of each language from labelled texts.
+
+    Without any, the model calls every text ``und``.
+    """
+    names = sorted(pc.unique(languages).to_pylist()) or ["und"]
     counts = np.full((SLOTS, len(names)), 0.05)
     scripts = np.zeros((len(SCRIPTS) + 1, len(names)))
     for k, name in enumerate(names):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.words import row_key
 from starmart.session import checkpoint_root
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
@@ -134,7 +135,7 @@ def check_documents(docs: DataFrame, host_col: str = "source", max_host_rate: fl
     is at most ``max_host_rate``.  Repeated rows are judged one by one.
     """
     checkpoint_root(docs.sparkSession)
-    slim = docs.select("doc_id", F.col(host_col).alias("host"), "text")
+    slim = docs.select("doc_id", F.col(host_col).alias("host"), "text", row_key(host_col).alias("row"))
     checked = text_counts(slim).drop("text").withColumn("base_failed", base_failed()).checkpoint()
     hosts = host_verdicts(checked, "host", max_host_rate).select(F.col("host").alias("of"), "failure_rate", "host_kept")
     return checked.join(hosts, checked.host.eqNullSafe(hosts.of)).select(
@@ -143,10 +144,13 @@ def check_documents(docs: DataFrame, host_col: str = "source", max_host_rate: fl
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns; rows with a null
-    ``doc_id`` cannot be told apart and stay only if all of them pass."""
-    rejected = check_documents(docs).where(~F.col("kept")).select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, docs.doc_id.eqNullSafe(F.col("__rejected")), "left_anti").select(docs.columns)
+    """The documents that pass, with their own columns.
+
+    Null and empty texts fail.  Documents that share an id, or have none, are
+    judged one by one; repeated rows go or stay together.
+    """
+    rejected = check_documents(docs).where(~F.col("kept")).select(F.col("row").alias("__rejected")).distinct()
+    return docs.join(rejected, row_key("source") == F.col("__rejected"), "left_anti").select(docs.columns)
 
 
 def document_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

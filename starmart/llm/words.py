@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 MARKS = """.,;:!?"'`()[]{}<>*_-/\\|#$%&+=~^@…–—“”„‘’«»¡¿"""
@@ -27,6 +29,14 @@ class WordCodes:
     starts: np.ndarray
 
 
+def row_key(*more: str) -> Column:
+    """A document's id with a hash of its text: different documents can share an id, or have none.
+
+    Such keys are equal where all fields are, nulls included.
+    """
+    return F.struct("doc_id", *more, F.xxhash64("text").alias("text_hash"))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``max_bytes`` of text each, so a
     task's memory follows its longest text and not the rows per batch."""

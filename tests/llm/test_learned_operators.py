@@ -87,3 +87,9 @@ def test_toxicity_without_toxic_labels(spark, tmp_path):
     found = toxicity.document_toxicity(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in found) == list(range(42))
     assert {(r.score, r.predicted) for r in found} == {(0.5, 0)}
+
+
+def test_without_known_languages_all_texts_are_undetermined(spark, tmp_path):
+    rows = [(i, text, None) for i, text in enumerate(["some words", None, "", "12 34"] * 3)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.lang_pred for r in language.document_languages(spark, str(tmp_path)).collect()} == {"und"}

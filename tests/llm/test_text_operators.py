@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm import decontamination, line_dedup, packing, quality, sharding, simhash, token_files, url_filter
+from starmart.llm import decontamination, line_dedup, packing, quality, sharding, simhash, token_files, tokenizing, url_filter
 
 WORDS = "the a of river stone walks Über façade, naïve. old & new # 12 3,4 don't <b> x|y ... end".split()
 
@@ -252,3 +253,26 @@ def test_filters_keep_columns_and_rows_without_id(docs):
     for kept in (quality.keep_good_documents(odd), line_dedup.drop_repeated_lines(odd), simhash.keep_one_per_group(odd)):
         assert kept.columns == odd.columns
         assert kept.count() <= odd.count()
+
+
+def test_documents_that_share_an_id_are_judged_one_by_one(spark):
+    item = " ".join(f"word{i}" for i in range(40))
+    long = " ".join(f"plain{i}" for i in range(60))
+    rows = [(i, text, "s") for i in (None, 3) for text in (long, f"{long} more\nonly here {i}", "short", item, f"{long}\nmine {i}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    texts = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    every = sorted((i or 0, t) for i, t, _ in rows)
+    assert texts(decontamination.drop_contaminated(docs, benchmark)) == [r for r in every if r[1] != item]
+    assert texts(quality.keep_good_documents(docs)) == [r for r in every if len(r[1].split()) >= 50]
+    left = "\n".join(t for _, t in texts(line_dedup.drop_repeated_lines(docs))).split("\n")
+    assert all(left.count(line) == 1 for line in ("short", item, "only here None", "only here 3", "mine None", "mine 3"))
+
+
+def test_white_space_of_any_length_is_encoded():
+    texts = [" " * 1_000_000 + "x", "a  b", "\n" * 1000, "", "<|endoftext|>"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        ids, starts = tokenizing.WordwiseTokenizer(path).encode(pa.array(texts))
+        found = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        assert found == [x[:-1] for x in expected_ids(texts, name, 0)]
