@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.words import text_slices
 from starmart.operators.components import connected_components
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, default_partitions
 
 HASH_SEED = 42
 
@@ -79,7 +79,11 @@ def near_pairs(prints: DataFrame, bits: int) -> DataFrame:
 
     ``prints`` holds each fingerprint once.  The flipped variants are made on
     one side only, so a fingerprint costs ``segments * (segment bits + 2)`` slim rows.
+    They are many times the size of ``prints``, which is all that Spark can judge
+    them by: so the fingerprints are spread over all tasks before, and the join
+    never gathers a side in the driver to broadcast it.
     """
+    prints = prints.repartition(default_partitions(prints.sparkSession))
     m = bits + 1
     edges = [round(i * 64 / m) for i in range(m + 1)]
     masks = [((1 << edges[i + 1]) - 1) ^ ((1 << edges[i]) - 1) for i in range(m)]
@@ -102,7 +106,7 @@ def near_pairs(prints: DataFrame, bits: int) -> DataFrame:
             if length > 2:
                 fits = fits & (_differing(a, b, _signed(chain)) <= length * bits // m)
         within = within | ((F.col("l.ring") == i) & fits)
-    joined = left.alias("l").join(
+    joined = left.alias("l").hint("merge").join(
         right.alias("r"), (F.col("l.ring") == F.col("r.ring")) & (F.col("l.key") == F.col("r.key")) & (a < b) & within
     )
     return joined.select("a", "b").distinct()

@@ -98,6 +98,14 @@ def test_near_pairs_lose_no_link(spark):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 4}
 
 
+def test_near_pairs_are_not_gathered_for_a_broadcast(spark, capsys):
+    pairs = simhash.near_pairs(spark.range(50).select(F.xxhash64("id").alias("fingerprint")), 4)
+    pairs.collect()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
