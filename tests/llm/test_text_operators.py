@@ -106,6 +106,12 @@ def test_near_pairs_are_not_gathered_for_a_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_word_levels_count_every_text(spark):
+    docs = spark.range(20_000).select(F.lit("museum").alias("text"))
+    levels = line_dedup.word_levels(docs)
+    assert sorted(levels[levels > 0].tolist()) == [(20_000).bit_length()]
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
