@@ -152,13 +152,29 @@ def term_counts_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def terms_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(museum, reviews): the terms of each review of a name, one list per non-null review.
+
+    A name's reviews lie in one row, so what repeats in them is found inside the
+    row: no task holds the terms of all its names at once.
+    """
+    latest = staging.latest_doc_entries(spark, source_dir, "review")
+    texts = F.filter("items", lambda text: text.isNotNull())
+    return latest.select(F.col("name").alias("museum"), F.transform(texts, terms).alias("reviews"))
+
+
 def review_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences, reviews and names per review term."""
-    per_name = term_counts_per_name(spark, source_dir)
-    return per_name.groupBy("term").agg(
-        F.sum("__occ").alias("occurrences"),
-        F.sum("__reviews").alias("reviews"),
-        F.count(F.lit(1)).alias("museums"),
+    once = lambda found, *counts: F.transform(
+        found, lambda t: F.struct(t.alias("term"), *[F.lit(c).alias(f"__{i}") for i, c in enumerate(counts)])
+    )
+    uses = F.concat(
+        once(F.flatten("reviews"), 1, 0, 0),
+        once(F.flatten(F.transform("reviews", F.array_distinct)), 0, 1, 0),
+        once(F.array_distinct(F.flatten("reviews")), 0, 0, 1),
+    )
+    return terms_per_name(spark, source_dir).select(F.inline(uses)).groupBy("term").agg(
+        F.sum("__0").alias("occurrences"), F.sum("__1").alias("reviews"), F.sum("__2").alias("museums")
     )
 
 

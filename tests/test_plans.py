@@ -5,9 +5,11 @@ as documents."""
 import contextlib
 import io
 import json
+import re
 
 from starmart.plans import listings, staging, star, text, weather
 from starmart.sources.keyed_docs import read_keyed_json_files
+from starmart.sources.raw_store import RAW_SCHEMAS
 from tests.conftest import source_dirs
 
 
@@ -64,3 +66,18 @@ def test_read_keyed_json_files(spark, tmp_path):
     assert docs.count() == 2
     cats = staging.clean_categories(staging.keyed_docs.latest_entries(docs)).collect()
     assert sorted((r.museum, r.category) for r in cats) == [("Depot", "History"), ("Hall", "Art")]
+
+
+TERM_QUERIES = [text.review_term_counts]
+
+
+def test_terms_of_a_text_are_counted_in_its_row(spark, tmp_path):
+    # Made-up reviews; no listings.
+    body = json.dumps({"Hall": ["old old hall", "Old", None], "Depot": ["old"], "Lab": []})
+    docs = spark.createDataFrame([(body,)], "body string").selectExpr("'a.json' src_file", "timestamp'2013-01-01' loaded_at", "body")
+    docs.write.parquet(str(tmp_path / "review_docs.parquet"))
+    spark.createDataFrame([], RAW_SCHEMAS["museum_listings"]).write.parquet(str(tmp_path / "museum_listings.parquet"))
+    for query in TERM_QUERIES:
+        assert not re.search(r"Keys \[\d+\]: \[museum.*term#", plan_of(query(spark, str(tmp_path))))
+    counts = text.review_term_counts(spark, str(tmp_path)).collect()
+    assert {(r.term, r.occurrences, r.reviews, r.museums) for r in counts} == {("old", 4, 3, 2), ("hall", 1, 1, 1)}
