@@ -163,6 +163,12 @@ def terms_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.select(F.col("name").alias("museum"), F.transform(texts, terms).alias("reviews"))
 
 
+def distinct_terms_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(museum, terms): the distinct terms of each name whose reviews hold any."""
+    used = terms_per_name(spark, source_dir).select("museum", F.array_distinct(F.flatten("reviews")).alias("terms"))
+    return used.where(F.size("terms") > 0)
+
+
 def review_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences, reviews and names per review term."""
     once = lambda found, *counts: F.transform(
@@ -191,12 +197,12 @@ def approx_top_review_terms(spark: SparkSession, source_dir: str, k: int = 100,
 def keyword_rating_effect(spark: SparkSession, source_dir: str, min_museums: int = 20) -> DataFrame:
     """Mean listed rating of names whose reviews use a term against the rest."""
     rated = listed_rating_per_name(spark, source_dir)
-    per_name_terms = term_counts_per_name(spark, source_dir).select("museum", "term")
+    used = distinct_terms_per_name(spark, source_dir)
     reviewed = staging.staged_reviews(spark, source_dir).where(F.col("review").isNotNull()).select("museum")
     population = rated.join(reviewed, rated["museum_name"] == reviewed["museum"], "left_semi")
     totals = population.agg(F.count(F.lit(1)).alias("__n"), F.sum("listed_rating").alias("__s"))
-    with_rating = per_name_terms.join(population, per_name_terms["museum"] == population["museum_name"])
-    per_term = with_rating.groupBy("term").agg(
+    with_rating = used.join(population, used["museum"] == population["museum_name"])
+    per_term = with_rating.select("listed_rating", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("museums_with"), F.sum("listed_rating").alias("__sum_with")
     ).where(F.col("museums_with") >= min_museums)
     n = totals.select("__n").scalar()
