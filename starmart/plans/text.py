@@ -142,16 +142,6 @@ def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.select("museum", "position", F.explode(terms("review")).alias("term"))
 
 
-def term_counts_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per name and term: occurrences and the number of reviews using it."""
-    per_review = review_terms(spark, source_dir).groupBy("museum", "position", "term").agg(
-        F.count(F.lit(1)).alias("__occ")
-    )
-    return per_review.groupBy("museum", "term").agg(
-        F.sum("__occ").alias("__occ"), F.count(F.lit(1)).alias("__reviews")
-    )
-
-
 def terms_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """(museum, reviews): the terms of each review of a name, one list per non-null review.
 
@@ -232,14 +222,16 @@ def review_keyword_by_city(spark: SparkSession, source_dir: str, min_museums: in
     cities = current_listings(read_listing_lines(spark, source_dir)).select(
         F.col("museum_name").alias("museum"), city_from_address("address").alias("city")
     ).where(F.col("city").isNotNull()).distinct()
-    used = term_counts_per_name(spark, source_dir).select("museum", "term")
-    reviewed = cities.join(used.select("museum").distinct(), "museum")
+    used = distinct_terms_per_name(spark, source_dir)
+    reviewed = cities.join(used.select("museum"), "museum")
     per_city_names = reviewed.groupBy("city").agg(F.count(F.lit(1)).alias("__city_names"))
     total_names = reviewed.select("museum").distinct().select(F.count(F.lit(1))).scalar()
-    overall = used.join(reviewed.select("museum").distinct(), "museum").groupBy("term").agg(
+    of_listed = used.join(reviewed.select("museum").distinct(), "museum")
+    overall = of_listed.select(F.explode("terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("__term_names")
     )
-    per_city = used.join(reviewed, "museum").groupBy("city", "term").agg(F.count(F.lit(1)).alias("museums_with"))
+    of_city = used.join(reviewed, "museum").select("city", F.explode("terms").alias("term"))
+    per_city = of_city.groupBy("city", "term").agg(F.count(F.lit(1)).alias("museums_with"))
     scored = (
         per_city.where(F.col("museums_with") >= min_museums)
         .join(per_city_names, "city")
