@@ -265,11 +265,17 @@ def description_top_terms(spark: SparkSession, source_dir: str, k: int = 5) -> D
     """The ``k`` highest tf-idf terms of each current listing description."""
     current = current_listings(read_listing_lines(spark, source_dir), with_description=True)
     docs = current.where(F.col("description").isNotNull()).select("museum_name", "address", "description")
-    tf = (
-        docs.select("museum_name", "address", F.explode(terms("description")).alias("term"))
-        .groupBy("museum_name", "address", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
+    # In a sorted list equal terms lie together, so each is counted inside its own row.
+    found = docs.select("museum_name", "address", F.array_sort(terms("description")).alias("found"))
+    fresh = F.transform("found", lambda t, i: F.when((i == 0) | (F.get("found", i - 1) != t), i))
+    starts = found.select("*", F.filter(fresh, lambda i: i.isNotNull()).alias("starts"))
+    runs = F.transform(
+        "starts",
+        lambda i, n: F.struct(
+            F.get("found", i).alias("term"), (F.coalesce(F.get("starts", n + 1), F.size("found")) - i).cast("long").alias("tf")
+        ),
     )
+    tf = starts.select("museum_name", "address", F.inline(runs))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     scored = tf.join(df, "term").withColumn("tfidf", F.col("tf") * F.log(n_docs / F.col("df")))

@@ -68,7 +68,7 @@ def test_read_keyed_json_files(spark, tmp_path):
     assert sorted((r.museum, r.category) for r in cats) == [("Depot", "History"), ("Hall", "Art")]
 
 
-TERM_QUERIES = [text.review_term_counts, text.keyword_rating_effect, text.review_keyword_by_city]
+TERM_QUERIES = [text.review_term_counts, text.keyword_rating_effect, text.review_keyword_by_city, text.description_top_terms]
 
 
 def test_terms_of_a_text_are_counted_in_its_row(spark, tmp_path):
