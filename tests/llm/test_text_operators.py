@@ -122,6 +122,18 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
+@pytest.mark.parametrize("at_once", [5, 64, 1 << 14])
+def test_edits_of_many_sequences_side_by_side(monkeypatch, at_once):
+    monkeypatch.setattr(line_dedup, "WORDS_AT_ONCE", at_once)
+    rng = random.Random(9)
+    texts = [[rng.randrange(4) for _ in range(rng.randint(0, 25))] for _ in range(30)]
+    codes, starts = np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)])
+    a, b = np.array([(rng.randrange(30), rng.randrange(30)) for _ in range(400)]).T
+    expected = [edit_distance(texts[i], texts[j]) for i, j in zip(a, b)]
+    assert line_dedup.all_edits(codes, starts, a, b).tolist() == expected
+    assert all(line_dedup.within_edits(texts[i], texts[j], e) == (n <= e) for i, j, n in zip(a, b, expected) for e in (0, 2, 9))
+
+
 def classes(pairs) -> set[frozenset]:
     """The sets of nodes that links join."""
     of = {}
