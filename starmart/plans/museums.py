@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from functools import reduce
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,8 +23,14 @@ from starmart.sources.raw import read_listing_lines
 
 EARTH_KM = 6371.0
 
-#: Levels of the map's grid, finest first: 2^level rows and columns.  Places whose
-#: neighbours are not settled on one level go on to the next.
+#: Levels of the map's grid, finest first: 2^level rows and columns.  A place first looks
+#: at the cells around it on the finest of these levels where its own cell holds three
+#: places; if that doesn't settle its neighbours, a dozen.
+BLOCK_LEVELS = tuple(range(18, 1, -2))
+COMPANY = (3, 12)
+#: More places than this around a cell are not gathered in one row.
+BLOCK_PLACES = 2000
+#: Places that this leaves open try these levels one after the other.
 LEVELS = (12, 8, 4, 0)
 #: A cell is looked at through its parts, this many levels finer.
 DETAIL = 4
@@ -114,9 +120,8 @@ def _cell(lat: Column, lon: Column, level: int) -> tuple[Column, Column]:
     return row.cast("long"), F.pmod(F.floor((lon + 180) / 360 * n), F.lit(n)).cast("long")
 
 
-def _safe_km(lat: Column, lon: Column, level: int) -> Column:
-    """No place outside a place's cell and the eight around it is nearer than this."""
-    n = 1 << level
+def _safe_km(lat: Column, lon: Column, n: int | Column) -> Column:
+    """No place outside a place's cell and the eight around it is nearer than this, on a grid of n rows."""
     row, x = F.floor((lat + 90) / 180 * n), (lon + 180) / 360 * n
     south, north = (row - 1) * 180 / n - 90, (row + 2) * 180 / n - 90
     up = F.when(north < 90, F.radians(north - lat)).otherwise(F.lit(9.0))
@@ -126,6 +131,44 @@ def _safe_km(lat: Column, lon: Column, level: int) -> Column:
     return EARTH_KM * F.least(up, down, across) - SLACK_KM
 
 
+def _with_cells(points: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Each point once per block level, with its ``cell``: level, row and column in one number."""
+    at = [(level, *_cell(F.col(lat), F.col(lon), level)) for level in BLOCK_LEVELS]
+    return points.select("*", F.explode(F.array(*[(level << 40) + row * (1 << 20) + column for level, row, column in at])).alias("cell"))
+
+
+def _nearest_in_blocks(places: DataFrame, museums: DataFrame, counts: DataFrame, k: int, company: int) -> DataFrame:
+    """(lat, lon, settled, near): the ``k`` nearest museums in the cells around each place.
+
+    Cells shrink where places are dense, so a place meets about as many museums on a
+    full map as on an empty one.  The museums around a cell are gathered once for all its
+    places.  ``counts`` has the number of places in each cell.  Places whose cells all hold
+    less than ``company``, or that lie beside very many others, have no row.
+    """
+    shared = counts.where(F.col("held") >= company).select("cell")
+    own = _with_cells(places, "lat", "lon").join(shared, "cell").groupBy("lat", "lon").agg(F.max("cell").alias("cell")).checkpoint()
+
+    low = (1 << 20) - 1
+    rows = F.expr("shiftleft(1L, int(shiftright(cell, 40)))")
+    column = F.col("cell").bitwiseAND(F.lit(low))
+    around = [F.col("cell") - column + i * (1 << 20) + F.pmod(column + j, rows) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+    blocks = own.select("cell").distinct().select("cell", F.explode(F.array(*around)).alias("at"))
+    sizes = blocks.join(counts.withColumnRenamed("cell", "at"), "at").groupBy("cell").agg(F.sum("held").alias("held"))
+    blocks = blocks.join(sizes.where(F.col("held") <= BLOCK_PLACES).select("cell"), "cell")
+    placed = _with_cells(museums, "m_lat", "m_lon").withColumnRenamed("cell", "at")
+    gathered = blocks.join(placed, "at").groupBy("cell").agg(
+        F.collect_list(F.struct("m_lat", "m_lon", "near_file", "near_mid", "near_name")).alias("around")
+    )
+    lat, lon = F.col("lat"), F.col("lon")
+    away = F.transform("around", lambda m: F.struct(
+        distance_km(lat, lon, m["m_lat"], m["m_lon"]).alias("km"),
+        *[m[name].alias(name) for name in ("near_file", "near_mid", "near_name")],
+    ))
+    found = own.join(gathered, "cell").select("lat", "lon", rows.alias("rows"), F.slice(F.sort_array(away), 1, k).alias("near"))
+    enough = (F.size("near") == k) & (F.element_at("near", -1)["km"] < _safe_km(lat, lon, F.col("rows")))
+    return found.select("lat", "lon", enough.alias("settled"), "near")
+
+
 def _nearest_on_level(places: DataFrame, museums: DataFrame, k: int, level: int) -> DataFrame:
     """(lat, lon, settled, near): the ``k`` nearest museums of each place, as far as this level shows them.
 
@@ -162,7 +205,7 @@ def _nearest_on_level(places: DataFrame, museums: DataFrame, k: int, level: int)
     rank = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("near.km", "near.near_file", "near.near_mid"))
     best = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
     found = best.groupBy("lat", "lon").agg(F.sort_array(F.collect_list("near")).alias("near"))
-    enough = (F.size("near") == k) & (F.element_at("near", -1)["km"] < _safe_km(F.col("lat"), F.col("lon"), level))
+    enough = (F.size("near") == k) & (F.element_at("near", -1)["km"] < _safe_km(F.col("lat"), F.col("lon"), 1 << level))
     return found.select("lat", "lon", F.lit(True) if level == 0 else enough, "near").toDF("lat", "lon", "settled", "near")
 
 
@@ -182,9 +225,12 @@ def nearest_neighbours(museums: DataFrame, k: int = 5) -> DataFrame:
         F.col("lat").alias("m_lat"), F.col("lon").alias("m_lon"),
         F.col("first_file").alias("near_file"), F.col("first_mid").alias("near_mid"), F.col("name").alias("near_name"),
     ).checkpoint()
-    pending, settled = museums.select("lat", "lon").distinct(), []
-    for level in LEVELS:
-        found = _nearest_on_level(pending, firsts, k + 1, level).checkpoint()
+    pending, settled = museums.select("lat", "lon").distinct().checkpoint(), []
+    counts = _with_cells(pending, "lat", "lon").groupBy("cell").agg(F.count(F.lit(1)).alias("held")).checkpoint()
+    searches = [partial(_nearest_in_blocks, museums=firsts, counts=counts, k=k + 1, company=n) for n in COMPANY]
+    searches += [partial(_nearest_on_level, museums=firsts, k=k + 1, level=level) for level in LEVELS]
+    for search in searches:
+        found = search(pending).checkpoint()
         settled.append(found.where("settled").select("lat", "lon", "near"))
         pending = pending.join(settled[-1], ["lat", "lon"], "left_anti").checkpoint()
         if pending.isEmpty():

@@ -91,6 +91,24 @@ def test_neighbours_on_the_whole_sphere(spark):
     assert museums.nearest_neighbours(table.where("false"), 5).count() == 0
 
 
+def test_search_narrows_where_the_map_is_full(spark, monkeypatch):
+    # Made-up museums spread evenly, too many for one grid to suit: nearly all are settled in small blocks.
+    rng = random.Random(6)
+    spots = [(rng.uniform(-60, 60), rng.uniform(-180, 180)) for _ in range(2000)]
+    spots += [(rng.uniform(50, 50.1), rng.uniform(8, 8.1)) for _ in range(2000)]
+    rows = [("f", str(i), "m", *spot) for i, spot in enumerate(spots)]
+    left = []
+    on_level = museums._nearest_on_level
+    monkeypatch.setattr(museums, "_nearest_on_level", lambda places, **kw: left.append(places.count()) or on_level(places, **kw))
+    table = spark.createDataFrame(rows, "first_file string, first_mid string, name string, lat double, lon double")
+    found = defaultdict(list)
+    for r in museums.nearest_neighbours(table, 5).collect():
+        found[r.first_file, r.first_mid].append((r["rank"], r.distance_km))
+    for museum, near in plain_neighbours(rows, 5).items():
+        assert [km for _, km in sorted(found[museum])] == pytest.approx([n[0] for n in near[:5]], abs=1e-4)
+    assert max(left, default=0) < len(rows) / 10
+
+
 @pytest.mark.parametrize("source_dir", source_dirs()[:1])
 def test_feedback(spark, source_dir):
     category = {r.museum: r.category for r in staging.staged_categories(spark, source_dir).collect()}
