@@ -6,32 +6,36 @@ station of the run country, by the equirectangular distance (latitude
 difference, and longitude difference scaled by the cosine of the museum's
 latitude, in degrees; reported in km).
 
-Spark has no nearest-neighbour join, so it is built from equi-joins: stations
-and museums are placed on a grid of ``g``-degree cells, each museum looks at
-the stations of its 3 x 3 block of cells, and a candidate is certain when it
-is nearer than the block's edge (``g`` times the cosine of the museum's
-latitude), since every station outside the block is at least that far.
-Museums left uncertain search again on a grid eight times coarser, until a
-cell spans the globe, so the result is exact with no cap on candidates.
+Spark has no nearest-neighbour join, so places and stations are each cut into
+bundles of about a thousand that lie close together.  The bounding boxes show
+how far the nearest station of a bundle's places can be at most, and only the
+stations of bundles that come that near are compared with them.  The result is
+exact, and a task holds one bundle of places and the stations around it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_valid_number
+from starmart.operators.keys import with_dense_ids, with_positions
 from starmart.operators.latest import latest_by_key
 from starmart.plans import star
 from starmart.plans.listings import LISTING_KEY, line_order
 from starmart.plans.staging import DEFAULT_COUNTRY, DEFAULT_DATE, as_date
 from starmart.plans.weather import STATION, current_readings
-from starmart.session import checkpoint_root
 from starmart.sources.raw import read_listing_lines, read_weather_lines
 
 KM_PER_DEGREE = 111.195
+#: Places or stations that are compared side by side.
+BUNDLE = 1000
+#: Degrees allowed for rounding when boxes are compared.
+SLACK = 1e-6
 
 
 def parse_coordinate(text, positive: str, negative: str):
@@ -73,49 +77,65 @@ def museum_points(spark: SparkSession, source_dir: str, museum_dim: DataFrame) -
     )
 
 
-def _cell(value, size: float):
-    return F.floor(value / F.lit(size)).cast("long")
-
-
-def nearest_stations(museums: DataFrame, stations: DataFrame, cell: float = 1.0) -> DataFrame:
-    """Exact nearest station per museum (ties by city, latitude, longitude)."""
-    spark = museums.sparkSession
-    checkpoint_root(spark)
-    pending = museums
-    found = []
-    size = cell
-    while True:
-        offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-        probe = pending.select(
-            "*",
-            F.explode(offsets).alias("__di"),
-        ).select("*", F.explode(offsets).alias("__dj")).select(
-            "*",
-            (_cell(F.col("m_lat"), size) + F.col("__di")).alias("__ci"),
-            (_cell(F.col("m_lon"), size) + F.col("__dj")).alias("__cj"),
-        )
-        placed = stations.select("*", _cell(F.col("s_lat"), size).alias("__ci"), _cell(F.col("s_lon"), size).alias("__cj"))
-        pairs = probe.join(placed, ["__ci", "__cj"])
-        scale = F.cos(F.radians("m_lat"))
-        distance = F.sqrt(F.pow(F.col("s_lat") - F.col("m_lat"), 2) + F.pow((F.col("s_lon") - F.col("m_lon")) * scale, 2))
-        scored = pairs.select("museum_id", *STATION, distance.alias("__d"), (F.lit(size) * scale).alias("__safe"))
-        best = scored.groupBy("museum_id").agg(
-            F.min_by(F.struct("__d", "__safe", *STATION), F.struct("__d", *STATION)).alias("b")
-        ).select("museum_id", "b.*")
-        best = best.checkpoint(eager=True)
-        everything = size >= 360.0
-        certain = best if everything else best.where(F.col("__d") <= F.col("__safe"))
-        found.append(certain.select("museum_id", *STATION, (F.col("__d") * KM_PER_DEGREE).alias("distance_km")))
-        if everything:
-            break
-        pending = pending.join(certain.select("museum_id"), "museum_id", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        size *= 8
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+def _bundled(points: DataFrame, lat: str, lon: str, strip: float) -> DataFrame:
+    """Points with the ``bundle`` they belong to: runs along strips of ``strip`` degrees of latitude."""
+    order = [F.floor(F.col(lat) / strip), F.col(lon), F.col(lat)]
+    placed = with_positions(points, "__position", order)
+    return placed.withColumn("bundle", F.expr(f"__position div {BUNDLE}")).drop("__position").checkpoint()
+
+
+def _bundles_in_reach(places: DataFrame, stations: DataFrame) -> DataFrame:
+    """(place_bundle, station_bundle): where the nearest stations of a bundle of places can be."""
+    ends = lambda name: [F.min(name).alias(f"{name}_0"), F.max(name).alias(f"{name}_1")]
+    m = places.groupBy(F.col("bundle").alias("place_bundle")).agg(*ends("m_lat"), *ends("m_lon"), *ends("scale"))
+    s = stations.groupBy(F.col("bundle").alias("station_bundle")).agg(*ends("s_lat"), *ends("s_lon"))
+    gap = lambda c: F.greatest(F.lit(0.0), F.col(f"s_{c}_0") - F.col(f"m_{c}_1"), F.col(f"m_{c}_0") - F.col(f"s_{c}_1"))
+    span = lambda c: F.greatest(F.col(f"s_{c}_1") - F.col(f"m_{c}_0"), F.col(f"m_{c}_1") - F.col(f"s_{c}_0"))
+    # One small row per bundle on both sides.
+    boxes = m.crossJoin(s).select(
+        "place_bundle",
+        "station_bundle",
+        F.hypot(gap("lat"), gap("lon") * F.col("scale_0")).alias("near"),
+        F.hypot(span("lat"), span("lon") * F.col("scale_1")).alias("far"),
+    )
+    limit = boxes.groupBy("place_bundle").agg(F.min("far").alias("limit"))
+    return boxes.join(limit, "place_bundle").where(F.col("near") <= F.col("limit") + SLACK).select("place_bundle", "station_bundle")
+
+
+def _nearest_of_bundle(places: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
+    """The nearest station of each place; of equally near ones that with the lowest id."""
+    stations = stations.sort_values("station_id")
+    lat, lon, scale = (places[c].to_numpy()[:, None] for c in ("m_lat", "m_lon", "scale"))
+    best, found = np.full(len(places), np.inf), np.full(len(places), stations["station_id"].min() if len(stations) else 0)
+    for i in range(0, len(stations), BUNDLE):
+        part = stations.iloc[i : i + BUNDLE]
+        away = np.sqrt((part["s_lat"].to_numpy() - lat) ** 2 + ((part["s_lon"].to_numpy() - lon) * scale) ** 2)
+        first = away.argmin(axis=1)
+        nearest = away[np.arange(len(places)), first]
+        found = np.where(nearest < best, part["station_id"].to_numpy()[first], found)
+        best = np.fmin(best, nearest)
+    near = places[["m_lat", "m_lon"]].assign(station_id=found)
+    return near if len(stations) else near.iloc[:0]
+
+
+def nearest_stations(museums: DataFrame, stations: DataFrame, cell: float = 3.0) -> DataFrame:
+    """Exact nearest station per museum (ties by city, latitude, longitude).
+
+    Bundles of places and stations follow strips of ``cell`` degrees.
+    """
+    scale = F.cos(F.radians("m_lat")).alias("scale")
+    places = _bundled(museums.select("m_lat", "m_lon").distinct().select("*", scale), "m_lat", "m_lon", cell)
+    stations = with_dense_ids(stations, "station_id", [F.col(c) for c in STATION])
+    stations = _bundled(stations, "s_lat", "s_lon", cell)
+    around = stations.select(F.col("bundle").alias("station_bundle"), "station_id", "s_lat", "s_lon")
+    around = _bundles_in_reach(places, stations).join(around, "station_bundle").drop("station_bundle")
+    near = places.groupBy("bundle").cogroup(around.groupBy("place_bundle")).applyInPandas(
+        _nearest_of_bundle, "m_lat double, m_lon double, station_id int"
+    )
+    apart = F.pow(F.col("s_lat") - F.col("m_lat"), 2) + F.pow((F.col("s_lon") - F.col("m_lon")) * F.cos(F.radians("m_lat")), 2)
+    return museums.join(near, ["m_lat", "m_lon"]).join(stations, "station_id").select(
+        "museum_id", *STATION, (F.sqrt(apart) * KM_PER_DEGREE).alias("distance_km")
+    )
 
 
 def museum_weather_by_station(

@@ -38,6 +38,23 @@ def test_nearest_matches_brute_force_across_grid_sizes(spark):
     assert_same(spark_rows(got, ["museum_id", "city", "country", "latitude", "longitude", "distance_km"]), expected, "nearest")
 
 
+def test_far_museums_meet_few_stations(spark, monkeypatch):
+    monkeypatch.setattr(stations, "BUNDLE", 10)
+    rnd = random.Random(8)
+    # Made-up points: the museums of one city, far from all stations.
+    st = [(f"S{i}", "X", f"{i}", "w", rnd.uniform(30, 45), rnd.uniform(-120, -80)) for i in range(600)]
+    pts = [(i, rnd.uniform(48, 49), rnd.uniform(2, 3)) for i in range(300)]
+    museums = spark.createDataFrame(pts, "museum_id int, m_lat double, m_lon double")
+    station_df = spark.createDataFrame(st, "city string, country string, latitude string, longitude string, s_lat double, s_lon double")
+    places = stations._bundled(museums.selectExpr("m_lat", "m_lon", "cos(radians(m_lat)) as scale"), "m_lat", "m_lon", 5.0)
+    reach = stations._bundles_in_reach(places, stations._bundled(station_df, "s_lat", "s_lon", 5.0))
+    assert 30 <= reach.count() < 30 * 60 / 3
+    expected = Counter(tuple(_norm(v, 6) for v in r) for r in nearest(pts, st))
+    got = stations.nearest_stations(museums, station_df)
+    assert_same(spark_rows(got, ["museum_id", "city", "country", "latitude", "longitude", "distance_km"]), expected, "far")
+    assert stations.nearest_stations(museums, station_df.where("false")).count() == 0
+
+
 def parse(text, pos, neg):
     m = re.fullmatch(r"([0-9]+(?:\.[0-9]+)?)([A-Z])", text or "")
     if not m:
