@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,8 +123,13 @@ class RawStore:
             raise ValueError(f"files for unknown tables: {sorted(unknown)}")
         if not tables:
             return None
-        for table in tables:
+
+        def write(table: str) -> None:
             read_files(self.spark, table, new.where(F.col("table") == table)).write.parquet(f"{folder}/{table}")
+
+        # Side by side, so that one table's last long file doesn't keep the others waiting.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(write, tables))
         before_commit()
         self.log.add(name, {"tables": tables})
         return name

@@ -1,10 +1,12 @@
 """Delivered files become raw tables once, whatever a stopped run left behind."""
 
 import datetime as dt
+import threading
 
 import pytest
 
 from starmart.schemas import LISTING_SCHEMA, WEATHER_SCHEMA
+from starmart.sources import raw_store
 from starmart.sources.commit_log import CommitLog
 from starmart.sources.raw_store import FILE_LIST, RawStore
 
@@ -66,6 +68,14 @@ def test_each_file_is_loaded_once(spark, tmp_path, store):
     assert store.loaded_files().count() == 4
 
 
+def test_tables_load_side_by_side(spark, tmp_path, store, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+    read = raw_store.read_files
+    monkeypatch.setattr(raw_store, "read_files", lambda *args: together.wait() >= 0 and read(*args))
+    store.load(deliver(spark, tmp_path, [("tag_docs", "t.json", '{"A":[]}'), ("quote_docs", "q.json", '{"B":[]}')]))
+    assert [store.table(t).count() for t in ("tag_docs", "quote_docs")] == [1, 1]
+
+
 def test_unknown_table_is_refused(spark, tmp_path, store):
     with pytest.raises(ValueError, match="unknown"):
         store.load(deliver(spark, tmp_path, [("maps", "m.txt", "x")]))
