@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.words import row_key
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, scratch_dir
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -93,9 +93,20 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
-    """True for a text too short, or made mostly of repeated three-word runs."""
-    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+def base_failed(min_words: int = 50, max_repeat_percent: int = 50, counts: Column | None = None) -> Column:
+    """True for a text too short, or made mostly of repeated three-word runs.
+
+    The counts are columns, or fields of the struct ``counts``.
+    """
+    n_words, n_repeat = (F.col(c) if counts is None else counts[c] for c in ("n_words", "n_repeat_words"))
+    return (n_words < min_words) | (100 * n_repeat > max_repeat_percent * n_words)
+
+
+def text_fails(text_col: str) -> Column:
+    """``base_failed`` of a text as one expression, which a filter evaluates once."""
+    words = F.array_remove(F.split(F.coalesce(text_col, F.lit("")), WHITE_SPACE), "")
+    counts = lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_window_words(w).alias("n_repeat_words"))
+    return _let(_let(words, counts), lambda c: base_failed(counts=c))
 
 
 def host_verdicts(checked: DataFrame, host_col: str = "source", max_rate: float = 0.5) -> DataFrame:
@@ -147,10 +158,20 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.
 
     Null and empty texts fail.  Documents that share an id, or have none, are
-    judged one by one; repeated rows go or stay together.
+    judged one by one; repeated rows go or stay together.  Texts are judged
+    twice, once for their host and once for themselves, and the list of rejected
+    hosts, mostly short, comes to them: no text is shuffled or stored.
     """
-    rejected = check_documents(docs).where(~F.col("kept")).select(F.col("row").alias("__rejected")).distinct()
-    return docs.join(rejected, row_key("source") == F.col("__rejected"), "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    judged = docs.select("source", text_fails("text").alias("base_failed")).checkpoint()
+    hosts = host_verdicts(judged).where(~F.col("host_kept")).select(F.col("source").alias("__rejected"))
+    # Stored, its size is known: a short list is broadcast and a long one is not.
+    path = scratch_dir(spark, "rejected-hosts")
+    hosts.write.parquet(path)
+    rejected = spark.read.schema(hosts.schema).parquet(path)
+    passed = docs.where(~text_fails("text"))
+    return passed.join(rejected, passed.source.eqNullSafe(F.col("__rejected")), "left_anti").select(docs.columns)
 
 
 def document_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

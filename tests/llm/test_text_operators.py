@@ -295,6 +295,14 @@ def test_documents_that_share_an_id_are_judged_one_by_one(spark):
     assert all(left.count(line) == 1 for line in ("short", item, "only here None", "only here 3", "mine None", "mine 3"))
 
 
+def test_quality_rules_shuffle_no_text(docs):
+    kept = quality.keep_good_documents(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+    passed = quality.check_documents(docs).where("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in passed.collect())
+
+
 def test_white_space_of_any_length_is_encoded():
     texts = [" " * 1_000_000 + "x", "a  b", "\n" * 1000, "", "<|endoftext|>"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
